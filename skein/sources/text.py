@@ -128,14 +128,19 @@ def read_keyed_json(
     single field reads the value as a scalar, several read the elements of a JSON array.
     """
     kv = F.split(F.col("value"), "\t", 2)
-    key_json = F.get(kv, 0)
-    value_json = F.get(kv, 1)
+
+    def elements(json_text):
+        # A JSON array of scalars as strings: numbers keep their text, null stays NULL.
+        return F.from_json(json_text, "array<string>")
+
     key_name, key_type = key
-    cols = [F.get_json_object(F.concat(F.lit("["), key_json, F.lit("]")), "$[0]").cast(key_type).alias(key_name)]
+    key_json = F.concat(F.lit("["), F.get(kv, 0), F.lit("]"))
+    cols = [F.get(elements(key_json), 0).cast(key_type).alias(key_name)]
     if len(fields) == 1:
-        name, dtype = fields[0]
-        cols.append(F.get_json_object(F.concat(F.lit("["), value_json, F.lit("]")), "$[0]").cast(dtype).alias(name))
+        value_json = F.concat(F.lit("["), F.get(kv, 1), F.lit("]"))
     else:
-        for i, (name, dtype) in enumerate(fields):
-            cols.append(F.get_json_object(value_json, f"$[{i}]").cast(dtype).alias(name))
+        value_json = F.get(kv, 1)
+    values = elements(value_json)
+    for i, (name, dtype) in enumerate(fields):
+        cols.append(F.get(values, i).cast(dtype).alias(name))
     return read_lines(spark, path).select(*cols)
