@@ -23,23 +23,33 @@ CONTENT_SIZE_PATTERN = r"\s(\d+)$"
 FIELDS = ("host", "timestamp", "method", "endpoint", "protocol", "status", "content_size")
 
 
+def _digits(captured: Column, dtype: str) -> Column:
+    # The patterns capture only ASCII digits, so a non-empty capture always parses; only
+    # an absurdly long size could overflow, and try_cast turns that into NULL. Casting
+    # only non-empty captures keeps the common "no match" case off the slow path.
+    return F.when(captured != F.lit(""), captured.try_cast(dtype))
+
+
 def status(value: Column | str) -> Column:
     """HTTP status as int; NULL when the line has no three-digit status token."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.regexp_extract(value, STATUS_PATTERN, 1).try_cast("int")
+    return _digits(F.regexp_extract(value, STATUS_PATTERN, 1), "int")
 
 
 def log_fields(value: Column | str) -> list[Column]:
     """The seven parsed fields of one log line, named as in ``FIELDS``."""
     value = F.col(value) if isinstance(value, str) else value
+    # The request is matched once on the (possibly very long) line; its three groups are
+    # then taken from that short match, which the pattern matches the same way.
+    request = F.regexp_extract(value, REQUEST_PATTERN, 0)
     return [
         F.regexp_extract(value, HOST_PATTERN, 1).alias("host"),
         F.regexp_extract(value, TIMESTAMP_PATTERN, 1).alias("timestamp"),
-        F.regexp_extract(value, REQUEST_PATTERN, 1).alias("method"),
-        F.regexp_extract(value, REQUEST_PATTERN, 2).alias("endpoint"),
-        F.regexp_extract(value, REQUEST_PATTERN, 3).alias("protocol"),
+        F.regexp_extract(request, REQUEST_PATTERN, 1).alias("method"),
+        F.regexp_extract(request, REQUEST_PATTERN, 2).alias("endpoint"),
+        F.regexp_extract(request, REQUEST_PATTERN, 3).alias("protocol"),
         status(value).alias("status"),
-        F.regexp_extract(value, CONTENT_SIZE_PATTERN, 1).try_cast("bigint").alias("content_size"),
+        _digits(F.regexp_extract(value, CONTENT_SIZE_PATTERN, 1), "bigint").alias("content_size"),
     ]
 
 
