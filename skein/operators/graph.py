@@ -12,12 +12,14 @@ action per hop (is the frontier empty?), never collects vertices.
 
 from __future__ import annotations
 
+import math
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators.lookup import attach_names_to_few
 from skein.operators.ranking import top_k
-from skein.runtime import ensure_checkpoint_dir
 from skein.sources.text import parse_adjacency
 from skein.sources.versions import latest_version, write_version
 
@@ -109,11 +111,26 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
-def prepare_edges(edges: DataFrame) -> DataFrame:
-    """Edges hash-partitioned by ``src`` and checkpointed in the shared folder, so every
-    hop of a search joins the frontier against them without shuffling the edges again."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    return edges.select("src", "dst").repartition("src").checkpoint()
+# Edges per bucket of the table a search joins against.
+EDGES_PER_BUCKET = 4_000_000
+
+
+def prepare_edges(edges: DataFrame, work_dir: str) -> DataFrame:
+    """Write the edges once as a table bucketed by ``src`` under ``work_dir`` and return
+    it. Every hop then joins the frontier against the buckets in place: only the
+    frontier is shuffled, never the edges again. One file per bucket."""
+    spark = edges.sparkSession
+    edges = edges.select("src", "dst")
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(edges.count() / EDGES_PER_BUCKET))
+    name = f"search_edges_{uuid.uuid4().hex}"
+    (
+        edges.repartition(buckets, "src")
+        .write.bucketBy(buckets, "src")
+        .sortBy("src")
+        .option("path", f"{work_dir}/edges")
+        .saveAsTable(name)
+    )
+    return spark.table(name)
 
 
 def bfs_levels(
@@ -126,7 +143,7 @@ def bfs_levels(
     the earlier levels. Stops when a level is empty, after ``max_depth`` hops, or once
     the level holding ``stop_at`` is written."""
     spark = edges.sparkSession
-    edges = prepare_edges(edges)
+    edges = prepare_edges(edges, work_dir)
     paths = [f"{work_dir}/level=0"]
     spark.range(1).select(F.lit(source).cast("bigint").alias("id")).write.mode("errorifexists").parquet(paths[0])
     if stop_at is not None and stop_at == source:

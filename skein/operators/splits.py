@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.ranking import add_ordinal, rank_within_groups
+from skein.operators.ranking import add_ordinal, number_rows, rank_within_groups
 from skein.operators.skew import HOT_GROUP_ROWS
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
@@ -30,8 +30,8 @@ def user_order() -> list[Column]:
 
 def _capped(candidates: DataFrame, max_test: int, name: str, order: list[Column]) -> DataFrame:
     """'test' for the first ``max_test`` candidates in ``order`` (all when max_test <= 0),
-    'train' for the rest."""
-    if max_test <= 0:
+    'train' for the rest. The global numbering is only needed when the cap bites."""
+    if max_test <= 0 or candidates.count() <= max_test:
         return candidates.withColumn(name, F.lit("test"))
     numbered = add_ordinal(candidates, order, "_c")
     return numbered.withColumn(name, F.when(F.col("_c") < F.lit(max_test), "test").otherwise("train")).drop("_c")
@@ -57,8 +57,7 @@ def holdout_per_user(
 def kfold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
     """fold = floor(o * k / n) + 1 for the 0-based position o among n rows: k contiguous
     blocks whose sizes differ by at most one."""
-    numbered = add_ordinal(ratings.select(*RATING_COLUMNS), rating_order(), "_o")
-    n = numbered.count()
+    numbered, n = number_rows(ratings.select(*RATING_COLUMNS), rating_order(), "_o")
     fold = (F.floor(F.col("_o") * F.lit(k) / F.lit(max(n, 1))) + 1).cast("int")
     return numbered.select(*RATING_COLUMNS, fold.alias("fold"))
 
@@ -89,8 +88,7 @@ def rating_split_sets(
     per set with role 'test' or 'base', so there are (k + 2) * n rows."""
     rows = ratings.select(*RATING_COLUMNS)
     positioned = rank_within_groups(rows, ["user_id"], user_order(), 20, "_p", max_group_rows)
-    numbered = add_ordinal(positioned, rating_order(), "_o")
-    n = numbered.count()
+    numbered, n = number_rows(positioned, rating_order(), "_o")
     numbered = numbered.withColumn("fold", (F.floor(F.col("_o") * F.lit(k) / F.lit(max(n, 1))) + 1).cast("int"))
     by_ordinal = [F.col("_o").asc()]
     in_a = F.col("_p").between(1, 10)

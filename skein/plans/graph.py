@@ -126,8 +126,9 @@ def bfs_seed_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_bfs_iterations(spark: SparkSession, lines: DataFrame, state_dir: str, runs: int = RUNS) -> DataFrame:
     """Run the iteration job ``runs`` times, each reading the state the previous run
-    committed, and return the newest state."""
-    edges = ops.edges_from_lines(lines)
+    committed, and return the newest state. The edges are written once, bucketed, and
+    shared by the runs."""
+    edges = ops.prepare_edges(ops.edges_from_lines(lines), f"{state_dir}/edges")
     path = None
     for _ in range(runs):
         path = ops.run_bfs_iteration(edges, state_dir)
