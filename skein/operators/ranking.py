@@ -96,16 +96,16 @@ def rank_within_groups(
     cols = df.columns
     hot = hot_groups(df, by, max_group_rows)
     salted = split_rows(with_parts(df, by, hot), cols)
-    first = salted.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*by, SALT).orderBy(*order))
-    )
-    cold_or_tail = first.where(F.col(PARTS).isNull() | (F.col("_rn") > max_rank)).withColumn(
-        name, F.when(F.col(PARTS).isNull() & (F.col("_rn") <= max_rank), F.col("_rn"))
-    )
-    hot_head = first.where(F.col(PARTS).isNotNull() & (F.col("_rn") <= max_rank))
-    hot_head = hot_head.withColumn("_rn2", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    hot_head = hot_head.withColumn(name, F.when(F.col("_rn2") <= max_rank, F.col("_rn2"))).drop("_rn2")
-    return (
-        cold_or_tail.unionByName(hot_head)
-        .select(*cols, F.col(name).cast("int").alias(name))
-    )
+    # Ordinary groups: one window per group, every row shuffled once.
+    cold = salted.where(F.col(PARTS).isNull())
+    cold = cold.withColumn("_rn", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    cold = cold.withColumn(name, F.when(F.col("_rn") <= max_rank, F.col("_rn")))
+    # Hot groups: rank within hash parts, then rank the parts' leading rows together.
+    parts = salted.where(F.col(PARTS).isNotNull())
+    parts = parts.withColumn("_rn", F.row_number().over(Window.partitionBy(*by, SALT).orderBy(*order)))
+    tail = parts.where(F.col("_rn") > max_rank).withColumn(name, F.lit(None).cast("int"))
+    head = parts.where(F.col("_rn") <= max_rank)
+    head = head.withColumn("_rn2", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    head = head.withColumn(name, F.when(F.col("_rn2") <= max_rank, F.col("_rn2")))
+    out = cold.select(*cols, name).unionByName(tail.select(*cols, name)).unionByName(head.select(*cols, name))
+    return out.select(*cols, F.col(name).cast("int").alias(name))

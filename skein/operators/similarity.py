@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skein.operators.lookup import attach_names, attach_names_to_few
 from skein.operators.ranking import rank_within_groups, top_k
-from skein.operators.skew import HOT_GROUP_ROWS, PARTS, SALT, hot_groups, replicate_rows, split_rows, with_parts
+from skein.operators.skew import HOT_GROUP_ROWS, PARTS, SALT, hot_groups, salted_join, split_rows, with_parts
 
 CHUNK_ROWS = 4096
 PAIR_COLUMNS = ["user_id", "item_a", "item_b", "rating_a", "rating_b"]
@@ -153,10 +153,7 @@ def neighbours_of(
     anchor = rows.where(F.col("item_id") == F.lit(item_id)).select("user_id", F.col("rating").alias("rating_a"))
     others = rows.where(F.col("item_id") != F.lit(item_id))
     spread = [c for c in ("item_id", "rating", "ts") if c in others.columns]
-    hot = hot_groups(others, ["user_id"], max_rows)
-    left = split_rows(with_parts(others, ["user_id"], hot), spread).drop(PARTS)
-    right = replicate_rows(with_parts(anchor, ["user_id"], hot)).drop(PARTS)
-    pairs = left.join(right, ["user_id", SALT]).select(
+    pairs = salted_join(others, anchor, ["user_id"], spread, max_rows).select(
         F.col("item_id"), F.col("rating_a"), F.col("rating").alias("rating_b")
     )
     return score_pairs(pairs, ["item_id"])
@@ -210,9 +207,15 @@ def similar_items_all(
 
 
 def similarity_report(
-    ratings: DataFrame, titles: DataFrame, min_score: float = 0.95, min_n: int = 10, chunk_rows: int = CHUNK_ROWS
+    ratings: DataFrame,
+    titles: DataFrame,
+    min_score: float = 0.95,
+    min_n: int = 10,
+    chunk_rows: int = CHUNK_ROWS,
+    descending: bool = False,
 ) -> DataFrame:
-    """Named rows for every strong pair in both directions, ascending by title, then score.
+    """Named rows for every strong pair in both directions, by title, then score: scores
+    ascending by default, most similar first with ``descending=True``.
 
     Stages: per-user chunked lists, pair sums, the threshold, then titles on both sides
     (titles are attached last, to the few strong pairs only)."""
@@ -224,7 +227,7 @@ def similarity_report(
     )
     return named.select("item_id", "similar_item_id", "title", "similar_title", "score", "n").orderBy(
         F.col("title").asc_nulls_first(),
-        F.col("score").asc(),
+        F.col("score").desc() if descending else F.col("score").asc(),
         F.col("item_id").asc(),
         F.col("similar_item_id").asc(),
     )

@@ -56,16 +56,33 @@ def read_delimited(
     return reader.csv(path)
 
 
-def read_ratings(spark: SparkSession, path: str, sep: str = "\t", mode: str = "FAILFAST") -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, sep: str | None = "\t", mode: str = "FAILFAST") -> DataFrame:
     """Rating records ``user, item, rating, unix seconds`` separated by ``sep``.
 
-    ``sep`` may be a tab, ``::`` or any other literal separator; ``ts`` becomes a UTC
-    instant (``TimestampType``).
+    ``sep`` may be a tab, ``::`` or any other literal separator, or ``None`` for any run of
+    white space; ``ts`` becomes a UTC instant (``TimestampType``).
     """
-    raw = read_delimited(spark, path, RATINGS_TEXT_SCHEMA, sep=sep, mode=mode)
+    if sep is None:
+        raw = _read_whitespace_fields(spark, path, RATINGS_TEXT_SCHEMA, mode)
+    else:
+        raw = read_delimited(spark, path, RATINGS_TEXT_SCHEMA, sep=sep, mode=mode)
     return raw.select("user_id", "item_id", "rating", F.timestamp_seconds("ts").alias("ts"))
 
 
+def _read_whitespace_fields(spark: SparkSession, path: str, schema: str, mode: str) -> DataFrame:
+    """Records whose fields are separated by runs of white space; blank lines are skipped.
+    ``FAILFAST`` fails the read on a record with the wrong number of fields."""
+    fields = [f.strip().split(" ") for f in schema.split(",")]
+    toks = F.regexp_extract_all(F.col("value"), F.lit(r"\S+"), 0)
+    lines = read_lines(spark, path).select(toks.alias("_t")).where(F.size("_t") > 0)
+    if mode == "FAILFAST":
+        wrong = F.raise_error(F.concat(F.lit("malformed record with "), F.size("_t").cast("string"), F.lit(" fields")))
+        lines = lines.select(F.when(F.size("_t") == len(fields), F.col("_t")).otherwise(wrong).alias("_t"))
+    elif mode == "DROPMALFORMED":
+        lines = lines.where(F.size("_t") == len(fields))
+    return lines.select(*[F.get("_t", i).cast(dtype).alias(name) for i, (name, dtype) in enumerate(fields)])
+
+
 def read_item_titles(spark: SparkSession, path: str, sep: str = "|", encoding: str = "UTF-8") -> DataFrame:
     """The first two fields (id, title) of a wider separated catalogue; the rest is ignored.
 

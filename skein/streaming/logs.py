@@ -23,12 +23,28 @@ PARSED_SCHEMA = (
 COUNTS_SCHEMA = "status INT, count BIGINT"
 
 
-def read_log_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming frame of raw lines from the files arriving in ``landing_dir``."""
-    reader = spark.readStream.schema(LANDING_SCHEMA)
+def read_log_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Streaming frame of raw lines from the files arriving in ``landing_dir``.
+
+    ``fmt="parquet"``: files of (log_id, file_name, received_at, value) rows.
+    ``fmt="text"``: plain log files, one line per row; ``file_name`` is the file the line
+    came from and ``log_id`` is NULL, since text files carry no line ids."""
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    if fmt == "parquet":
+        return reader.schema(LANDING_SCHEMA).parquet(landing_dir)
+    if fmt == "text":
+        lines = reader.text(landing_dir)
+        return lines.select(
+            F.lit(None).cast("bigint").alias("log_id"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.lit(None).cast("timestamp").alias("received_at"),
+            "value",
+        )
+    raise ValueError(f"unknown landing format {fmt!r}; expected 'parquet' or 'text'")
 
 
 def stream_access_log(
@@ -39,13 +55,15 @@ def stream_access_log(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Append every arriving line, parsed, to the Parquet table ``output_dir``.
 
     The file sink commits each micro-batch together with the checkpoint, so rows are
     written exactly once across restarts. Late lines are kept: there is no watermark."""
-    lines = read_log_stream(spark, landing_dir, max_files_per_trigger)
-    parsed = lines.select("log_id", *log_fields("value"))
+    lines = read_log_stream(spark, landing_dir, max_files_per_trigger, fmt)
+    keep = ["log_id"] if fmt == "parquet" else ["file_name"]
+    parsed = lines.select(*keep, *log_fields("value"))
     writer = (
         parsed.writeStream.format("parquet")
         .outputMode("append")
@@ -64,24 +82,46 @@ def stream_status_counts(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+    sink: str = "versions",
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Running count of lines per HTTP status since the query began (NULL status is its
     own group), republished in full after every trigger.
 
     The state store keeps one row per distinct status, at most a thousand codes and
-    NULL. Each trigger's complete result is committed as a new version under
-    ``output_dir``; :func:`read_status_counts` returns the newest."""
-    lines = read_log_stream(spark, landing_dir, max_files_per_trigger)
+    NULL. With ``sink="versions"`` each trigger's complete result is committed as a new
+    version under ``output_dir`` and :func:`read_status_counts` returns the newest;
+    ``"memory"`` (an in-memory table named ``query_name``) and ``"console"`` suit
+    interactive use."""
+    lines = read_log_stream(spark, landing_dir, max_files_per_trigger, fmt)
     counts = lines.select(status("value").alias("status")).groupBy("status").agg(F.count(F.lit(1)).alias("count"))
+    return publish_complete(counts, output_dir, checkpoint_dir, sink, query_name, available_now, processing_time)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.coalesce(1), output_dir, batch_id)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
-    )
+def publish_complete(
+    counts: DataFrame,
+    output_dir: str | None,
+    checkpoint_dir: str,
+    sink: str = "versions",
+    query_name: str | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start a complete-mode query that republishes the whole aggregate at each trigger."""
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
+    if query_name:
+        writer = writer.queryName(query_name)
+    if sink == "versions":
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            write_version(batch.coalesce(1), output_dir, batch_id)
+
+        writer = writer.foreachBatch(publish)
+    elif sink in ("memory", "console"):
+        writer = writer.format(sink)
+    else:
+        raise ValueError(f"unknown sink {sink!r}; expected 'versions', 'memory' or 'console'")
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
     return writer.start()
 

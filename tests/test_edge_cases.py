@@ -228,3 +228,14 @@ def test_neighbours_of_equal_all_pairs(spark):
     want = sorted((r.item_b if r.item_a == 1 else r.item_a, round(r.score, 12), r.n) for r in sims.collect())
     got = sorted((r.item_id, round(r.score, 12), r.n) for r in similarity.neighbours_of(df, 1, max_rows=3).collect())
     assert got == want
+
+
+def test_report_direction(spark):
+    rows = [(u, i, float(r), 0) for u, (i, r) in enumerate([(1, 5), (2, 5)] * 1)] + [
+        (10 + u, i, float(v), 0) for u in range(4) for i, v in ((1, 1 + u), (2, 2 + u), (3, 5 - u))
+    ]
+    r = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
+    t = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "item_id long, title string")
+    up = [x.score for x in similarity.similarity_report(r, t, 0.0, 0).collect() if x.title == "A"]
+    down = [x.score for x in similarity.similarity_report(r, t, 0.0, 0, descending=True).collect() if x.title == "A"]
+    assert up == sorted(up) and down == sorted(down, reverse=True) and len(up) == 2

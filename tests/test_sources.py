@@ -82,3 +82,23 @@ def test_writers_refuse_to_overwrite(spark, scratch):
     write_text(df, f"{scratch}/out")
     with pytest.raises(Exception):
         write_text(df, f"{scratch}/out")
+
+
+def test_ratings_split_on_any_white_space(spark, scratch):
+    _write(f"{scratch}/u.data", "1\t10  4\t978300760\n\n2 11 3 978300761 \n")
+    got = sorted((r.user_id, r.item_id, r.rating) for r in read_ratings(spark, f"{scratch}/u.data", sep=None).collect())
+    assert got == [(1, 10, 4.0), (2, 11, 3.0)]
+
+
+def test_white_space_ratings_fail_on_a_short_record(spark, scratch):
+    _write(f"{scratch}/u.data", "1 10 4 978300760\n2 11 3\n")
+    with pytest.raises(Exception):
+        read_ratings(spark, f"{scratch}/u.data", sep=None).collect()
+
+
+def test_project_renames_and_casts(spark):
+    from skein.operators.lookup import project
+
+    df = spark.createDataFrame([("7", 2.5)], "a string, b double")
+    out = project(df, {"id": "a:bigint", "b": None})
+    assert out.columns == ["id", "b"] and tuple(out.first()) == (7, 2.5)

@@ -61,3 +61,20 @@ def test_status_counts_continue_after_restart(spark, scratch):
 def test_status_is_leftmost_three_digit_token(spark):
     df = _batch(spark, ['h - - [x] "GET /q?a=1 200 x" 404 5'], 1)
     assert parse_access_log(df).select(F.col("status")).first().status == 200
+
+
+def test_text_landing_and_memory_sink(spark, scratch):
+    import os
+
+    landing = f"{scratch}/text"
+    os.makedirs(landing)
+    with open(f"{landing}/access-1.log", "w") as f:
+        f.write("\n".join(LINES[:4]) + "\n")
+    q = stream_status_counts(spark, landing, None, f"{scratch}/ckpt", fmt="text", sink="memory", query_name="status_counts_test")
+    q.awaitTermination()
+    got = {r.status: r["count"] for r in spark.table("status_counts_test").collect()}
+    assert got == {200: 1, 302: 1, 408: 1, 404: 1}
+    out = f"{scratch}/parsed"
+    stream_access_log(spark, landing, out, f"{scratch}/ckpt2", fmt="text").awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 4 and all(r.file_name.endswith("access-1.log") for r in rows)
