@@ -8,6 +8,7 @@ machine-local temporary folder would lose data when an executor goes away.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,11 @@ def shared_dir(spark: SparkSession) -> str:
         current = None
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so its own temporary space is shared by them all.
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder configured: set spark.checkpoint.dir to a location every executor can reach"
     )
