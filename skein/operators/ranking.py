@@ -92,6 +92,9 @@ def rank_within_groups(
     A group with more than ``max_group_rows`` rows is numbered in two rounds: first within
     hash parts of the group, then only the leading ``max_rank`` rows of each part are
     ranked together. No task ever sorts a whole hot group.
+
+    ``df`` is read by several branches (group sizes, ordinary groups, hot groups), so it
+    should be cheap to recompute: a table scan, or a checkpointed result.
     """
     cols = df.columns
     hot = hot_groups(df, by, max_group_rows)

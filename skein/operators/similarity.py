@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from skein.operators.lookup import attach_names, attach_names_to_few
 from skein.operators.ranking import rank_within_groups, top_k
+from skein.runtime import ensure_checkpoint_dir
 from skein.operators.skew import HOT_GROUP_ROWS, PARTS, SALT, hot_groups, salted_join, split_rows, with_parts
 
 CHUNK_ROWS = 4096
 PAIR_COLUMNS = ["user_id", "item_a", "item_b", "rating_a", "rating_b"]
+BLOCK_LIST = "array<struct<lo:int,hi:int,side:string>>"
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -33,15 +35,40 @@ def rated(ratings: DataFrame) -> DataFrame:
 
 
 def user_rating_chunks(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Per-user lists of (item_id, rating), at most about ``chunk_rows`` entries each.
+    """Per-user rating lists in bounded blocks: (user_id, lo, hi, a, b).
 
-    Columns: user_id, chunk, _parts (NULL for users kept whole), ratings."""
+    A user with at most ``chunk_rows`` rated rows is one block (0, 0) whose list ``a``
+    holds all of them. A larger user's rows are hashed into ``parts`` chunks; block
+    (c, c) holds chunk c in ``a``, and block (lo, hi) with lo < hi holds chunk lo in ``a``
+    and chunk hi in ``b``. Every list has about ``chunk_rows`` entries at most, and every
+    pair of a user's rows lies in exactly one block."""
     rows = rated(ratings)
     spread = [c for c in ("user_id", "item_id", "rating", "ts") if c in rows.columns]
     hot = hot_groups(rows, ["user_id"], chunk_rows)
     chunked = split_rows(with_parts(rows, ["user_id"], hot), spread)
+    c, parts = F.col(SALT), F.col(PARTS)
+    # The blocks a row belongs to: its own diagonal block, as the lower side of every
+    # block with a later chunk and as the upper side of every block with an earlier one.
+    diagonal = F.array(F.struct(c.alias("lo"), c.alias("hi"), F.lit("a").alias("side")))
+    as_lower = F.transform(
+        F.sequence(c + 1, parts - 1), lambda h: F.struct(c.alias("lo"), h.alias("hi"), F.lit("a").alias("side"))
+    )
+    as_upper = F.transform(
+        F.sequence(F.lit(0), c - 1), lambda lo: F.struct(lo.alias("lo"), c.alias("hi"), F.lit("b").alias("side"))
+    )
+    blocks = F.when(parts.isNull() | (parts == 1), diagonal).otherwise(
+        F.concat(
+            diagonal,
+            F.when(c < parts - 1, as_lower).otherwise(F.array().cast(BLOCK_LIST)),
+            F.when(c > 0, as_upper).otherwise(F.array().cast(BLOCK_LIST)),
+        )
+    )
+    keyed = chunked.select("user_id", "item_id", "rating", F.explode(blocks).alias("_k"))
     entry = F.struct(F.col("item_id"), F.col("rating"))
-    return chunked.groupBy("user_id", F.col(SALT).alias("chunk"), PARTS).agg(F.collect_list(entry).alias("ratings"))
+    return keyed.groupBy("user_id", F.col("_k.lo").alias("lo"), F.col("_k.hi").alias("hi")).agg(
+        F.collect_list(F.when(F.col("_k.side") == "a", entry)).alias("a"),
+        F.collect_list(F.when(F.col("_k.side") == "b", entry)).alias("b"),
+    )
 
 
 def _oriented(user: Column, x: Column, y: Column) -> list[Column]:
@@ -55,41 +82,20 @@ def _oriented(user: Column, x: Column, y: Column) -> list[Column]:
     ]
 
 
-def pairs_from_chunks(chunks: DataFrame) -> DataFrame:
-    """Co-rated pair rows (one orientation) from the chunked lists."""
-    # Pairs of entries within one chunk: each entry meets only the entries after it.
-    inner = (
-        chunks.select("user_id", "ratings", F.posexplode("ratings").alias("_i", "_x"))
-        .select(
-            "user_id",
-            "_x",
-            F.explode(F.slice("ratings", F.col("_i") + 2, F.size("ratings") - F.col("_i") - 1)).alias("_y"),
-        )
+def pairs_from_chunks(blocks: DataFrame) -> DataFrame:
+    """Co-rated pair rows (one orientation) from the blocks of :func:`user_rating_chunks`,
+    in one pass: each entry of ``a`` meets the entries after it in a diagonal block, and
+    every entry of ``b`` in an off-diagonal one."""
+    i = F.col("_i")
+    partners = F.when(
+        F.col("lo") == F.col("hi"), F.slice("a", i + 2, F.size("a") - i - 1)
+    ).otherwise(F.col("b"))
+    return (
+        blocks.select("user_id", "lo", "hi", "a", "b", F.posexplode("a").alias("_i", "_x"))
+        .select("user_id", "_x", F.explode(partners).alias("_y"))
         .where(F.col("_x.item_id") != F.col("_y.item_id"))
         .select(*_oriented(F.col("user_id"), F.col("_x"), F.col("_y")))
     )
-    # Pairs across two chunks of one split user: one join row per (user, lower, upper).
-    split = chunks.where(F.col(PARTS).isNotNull())
-    lower = split.select(
-        "user_id",
-        F.col("chunk").alias("_lo"),
-        F.explode(F.when(F.col("chunk") < F.col(PARTS) - 1, F.sequence(F.col("chunk") + 1, F.col(PARTS) - 1))).alias("_hi"),
-        F.col("ratings").alias("_ra"),
-    )
-    upper = split.select(
-        "user_id",
-        F.explode(F.when(F.col("chunk") > 0, F.sequence(F.lit(0), F.col("chunk") - 1))).alias("_lo"),
-        F.col("chunk").alias("_hi"),
-        F.col("ratings").alias("_rb"),
-    )
-    cross = (
-        lower.join(upper, ["user_id", "_lo", "_hi"])
-        .select("user_id", "_rb", F.explode("_ra").alias("_x"))
-        .select("user_id", "_x", F.explode("_rb").alias("_y"))
-        .where(F.col("_x.item_id") != F.col("_y.item_id"))
-        .select(*_oriented(F.col("user_id"), F.col("_x"), F.col("_y")))
-    )
-    return inner.unionByName(cross)
 
 
 def co_rated_pairs(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -199,8 +205,12 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 def similar_items_all(
     ratings: DataFrame, min_score: float = 0.95, min_n: int = 10, k: int = 10, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    """Top ``k`` partners of every item among pairs above both thresholds."""
-    strong = both_directions(strong_pairs(item_similarity(ratings, chunk_rows), min_score, min_n))
+    """Top ``k`` partners of every item among pairs above both thresholds.
+
+    The thresholded pairs are fixed by a checkpoint first: the ranking reads them in
+    several branches, and the pair computation must not run once per branch."""
+    ensure_checkpoint_dir(ratings.sparkSession)
+    strong = both_directions(strong_pairs(item_similarity(ratings, chunk_rows), min_score, min_n)).checkpoint()
     order = [F.col("score").desc(), F.col("n").desc(), F.col("similar_item_id").asc()]
     ranked = rank_within_groups(strong, ["item_id"], order, k, name="rank")
     return ranked.where(F.col("rank").isNotNull()).select("item_id", "rank", "similar_item_id", "score", "n")

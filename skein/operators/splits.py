@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skein.operators.ranking import add_ordinal, number_rows, rank_within_groups
 from skein.operators.skew import HOT_GROUP_ROWS
+from skein.runtime import ensure_checkpoint_dir
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
@@ -46,8 +47,11 @@ def holdout_per_user(
 ) -> DataFrame:
     """Each user's rows at 1-based positions ``start..stop`` are candidates; the first
     ``max_test`` candidates in the global order are 'test', all other rows 'train'."""
+    ensure_checkpoint_dir(ratings.sparkSession)
     rows = ratings.select(*RATING_COLUMNS)
-    positioned = rank_within_groups(rows, ["user_id"], user_order(), stop, "_p", max_group_rows)
+    # Fixed once: the candidate count, the cap and both outputs read these positions
+    # instead of ranking again.
+    positioned = rank_within_groups(rows, ["user_id"], user_order(), stop, "_p", max_group_rows).checkpoint()
     is_candidate = F.col("_p").between(start, stop)
     candidates = _capped(positioned.where(is_candidate), max_test, "split", rating_order())
     others = positioned.where(~is_candidate | F.col("_p").isNull()).withColumn("split", F.lit("train"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import splits as ops
-from skein.runtime import ensure_checkpoint_dir, run_folder, table
+from skein.runtime import run_folder, table
 
 MAX_TEST, FOLDS, SEED = 100_000, 5, 42
 
@@ -52,8 +52,7 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_holdout(spark: SparkSession, ratings: DataFrame, out_dir: str, start: int = 1, stop: int = 10, max_test: int = MAX_TEST) -> DataFrame:
     """Per-user holdout saved as two tab-separated outputs, ``train`` and ``test``."""
-    ensure_checkpoint_dir(spark)
-    split = ops.holdout_per_user(ratings, start, stop, max_test).checkpoint()
+    split = ops.holdout_per_user(ratings, start, stop, max_test)
     sets = split.select(F.lit("holdout").alias("split_set"), F.col("split").alias("role"), *ops.RATING_COLUMNS)
     ops.write_split_sets(sets, out_dir)
     return split
@@ -65,8 +64,7 @@ def holdout_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_kfold(spark: SparkSession, ratings: DataFrame, out_dir: str, k: int = FOLDS) -> DataFrame:
     """Folds saved as a train ('base') and test set per fold, each sorted by user, item."""
-    ensure_checkpoint_dir(spark)
-    folds = ops.kfold_split(ratings, k).checkpoint()
+    folds = ops.kfold_split(ratings, k)
     ops.write_split_sets(ops.fold_sets(folds, k), out_dir)
     return folds
 
@@ -77,8 +75,7 @@ def kfold_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_rating_split_sets(spark: SparkSession, ratings: DataFrame, out_dir: str, max_test: int = MAX_TEST, k: int = FOLDS) -> DataFrame:
     """The fourteen outputs of the splitting job: base and test for ua, ub, u1..u5."""
-    ensure_checkpoint_dir(spark)
-    sets = ops.rating_split_sets(ratings, max_test, k).checkpoint()
+    sets = ops.rating_split_sets(ratings, max_test, k)
     ops.write_split_sets(sets, out_dir)
     return sets
 
