@@ -3,10 +3,13 @@
 Pipeline: per-user rating lists -> co-rated item pairs -> per-pair sums -> scores.
 
 Lists are cut into chunks of at most ``chunk_rows`` entries, so a user with a very large
-history never becomes one huge row or one task: pairs inside a chunk come from the chunk
-alone, pairs across two chunks of the same user come from a join in which each (user,
-chunk, chunk) key appears once on each side. Only users above ``chunk_rows`` are split;
-the table naming them has at most ``rows / chunk_rows`` rows and is broadcast.
+history never becomes one huge row or one task. A split user's rows are keyed to blocks
+(lower chunk, upper chunk): a diagonal block yields the pairs within one chunk, an
+off-diagonal block the pairs across two chunks, so every pair of a user's rows is made in
+exactly one block and the blocks spread over many tasks. All blocks come from one
+aggregation; there is no join and no second pass over the ratings. Only users above
+``chunk_rows`` are split; the table naming them has at most ``rows / chunk_rows`` rows
+and is broadcast.
 
 Scores: ``sum(x*y) / (sqrt(sum(x*x)) * sqrt(sum(y*y)))`` over the users who rated both
 items, 0 when the denominator is 0. Repeated rows and re-ratings multiply pairs; an item
