@@ -12,8 +12,10 @@ action per hop (is the frontier empty?), never collects vertices.
 
 from __future__ import annotations
 
+import contextlib
 import math
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,10 +117,13 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
 EDGES_PER_BUCKET = 4_000_000
 
 
-def prepare_edges(edges: DataFrame, work_dir: str) -> DataFrame:
-    """Write the edges once as a table bucketed by ``src`` under ``work_dir`` and return
+@contextlib.contextmanager
+def prepare_edges(edges: DataFrame, work_dir: str) -> Iterator[DataFrame]:
+    """Write the edges once as a table bucketed by ``src`` under ``work_dir`` and yield
     it. Every hop then joins the frontier against the buckets in place: only the
-    frontier is shuffled, never the edges again. One file per bucket."""
+    frontier is shuffled, never the edges again. One file per bucket. The table is an
+    external one registered for this search only; leaving the block drops the catalog
+    entry and keeps the files."""
     spark = edges.sparkSession
     edges = edges.select("src", "dst")
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(edges.count() / EDGES_PER_BUCKET))
@@ -130,7 +135,10 @@ def prepare_edges(edges: DataFrame, work_dir: str) -> DataFrame:
         .option("path", f"{work_dir}/edges")
         .saveAsTable(name)
     )
-    return spark.table(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def bfs_levels(
@@ -143,11 +151,19 @@ def bfs_levels(
     the earlier levels. Stops when a level is empty, after ``max_depth`` hops, or once
     the level holding ``stop_at`` is written."""
     spark = edges.sparkSession
-    edges = prepare_edges(edges, work_dir)
     paths = [f"{work_dir}/level=0"]
     spark.range(1).select(F.lit(source).cast("bigint").alias("id")).write.mode("errorifexists").parquet(paths[0])
     if stop_at is not None and stop_at == source:
         return paths
+    with prepare_edges(edges, work_dir) as bucketed:
+        _expand(spark, bucketed, paths, max_depth, work_dir, stop_at)
+    return paths
+
+
+def _expand(
+    spark: SparkSession, edges: DataFrame, paths: list[str], max_depth: int, work_dir: str, stop_at: int | None
+) -> None:
+    """Append one level folder to ``paths`` per hop until a stop condition holds."""
     for depth in range(1, max_depth + 1):
         frontier = spark.read.parquet(paths[-1])
         seen = spark.read.parquet(*paths)
@@ -159,14 +175,13 @@ def bfs_levels(
         )
         path = f"{work_dir}/level={depth}"
         nxt.write.mode("errorifexists").parquet(path)
-        found = F.max((F.col("id") == F.lit(stop_at if stop_at is not None else source)).cast("int"))
+        found = F.max((F.col("id") == F.lit(stop_at)).cast("int")) if stop_at is not None else F.lit(0)
         size, has_target = spark.read.parquet(path).agg(F.count(F.lit(1)), found).first()
         if size == 0:
             break
         paths.append(path)
         if stop_at is not None and has_target == 1:
             break
-    return paths
 
 
 def _levels_frame(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.operators.lookup import attach_names
+from skein.runtime import ensure_checkpoint_dir
 
 
 def als_train(
     ratings: DataFrame, rank: int = 10, iterations: int = 6, reg: float = 0.01, seed: int = 42
 ) -> ALSModel:
     """Explicit-feedback matrix factorisation of the non-NULL ratings. Ids must fit in 32
-    bits; a larger id fails the cast rather than being silently wrapped."""
+    bits; a larger id fails the cast rather than being silently wrapped. The factors'
+    lineage is checkpointed to the shared folder every ten iterations."""
+    ensure_checkpoint_dir(ratings.sparkSession)
     rows = ratings.where(F.col("rating").isNotNull()).select(
         F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"), F.col("rating")
     )
@@ -30,6 +33,7 @@ def als_train(
         implicitPrefs=False,
         nonnegative=False,
         coldStartStrategy="drop",
+        checkpointInterval=10,
         seed=seed,
     )
     return als.fit(rows)

@@ -128,10 +128,10 @@ def run_bfs_iterations(spark: SparkSession, lines: DataFrame, state_dir: str, ru
     """Run the iteration job ``runs`` times, each reading the state the previous run
     committed, and return the newest state. The edges are written once, bucketed, and
     shared by the runs."""
-    edges = ops.prepare_edges(ops.edges_from_lines(lines), f"{state_dir}/edges")
     path = None
-    for _ in range(runs):
-        path = ops.run_bfs_iteration(edges, state_dir)
+    with ops.prepare_edges(ops.edges_from_lines(lines), f"{state_dir}/edges") as edges:
+        for _ in range(runs):
+            path = ops.run_bfs_iteration(edges, state_dir)
     latest = ops.latest_state(spark, state_dir)
     return ops.read_state(spark, latest[1] if path is None else path)
 
