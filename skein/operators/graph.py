@@ -62,7 +62,7 @@ def most_connected_vertex(adjacency: DataFrame, names: DataFrame, tie: str = "id
         best = top_k(degrees, [F.col("degree").desc(), F.col("id").desc()], 1)
         return attach_names_to_few(best, names, "id", "name").select("id", "name", "degree")
     if tie == "name":
-        named = degrees.join(names.select("id", "name"), "id", "inner")
+        named = degrees.join(names.select("id", "name").where(F.col("name").isNotNull()), "id", "inner")
         return top_k(named, [F.col("degree").desc(), F.col("name").desc(), F.col("id").desc()], 1).select(
             "id", "name", "degree"
         )

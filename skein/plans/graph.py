@@ -49,6 +49,7 @@ SELECT best.id, names.name, best.degree FROM best LEFT JOIN names ON names.id =
 MOST_CONNECTED_VERTEX_BY_NAME_SQL = f"""
 WITH {_TOKENS}, {_NAMES}, deg AS (SELECT id, CAST(sum(len(nb)) AS BIGINT) AS degree FROM adj GROUP BY id)
 SELECT deg.id, names.name, deg.degree FROM deg JOIN names ON names.id = deg.id
+WHERE names.name IS NOT NULL
 ORDER BY deg.degree DESC, names.name DESC, deg.id DESC LIMIT 1
 """
 BFS_SEED_STATE_SQL = f"""

@@ -84,3 +84,26 @@ def test_random_split_is_seeded_and_partition_independent(spark, sf001):
     n = len(a)
     assert a == b and a != c
     assert abs(sum(1 for v in a.values() if v == "test") - n / 2) <= 2 * math.sqrt(n) + 1
+
+
+def test_recommendation_job_laws_on_the_tables(spark, sf001):
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
+    titles = spark.read.parquet(f"{sf001}/titles.parquet")
+    history, recs = ml_jobs.run_recommendations_for_user(spark, ratings, titles, user_id=1, k=10)
+    rows = recs.collect()
+    rated_items = {r.item_id for r in ratings.select("item_id").distinct().collect()}
+    names = {r.item_id: r.title for r in titles.collect()}
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) == 10
+    assert len({r.item_id for r in rows}) == len(rows) and {r.item_id for r in rows} <= rated_items
+    assert all(rows[i].score >= rows[i + 1].score for i in range(len(rows) - 1))
+    assert all(r.title == names.get(r.item_id) for r in rows)
+    assert history.count() == ratings.where("user_id = 1").count()
+    # Quality: the fitted model beats the global mean on the training rows.
+    model = ml.als_train(ratings, rank=10, iterations=6, reg=0.01, seed=ml_jobs.SEED)
+    train = ratings.where("rating IS NOT NULL").select(
+        F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"), "rating"
+    )
+    err = model.transform(train).select(F.avg((F.col("prediction") - F.col("rating")) ** 2)).first()[0]
+    mean = train.select(F.avg("rating")).first()[0]
+    base = train.select(F.avg((F.col("rating") - F.lit(mean)) ** 2)).first()[0]
+    assert err < base
