@@ -26,7 +26,6 @@ from skein.sources.text import parse_adjacency
 from skein.sources.versions import latest_version, write_version
 
 UNSEEN, FRONTIER, DONE = "unseen", "frontier", "done"
-STATUS_RANK = {UNSEEN: 0, FRONTIER: 1, DONE: 2}
 STATE_SCHEMA = "id BIGINT, distance INT, status STRING"
 
 
