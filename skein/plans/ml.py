@@ -22,7 +22,11 @@ SELECT CASE WHEN corr(feature, label) > 0 THEN 1 ELSE -1 END
        avg(label) AS my, avg(feature) AS mx
 FROM {source}
 """
-LINREG_COEFFICIENTS_SQL = f"SELECT slope, my - slope * mx AS intercept FROM ({_FIT.format(source='points')})"
+LINREG_COEFFICIENTS_SQL = (
+    f"SELECT round(slope, 9) AS slope, round(my - slope * mx, 9) AS intercept FROM ({_FIT.format(source='points')})"
+)
+# The solver stops within about 1e-12 of the closed form; both are reported to 9 places.
+COEFFICIENT_DECIMALS = 9
 
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +86,8 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linreg_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ops.linreg_train(ops.assemble_features(table(spark, tables_dir, "points")))
     slope, intercept = ops.linreg_coefficients(model)
-    return spark.createDataFrame([(slope, intercept)], "slope DOUBLE, intercept DOUBLE")
+    fitted = spark.createDataFrame([(slope, intercept)], "slope DOUBLE, intercept DOUBLE")
+    return fitted.select(*[F.round(c, COEFFICIENT_DECIMALS).alias(c) for c in ("slope", "intercept")])
 
 
 def run_linreg_predictions(spark: SparkSession, points: DataFrame, seed: int = SEED) -> DataFrame:
