@@ -206,7 +206,12 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 
 
 def similar_items_all(
-    ratings: DataFrame, min_score: float = 0.95, min_n: int = 10, k: int = 10, chunk_rows: int = CHUNK_ROWS
+    ratings: DataFrame,
+    min_score: float = 0.95,
+    min_n: int = 10,
+    k: int = 10,
+    chunk_rows: int = CHUNK_ROWS,
+    max_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Top ``k`` partners of every item among pairs above both thresholds.
 
@@ -215,7 +220,7 @@ def similar_items_all(
     ensure_checkpoint_dir(ratings.sparkSession)
     strong = both_directions(strong_pairs(item_similarity(ratings, chunk_rows), min_score, min_n)).checkpoint()
     order = [F.col("score").desc(), F.col("n").desc(), F.col("similar_item_id").asc()]
-    ranked = rank_within_groups(strong, ["item_id"], order, k, name="rank")
+    ranked = rank_within_groups(strong, ["item_id"], order, k, name="rank", max_group_rows=max_group_rows)
     return ranked.where(F.col("rank").isNotNull()).select("item_id", "rank", "similar_item_id", "score", "n")
 
 

@@ -100,3 +100,10 @@ def test_tokens_positions_are_dense(spark, sf001):
         .where((F.col("n") != F.col("m")) | (F.col("lo") != 1))
     )
     assert bad.count() == 0
+
+
+def test_top_partners_same_when_every_item_is_hot(spark, sf001):
+    r = spark.read.parquet(f"{sf001}/ratings.parquet")
+    plain = sorted(tuple(x) for x in similarity.similar_items_all(r, 0.9, 2).collect())
+    split = sorted(tuple(x) for x in similarity.similar_items_all(r, 0.9, 2, chunk_rows=8, max_group_rows=3).collect())
+    assert plain == split and len(plain) > 100
