@@ -239,3 +239,18 @@ def test_report_direction(spark):
     up = [x.score for x in similarity.similarity_report(r, t, 0.0, 0).collect() if x.title == "A"]
     down = [x.score for x in similarity.similarity_report(r, t, 0.0, 0, descending=True).collect() if x.title == "A"]
     assert up == sorted(up) and down == sorted(down, reverse=True) and len(up) == 2
+
+
+def test_empty_inputs_give_empty_results(spark, scratch):
+    r = spark.createDataFrame([], "user_id long, item_id long, rating double, ts long")
+    t = spark.createDataFrame([], "item_id long, title string")
+    assert similarity.item_similarity(r).count() == 0
+    assert similarity.similar_items_all(r).count() == 0
+    assert ratings.top_items(r, t).count() == 0
+    assert splits.kfold_split(r).count() == 0
+    assert splits.holdout_per_user(r).count() == 0
+    assert splits.rating_split_sets(r).count() == 0
+    assert ratings.rating_histogram(r).count() == 0
+    e = spark.createDataFrame([], "src long, dst long")
+    got = graph.degrees_of_separation(e, 1, 2, f"{scratch}/bfs").first()
+    assert (got.distance, got.hits) == (None, 0)
