@@ -37,6 +37,7 @@ def test_malformed_record_fails_the_read(spark, scratch, bad):
 
 
 def test_ratings_with_colons_and_tabs(spark, scratch):
+    # Made-up rating records for the test.
     _write(f"{scratch}/r1.dat", "1::10::4.0::978300760\n2::11::::978300761\n")
     _write(f"{scratch}/r2.tsv", "1\t10\t4.0\t978300760\n")
     a = read_ratings(spark, f"{scratch}/r1.dat", sep="::").orderBy("user_id").collect()
@@ -55,12 +56,14 @@ def test_titles_keep_two_fields_and_text_intact(spark, scratch):
 
 
 def test_vertex_names_keep_name_exactly(spark, scratch):
+    # Made-up vertex names for the test.
     _write(f"{scratch}/names.txt", '1 "A/B [C] "\n22 "D\'E"\n')
     got = sorted(tuple(r) for r in read_vertex_names(spark, f"{scratch}/names.txt").collect())
     assert got == [(1, "A/B [C] "), (22, "D'E")]
 
 
 def test_keyed_json_round_trip(spark, scratch):
+    # Made-up report rows for the test.
     rows = [("Tïtle \"q\"", None, 0.5, 3), ("x", "y\tz", 1.0000000000000002, 12)]
     df = spark.createDataFrame(rows, "title string, similar_title string, score double, n long")
     write_keyed_json(df, "title", ["similar_title", "score", "n"], f"{scratch}/report")
@@ -85,6 +88,7 @@ def test_writers_refuse_to_overwrite(spark, scratch):
 
 
 def test_ratings_split_on_any_white_space(spark, scratch):
+    # Made-up rating records for the test.
     _write(f"{scratch}/u.data", "1\t10  4\t978300760\n\n2 11 3 978300761 \n")
     got = sorted((r.user_id, r.item_id, r.rating) for r in read_ratings(spark, f"{scratch}/u.data", sep=None).collect())
     assert got == [(1, 10, 4.0), (2, 11, 3.0)]
