@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from skein.operators.lookup import attach_names_to_few
 from skein.operators.ranking import top_k
+from skein.operators.skew import PARTS, SALT, hot_groups, replicate_rows, split_rows, with_parts
+from skein.runtime import ensure_checkpoint_dir
 from skein.sources.text import parse_adjacency
 from skein.sources.versions import latest_version, write_version
 
@@ -81,13 +83,15 @@ def bfs_init(vertices: DataFrame, source: int) -> DataFrame:
     )
 
 
-def bfs_step(state: DataFrame, edges: DataFrame) -> DataFrame:
+def bfs_step(state: DataFrame, edges: DataFrame | SearchEdges) -> DataFrame:
     """One hop: neighbours of the frontier that are unseen become the frontier at
     distance + 1 and the old frontier is done. A vertex reached along several edges gets
-    one row; the least distance and most advanced status win."""
+    one row; the least distance and most advanced status win. ``edges`` is an edge list
+    or the prepared layout of :func:`prepare_edges`."""
     frontier = state.where(F.col("status") == FRONTIER).select(F.col("id").alias("src"), "distance")
+    joined = edges.expand(frontier) if isinstance(edges, SearchEdges) else frontier.join(edges.select("src", "dst"), "src")
     reached = (
-        frontier.join(edges.select("src", "dst"), "src")
+        joined
         .groupBy(F.col("dst").alias("id"))
         .agg((F.min("distance") + 1).cast("int").alias("_next"))
     )
@@ -114,34 +118,69 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
 
 # Edges per bucket of the table a search joins against.
 EDGES_PER_BUCKET = 4_000_000
+# A source with more out-edges than this is split across buckets.
+HOT_SOURCE_EDGES = 1 << 20
+
+
+class SearchEdges:
+    """Edges laid out for repeated frontier joins: a table bucketed by (src, salt), where
+    the out-edges of a hot source are spread over several salts, and the bounded table of
+    hot sources (at most edges / ``HOT_SOURCE_EDGES`` rows)."""
+
+    def __init__(self, table: DataFrame, hot: DataFrame | None):
+        self.table = table
+        self.hot = hot
+
+    def expand(self, frontier: DataFrame) -> DataFrame:
+        """Join frontier rows (``src`` plus any columns) with their out-edges. Frontier
+        rows of hot sources are copied once per salt; the edge table is read in place."""
+        if self.hot is None:
+            return frontier.join(self.table, "src")
+        spread = replicate_rows(with_parts(frontier, ["src"], self.hot)).drop(PARTS)
+        return spread.join(self.table, ["src", SALT]).drop(SALT)
 
 
 @contextlib.contextmanager
-def prepare_edges(edges: DataFrame, work_dir: str) -> Iterator[DataFrame]:
-    """Write the edges once as a table bucketed by ``src`` under ``work_dir`` and yield
-    it. Every hop then joins the frontier against the buckets in place: only the
-    frontier is shuffled, never the edges again. One file per bucket. The table is an
-    external one registered for this search only; leaving the block drops the catalog
-    entry and keeps the files."""
+def prepare_edges(
+    edges: DataFrame, work_dir: str, hot_source_edges: int = HOT_SOURCE_EDGES
+) -> Iterator[SearchEdges]:
+    """Write the edges once as a table bucketed by (``src``, salt) under ``work_dir``.
+
+    Every hop then joins the frontier against the buckets in place: only the frontier is
+    shuffled, never the edges again, and a hub's edges are spread over many buckets
+    instead of one. One file per bucket. The table is an external one registered for this
+    search only; leaving the block drops the catalog entry and keeps the files."""
     spark = edges.sparkSession
     edges = edges.select("src", "dst")
+    ensure_checkpoint_dir(spark)
+    hot = hot_groups(edges, ["src"], hot_source_edges).checkpoint()
+    if hot.limit(1).count() == 0:
+        # No hub: a plain layout by source, and frontier rows need no copies.
+        hot, layout, keys = None, edges, ["src"]
+    else:
+        layout, keys = split_rows(with_parts(edges, ["src"], hot), ["dst"]).drop(PARTS), ["src", SALT]
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(edges.count() / EDGES_PER_BUCKET))
     name = f"search_edges_{uuid.uuid4().hex}"
     (
-        edges.repartition(buckets, "src")
-        .write.bucketBy(buckets, "src")
-        .sortBy("src")
+        layout.repartition(buckets, *keys)
+        .write.bucketBy(buckets, *keys)
+        .sortBy(*keys)
         .option("path", f"{work_dir}/edges")
         .saveAsTable(name)
     )
     try:
-        yield spark.table(name)
+        yield SearchEdges(spark.table(name), hot)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def bfs_levels(
-    edges: DataFrame, source: int, max_depth: int, work_dir: str, stop_at: int | None = None
+    edges: DataFrame,
+    source: int,
+    max_depth: int,
+    work_dir: str,
+    stop_at: int | None = None,
+    hot_source_edges: int = HOT_SOURCE_EDGES,
 ) -> list[str]:
     """Run the search level by level; returns the saved level folders, level 0 first.
 
@@ -154,20 +193,20 @@ def bfs_levels(
     spark.range(1).select(F.lit(source).cast("bigint").alias("id")).write.mode("errorifexists").parquet(paths[0])
     if stop_at is not None and stop_at == source:
         return paths
-    with prepare_edges(edges, work_dir) as bucketed:
+    with prepare_edges(edges, work_dir, hot_source_edges) as bucketed:
         _expand(spark, bucketed, paths, max_depth, work_dir, stop_at)
     return paths
 
 
 def _expand(
-    spark: SparkSession, edges: DataFrame, paths: list[str], max_depth: int, work_dir: str, stop_at: int | None
+    spark: SparkSession, edges: SearchEdges, paths: list[str], max_depth: int, work_dir: str, stop_at: int | None
 ) -> None:
     """Append one level folder to ``paths`` per hop until a stop condition holds."""
     for depth in range(1, max_depth + 1):
-        frontier = spark.read.parquet(paths[-1])
+        frontier = spark.read.parquet(paths[-1]).select(F.col("id").alias("src"))
         seen = spark.read.parquet(*paths)
         nxt = (
-            frontier.join(edges, frontier["id"] == edges["src"])
+            edges.expand(frontier)
             .select(F.col("dst").alias("id"))
             .distinct()
             .join(seen, "id", "left_anti")
@@ -191,10 +230,17 @@ def _levels_frame(spark: SparkSession, paths: list[str]) -> DataFrame:
     return out
 
 
-def bfs_distances(vertices: DataFrame, edges: DataFrame, source: int, work_dir: str, max_depth: int = 10) -> DataFrame:
+def bfs_distances(
+    vertices: DataFrame,
+    edges: DataFrame,
+    source: int,
+    work_dir: str,
+    max_depth: int = 10,
+    hot_source_edges: int = HOT_SOURCE_EDGES,
+) -> DataFrame:
     """Hop count from ``source`` for every vertex (NULL beyond ``max_depth`` or unreached)."""
     spark = edges.sparkSession
-    reached = _levels_frame(spark, bfs_levels(edges, source, max_depth, work_dir))
+    reached = _levels_frame(spark, bfs_levels(edges, source, max_depth, work_dir, None, hot_source_edges))
     return vertices.select("id").join(reached, "id", "left").select("id", "distance")
 
 
@@ -238,10 +284,10 @@ def latest_state(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
     return latest_version(spark, state_dir)
 
 
-def run_bfs_iteration(edges: DataFrame, state_dir: str) -> str:
+def run_bfs_iteration(edges: DataFrame | SearchEdges, state_dir: str) -> str:
     """One resumable hop: read the newest committed state and commit the next run's
     state. A run stopped before its commit is simply redone from the same state."""
-    spark = edges.sparkSession
+    spark = edges.table.sparkSession if isinstance(edges, SearchEdges) else edges.sparkSession
     latest = latest_state(spark, state_dir)
     if latest is None:
         raise FileNotFoundError(f"no committed search state under {state_dir}; write the seed state first")

@@ -254,3 +254,13 @@ def test_empty_inputs_give_empty_results(spark, scratch):
     e = spark.createDataFrame([], "src long, dst long")
     got = graph.degrees_of_separation(e, 1, 2, f"{scratch}/bfs").first()
     assert (got.distance, got.hits) == (None, 0)
+
+
+def test_hub_edges_split_across_buckets_give_same_distances(spark, scratch):
+    # A hub with many out-edges next to ordinary vertices.
+    pairs = [(1, i) for i in range(2, 200)] + [(i, i + 300) for i in range(2, 50)] + [(350, 1), (349, 7)]
+    edges = _edges(spark, pairs)
+    ids = spark.createDataFrame([(i,) for i in sorted({v for p in pairs for v in p})], "id long")
+    plain = {r.id: r.distance for r in graph.bfs_distances(ids, edges, 1, f"{scratch}/a").collect()}
+    split = {r.id: r.distance for r in graph.bfs_distances(ids, edges, 1, f"{scratch}/b", hot_source_edges=5).collect()}
+    assert plain == split and plain[349] == 2 and plain[7] == 1
