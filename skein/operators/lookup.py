@@ -29,10 +29,14 @@ def attach_names(df: DataFrame, names: DataFrame, key: str, name: str, alias: st
 
 
 def attach_names_to_few(few: DataFrame, names: DataFrame, key: str, name: str, alias: str | None = None) -> DataFrame:
-    """Like :func:`attach_names` for a side known to be small (a top-k result): that side
-    is broadcast and the dimension streams past it, so the dimension never shuffles."""
+    """Like :func:`attach_names` for a side known to be small (a top-k result).
+
+    The few keys are broadcast into a semi-join, so the dimension streams past them
+    without a shuffle and only its matching rows (at most one per key) go on to the left
+    join with ``few``."""
     dim = names.select(F.col(key), F.col(name).alias(alias or name))
-    return dim.join(F.broadcast(few), key, "right")
+    hits = dim.join(F.broadcast(few.select(key).distinct()), key, "left_semi")
+    return few.join(hits, key, "left")
 
 
 def lookup(df: DataFrame, key: str, value) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.lookup import attach_names
+from skein.operators.lookup import attach_names, attach_names_to_few
+from skein.operators.ranking import top_k
 from skein.runtime import ensure_checkpoint_dir
 
 
@@ -53,11 +54,24 @@ def _ranked_recs(recs: DataFrame) -> DataFrame:
 
 def als_recommend(model: ALSModel, titles: DataFrame, user_id: int, k: int = 10) -> DataFrame:
     """The ``k`` highest predicted items for one user with titles; rated items are not
-    excluded. Ranked 1..k by descending score."""
-    spark = titles.sparkSession
-    who = spark.range(1).select(F.lit(user_id).cast("int").alias("user"))
-    recs = _ranked_recs(model.recommendForUserSubset(who, k))
-    return attach_names(recs, titles, "item_id", "title").select("rank", "item_id", "title", "score").orderBy("rank")
+    excluded. Ranked 1..k by descending score, ties by item id.
+
+    The user's factor vector (``rank`` numbers) becomes a literal, so scoring is one scan
+    of the item factors with a dot product and a top-k: no join at all."""
+    row = model.userFactors.where(F.col("id") == F.lit(user_id)).select("features").first()
+    if row is None:
+        scored = model.itemFactors.limit(0).select(
+            F.col("id").cast("bigint").alias("item_id"), F.lit(0.0).alias("score")
+        )
+    else:
+        user = F.array(*[F.lit(float(x)) for x in row["features"]])
+        dot = F.aggregate(
+            F.zip_with(F.col("features"), user, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda acc, x: acc + x
+        )
+        scored = model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), dot.alias("score"))
+    best = top_k(scored, [F.col("score").desc(), F.col("item_id").asc()], k, rank="rank")
+    named = attach_names_to_few(best, titles, "item_id", "title")
+    return named.select("rank", "item_id", "title", "score").orderBy("rank")
 
 
 def als_recommend_all(model: ALSModel, titles: DataFrame, k: int = 10) -> DataFrame:

@@ -107,3 +107,16 @@ def test_recommendation_job_laws_on_the_tables(spark, sf001):
     mean = train.select(F.avg("rating")).first()[0]
     base = train.select(F.avg((F.col("rating") - F.lit(mean)) ** 2)).first()[0]
     assert err < base
+
+
+def test_single_user_scan_agrees_with_spark_ml(spark):
+    ratings = _planted(spark)
+    titles = spark.createDataFrame([], "item_id long, title string")
+    model = ml.als_train(ratings, rank=4, iterations=8, seed=3)
+    ours = [(r.item_id, r.score) for r in ml.als_recommend(model, titles, 5, k=12).collect()]
+    who = spark.createDataFrame([(5,)], "user int")
+    theirs = model.recommendForUserSubset(who, 12).first().recommendations
+    assert sorted(i for i, _ in ours) == sorted(r.item for r in theirs)
+    by_item = {r.item: r.rating for r in theirs}
+    assert all(s == pytest.approx(by_item[i], rel=1e-5, abs=1e-5) for i, s in ours)
+    assert ml.als_recommend(model, titles, 999, k=3).count() == 0
