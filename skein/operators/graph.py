@@ -152,14 +152,19 @@ def prepare_edges(
     search only; leaving the block drops the catalog entry and keeps the files."""
     spark = edges.sparkSession
     edges = edges.select("src", "dst")
-    ensure_checkpoint_dir(spark)
-    hot = hot_groups(edges, ["src"], hot_source_edges).checkpoint()
-    if hot.limit(1).count() == 0:
+    # One job: the number of edges (for the bucket count) and the largest out-degree
+    # (whether any source needs splitting at all).
+    per_source = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
+    total, widest = per_source.agg(F.sum("_n"), F.max("_n")).first()
+    total, widest = total or 0, widest or 0
+    if widest <= hot_source_edges:
         # No hub: a plain layout by source, and frontier rows need no copies.
         hot, layout, keys = None, edges, ["src"]
     else:
+        ensure_checkpoint_dir(spark)
+        hot = hot_groups(edges, ["src"], hot_source_edges).checkpoint()
         layout, keys = split_rows(with_parts(edges, ["src"], hot), ["dst"]).drop(PARTS), ["src", SALT]
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(edges.count() / EDGES_PER_BUCKET))
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / EDGES_PER_BUCKET))
     name = f"search_edges_{uuid.uuid4().hex}"
     (
         layout.repartition(buckets, *keys)
