@@ -164,7 +164,7 @@ def prepare_edges(
         ensure_checkpoint_dir(spark)
         hot = hot_groups(edges, ["src"], hot_source_edges).checkpoint()
         layout, keys = split_rows(with_parts(edges, ["src"], hot), ["dst"]).drop(PARTS), ["src", SALT]
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / EDGES_PER_BUCKET))
+    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(total / EDGES_PER_BUCKET))
     name = f"search_edges_{uuid.uuid4().hex}"
     (
         layout.repartition(buckets, *keys)

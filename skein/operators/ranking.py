@@ -41,8 +41,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "ordinal") -
     row count.
 
     The rows are range-partitioned on the ordering into partitions of about
-    ``ROWS_PER_RANGE`` rows (sized from the count, since range partitions are never split
-    later) and sorted within partitions. The numbering inside each partition is fixed by
+    ``ROWS_PER_RANGE`` rows, and at least one per core (sized from the count, since
+    range partitions are never split later), and sorted within partitions. The numbering inside each partition is fixed by
     a checkpoint in the shared folder, so a lost executor cannot renumber rows. Partition
     sizes, one row per partition, give the offsets. Rows equal under ``order`` receive
     consecutive positions in no fixed order.
@@ -51,7 +51,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "ordinal") -
     ensure_checkpoint_dir(spark)
     source = df.persist()
     n = source.count()
-    parts = max(1, math.ceil(n / ROWS_PER_RANGE), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(1, math.ceil(n / ROWS_PER_RANGE), spark.sparkContext.defaultParallelism)
     tagged = (
         source.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
