@@ -1,6 +1,7 @@
 """Small hand-made inputs with answers worked out by hand."""
 
 import decimal
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -264,3 +265,23 @@ def test_hub_edges_split_across_buckets_give_same_distances(spark, scratch):
     plain = {r.id: r.distance for r in graph.bfs_distances(ids, edges, 1, f"{scratch}/a").collect()}
     split = {r.id: r.distance for r in graph.bfs_distances(ids, edges, 1, f"{scratch}/b", hot_source_edges=5).collect()}
     assert plain == split and plain[349] == 2 and plain[7] == 1
+
+
+def test_saved_folds_are_complete_and_sorted(spark, sf001, scratch):
+    from skein.plans.splits import run_kfold
+
+    r = spark.read.parquet(f"{sf001}/ratings.parquet")
+    out = f"{scratch}/folds"
+    run_kfold(spark, r, out)
+    schema = "user_id long, item_id long, rating double, ts long"
+    n = r.count()
+    for fold in ("u1", "u5"):
+        test = spark.read.schema(schema).option("sep", "\t").csv(f"{out}/split_set={fold}/role=test")
+        base = spark.read.schema(schema).option("sep", "\t").csv(f"{out}/split_set={fold}/role=base")
+        assert test.count() + base.count() == n
+        # Part files in name order hold the rows in sort order.
+        keys = []
+        for part in sorted(glob.glob(f"{out}/split_set={fold}/role=test/part-*")):
+            with open(part) as f:
+                keys += [tuple(int(v) for v in line.split("\t")[:2]) for line in f if line.strip()]
+        assert len(keys) == test.count() and keys == sorted(keys)
