@@ -285,3 +285,16 @@ def test_saved_folds_are_complete_and_sorted(spark, sf001, scratch):
             with open(part) as f:
                 keys += [tuple(int(v) for v in line.split("\t")[:2]) for line in f if line.strip()]
         assert len(keys) == test.count() and keys == sorted(keys)
+
+
+def test_flight_report_saves_six_folders_and_refuses_to_overwrite(spark, sf001, scratch):
+    import os
+
+    from skein.plans.flights import REPORTS, run_flight_report
+
+    out = f"{scratch}/report"
+    rows = run_flight_report(spark, f"{sf001}/flights.parquet", out).collect()
+    assert sorted(os.listdir(out)) == sorted(name for name, _, _ in REPORTS)
+    assert {r.report for r in rows} == {name for name, _, _ in REPORTS}
+    with pytest.raises(Exception):
+        run_flight_report(spark, f"{sf001}/flights.parquet", out)
