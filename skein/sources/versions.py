@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
         row = commits.orderBy(F.col("version").desc()).limit(1).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
     return None if row is None else (int(row["version"]), row["path"])
