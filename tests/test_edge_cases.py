@@ -298,3 +298,16 @@ def test_flight_report_saves_six_folders_and_refuses_to_overwrite(spark, sf001,
     assert {r.report for r in rows} == {name for name, _, _ in REPORTS}
     with pytest.raises(Exception):
         run_flight_report(spark, f"{sf001}/flights.parquet", out)
+
+
+def test_unnamed_vertices_lose_the_by_name_rule(spark):
+    from skein.sources.text import parse_vertex_names
+
+    # Made-up name lines; vertex 9 has no closing quote, so no name.
+    names = parse_vertex_names(spark.createDataFrame([('9 "BROKEN',), ('5 "ABE"',), ('6 "ZED "',)], "value string"))
+    assert {r.id: r.name for r in names.collect()} == {9: None, 5: "ABE", 6: "ZED "}
+    lines = spark.createDataFrame([("9 1 2 3",), ("5 1 2",), ("6 1 2",)], "value string")
+    by_name = graph.most_connected_vertex(parse_adjacency(lines), names, tie="name").first()
+    by_id = graph.most_connected_vertex(parse_adjacency(lines), names, tie="id").first()
+    assert (by_name.id, by_name.name, by_name.degree) == (6, "ZED ", 2)
+    assert (by_id.id, by_id.name, by_id.degree) == (9, None, 3)
