@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from skein.llm.token_counts import SPACE, pieces
 from skein.llm.words import small_batches
@@ -148,7 +148,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     repeated; an empty table gives an empty result.
     """
     kept = docs.drop("piece_ids", "decodes")
-    schema = kept.schema.add("piece_ids", ArrayType(IntegerType())).add("decodes", BooleanType())
+    schema = StructType([*kept.schema, StructField("piece_ids", ArrayType(IntegerType())), StructField("decodes", BooleanType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
