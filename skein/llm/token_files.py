@@ -14,11 +14,11 @@ and then only the frames of the documents asked for, checking each against its c
 
 from __future__ import annotations
 
-import os
 import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,45 +33,81 @@ SKIPPABLE_MAGIC, SEEK_MAGIC, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 FOOTER = "<IBI"
 FOOTER_BYTES = 9
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
-# White space of the byte-level split pattern; a run of other characters after a run of white
-# space is always tokenised on its own.
+# White space of the byte-level split pattern. A run of other characters, with the white space
+# before it, is always tokenised on its own.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-UNEVEN_SPACE = re.compile(f"^[{WHITE}]| [{WHITE}]|[{WHITE}]$|[{WHITE.replace(' ', '')}] ")
+RUNS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+# A space between white space, where cutting at every space would divide a run.
+INNER_SPACE = re.compile(f" (?<=[{WHITE}] )(?:[{WHITE}]|$)")
+# Letters and digits are tokenised apart from other characters, unless an apostrophe joins them.
+PARTS = re.compile(rf"[{WHITE}]*(?:[^\W_]+|(?:[^\w{WHITE}]|_)+)|[{WHITE}]+")
+# The format's character for each byte: printable ones stand for themselves, the others follow
+# from 256 on, in order.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARS = dict(zip(sorted({*range(256)} - {*PRINTABLE}), range(256, 512)))
 MAX_KNOWN = 400_000  # pieces whose ids a task remembers
 TEXT_BYTES_PER_FILE = 64 << 20
 
 
+class Pieces(dict):
+    """Token ids, as little-endian 32-bit integers, of pieces that are tokenised alone; each is
+    worked out when first asked for."""
+
+    def __init__(self, library):
+        super().__init__()
+        self.library, self.model = library, library.model
+
+    def __missing__(self, piece: str) -> bytes:
+        parts = [piece] if "'" in piece else PARTS.findall(piece)
+        if len(parts) > 1:
+            ids = b"".join([self[part] for part in parts])
+        elif piece.removeprefix(" ").isalpha():  # one word, as the split pattern has it
+            found = self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARS))
+            ids = array("I", [token.id for token in found]).tobytes()
+        else:
+            ids = array("I", self.library.encode(piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = ids
+        return ids
+
+
+class Words(dict):
+    """The same for words that follow a space."""
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.pieces[" " + word]
+        return ids
+
+
 class Encoder:
     """Token ids of texts as bytes, by the tokenizers library, for a byte-level tokenizer given
     as the content of its JSON file. A piece seen before is not tokenised again."""
 
     def __init__(self, tokenizer: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_buffer(tokenizer)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _pieces(self, text: str) -> list[str]:
-        if UNEVEN_SPACE.search(text):
-            return PIECES.findall(text)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.pieces = Pieces(self.library)
+        self.words = Words(self.pieces)
+
+    def __call__(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+        if not text:
+            return b""
+        if len(self.pieces) > MAX_KNOWN:
+            self._forget()
+        if INNER_SPACE.search(text):
+            return b"".join(map(self.pieces.__getitem__, RUNS.findall(text)))
         first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        whole = [any(s in t for s in self.special) for t in texts]
-        split = [[t] if w else self._pieces(t) for t, w in zip(texts, whole)]
-        if len(self.known) > MAX_KNOWN:
-            self.known = {}
-        new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, s)) for s in split]
+        return b"".join([self.pieces[first] if first else b"", *map(self.words.__getitem__, rest)])
 
 
 def pack(documents: Iterable[tuple[int, bytes]]) -> Iterator[bytes]:
@@ -137,11 +173,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
 
         def documents() -> Iterator[tuple[int, bytes]]:
             for rows in batches:
-                for a in range(0, len(rows), 200):
-                    part = rows.iloc[a : a + 200]
-                    for doc_id, ids in zip(part["doc_id"].tolist(), encode(part["text"].tolist())):
-                        written.append((doc_id, len(ids) // 4 + 1))
-                        yield doc_id, ids + end
+                for doc_id, text in zip(rows["doc_id"], rows["text"]):
+                    ids = encode(text) + end
+                    written.append((doc_id, len(ids) // 4))
+                    yield doc_id, ids
 
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
