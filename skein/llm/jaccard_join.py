@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.components import connected_components
@@ -29,13 +29,19 @@ from skein.runtime import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-COUNT_BITS = 22  # elements are counted in this many hash buckets; the order needs no exact counts
+COUNT_BITS = 20  # elements are counted in this many hash buckets; the order needs no exact counts
 BLOCKS = 64
 MOST = 2**31 - 1  # a fuller bucket counts as so full
 MAX_SIZE = 4096  # larger sets share the last bin of the size histogram
+PROFILE = 128  # buckets in which a set's elements are counted, to rule out pairs cheaply
 BROADCAST_ROWS = 1_000_000
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """``df`` of a few narrow columns, broadcast if it has no more than ``BROADCAST_ROWS`` rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 class Shingler:
     """Sets of shingle hashes of the texts of an Arrow array."""
 
@@ -97,8 +103,10 @@ def light_limit(counts: np.ndarray, sizes: np.ndarray) -> int:
     """Size up to which sets list pairs of elements: where listed entries and expected chance
     meetings cost least."""
     n = np.arange(len(sizes))
-    spread = counts.sum() / len(counts)
-    meetings = max(0.0, float((counts.astype(float) ** 2).sum() / max(1, counts.sum())) - spread)
+    ordered = np.sort(counts)
+    rarest = ordered[np.cumsum(ordered) * 100 <= counts.sum() * (100 - MIN_PERCENT)]  # what the first elements are like
+    # Beyond the mean of all buckets, which is what different elements in one bucket make up.
+    meetings = max(0.0, float((rarest.astype(float) ** 2).sum() / max(1, rarest.sum()) - counts.mean()))
     pairs = prefix_size(n, 2) * (prefix_size(n, 2) - 1) / 2
     scans = prefix_size(n, 1) * (1 + meetings)
     light, heavy = np.cumsum(sizes * pairs), np.cumsum((sizes * scans)[::-1])[::-1]
@@ -106,18 +114,20 @@ def light_limit(counts: np.ndarray, sizes: np.ndarray) -> int:
 
 
 def signatures(docs: DataFrame, counts: np.ndarray, limit: int) -> DataFrame:
-    """doc_id, n_shingles, ``set_key`` (hash of the whole set) and ``entries``: the inverted lists in
-    which the document stands."""
+    """doc_id, n_shingles, ``set_key`` (hash of the whole set), ``profile`` (its elements counted in
+    ``PROFILE`` hash buckets) and ``entries``: the inverted lists in which the document stands."""
     common = docs.sparkSession.sparkContext.broadcast(counts.astype(np.int32))  # 2**COUNT_BITS numbers
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, order = Shingler(), common.value
         for batch in small_batches(batches):
-            sizes, keys, entries = [], [], []
+            sizes, keys, entries, profiles = [], [], [], []
             for found in shingles(batch.column("text")):
                 n = len(found)
                 sizes.append(n)
                 keys.append(int(mix(found).sum(dtype=np.uint64).astype(np.int64)))
+                profile = np.bincount((found % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
+                profiles.append(np.full(PROFILE, 32767) if profile.max() > 32767 else profile)  # full: rules out nothing
                 if n < 4:  # a similar set is an equal one
                     entries.append(found[:0].astype(np.int64))
                     continue
@@ -131,16 +141,17 @@ def signatures(docs: DataFrame, counts: np.ndarray, limit: int) -> DataFrame:
                 entries.append(np.concatenate(own).view(np.int64))
             ends = np.cumsum([0, *map(len, entries)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(entries)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists], ["doc_id", "n_shingles", "set_key", "entries"])
+            counted = pa.array(np.concatenate(profiles).astype(np.int16))
+            profiled = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PROFILE), counted)
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), profiled, lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "profile", "entries"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, "doc_id long, n_shingles long, set_key long, entries array<long>")
+    schema = "doc_id long, n_shingles long, set_key long, profile array<smallint>, entries array<long>"
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, schema)
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """doc_id and the whole set ``shingles`` of the documents that ``wanted`` (``doc_id``) names."""
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler()
         for batch in small_batches(batches):
@@ -148,18 +159,30 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]).astype(np.int32)), pa.array(np.concatenate(sets)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
-    return texts.mapInArrow(collect, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(_small(wanted), "doc_id", "left_semi")
+    return texts.mapInArrow(collect, "doc_id long, shingles array<long>")
+
+
+def _similar(shared: Column, left: Column, right: Column) -> Column:
+    """Whether sets of these sizes with so many shared elements are similar enough."""
+    return shared * 100 >= (left + right - shared) * MIN_PERCENT
+
 
+def similar_pairs(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of documents whose whole sets are similar enough.
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of documents whose whole sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    Two sets share at most as many elements as their profiles do, bucket by bucket; whole sets are
+    only fetched for pairs that this leaves."""
+    sizes = signed.select("doc_id", "n_shingles", "profile")
+    profiled = _small(pairs).join(sizes.toDF("a", "n", "_left"), "a")
+    profiled = profiled.join(sizes.toDF("b", "m", "_right"), "b")
+    most = F.aggregate(F.zip_with("_left", "_right", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    possible = profiled.where(_similar(most, F.col("n"), F.col("m"))).select("a", "b").distinct().checkpoint()
+    wanted = possible.select(F.col("a").alias("doc_id")).union(possible.select("b")).distinct()
     sets = shingle_sets(docs, wanted).checkpoint()
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    shared = both.withColumn("_shared", F.size(F.array_intersect("left", "right")))
-    union = F.size("left") + F.size("right") - F.col("_shared")
-    return shared.where(F.col("_shared") * 100 >= union * MIN_PERCENT).select("a", "b")
+    both = possible.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    shared = F.size(F.array_intersect("left", "right"))
+    return both.where(_similar(shared, F.size("left"), F.size("right"))).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -176,12 +199,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = signatures(docs, counts, light_limit(counts, sizes)).checkpoint()
     nodes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node")).checkpoint()
 
-    firsts = signed.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").where(F.size("entries") > 0)
+    copies = signed.join(nodes, "set_key").where("doc_id <> node").select("doc_id").distinct()
+    firsts = signed.where(F.size("entries") > 0).join(_small(copies), "doc_id", "left_anti")
     listed = firsts.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), F.explode("entries").alias("entry"))
     shared = listed.groupBy("entry").agg(F.min("node").alias("head"), F.max("node").alias("_last")).where("head <> _last").drop("_last")
     lists = listed.join(shared, "entry").checkpoint()  # only entries that several documents have
 
-    links = similar_pairs(docs, lists.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().checkpoint()).checkpoint()
+    links = similar_pairs(docs, signed, lists.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().checkpoint()).checkpoint()
     components = connected_components(links)
     placed = lists.join(components, "node", "left").select("entry", "node", "n", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("entry").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high").select("entry")
@@ -191,7 +215,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     left = open_lists.join(other, "entry").where((F.col("component") < F.col("_other")) & fits)
     rest = left.select(F.col("node").alias("a"), "b").distinct().join(links, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
-        components = connected_components(links.union(similar_pairs(docs, rest)))
+        components = connected_components(links.union(similar_pairs(docs, signed, rest)))
 
     named = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("_component"))
     whole = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
