@@ -45,6 +45,7 @@ class PieceCounter:
         self.splits = not inner and self.library.decode(self.library.encode(" a  b ")) == " a  b "
         words = [p[1:].replace(SPACE, " ") for p in vocabulary if p.startswith(SPACE)]
         self.proven = {w: 1 for w, ids in zip(words, self.library.encode(words, num_threads=1)) if len(ids) == 1}
+        self.proven[""] = 1 if SPACE in vocabulary else len(SPACE.encode())  # a last space, alone
         self.known = dict(self.proven)
 
     def count(self, texts: list[str]) -> list[int]:
