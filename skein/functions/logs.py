@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Patterns of the access-log fields; group 1 (groups 1-3 for the request) is the field.
+# Patterns of the access-log fields; group 1 is the field, but for the request.
 HOST_PATTERN = r"^(\S+)\s"
 TIMESTAMP_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"
-REQUEST_PATTERN = r"\"(\S+)\s(\S+)\s*(\S*)\""
+# The endpoint is group 2 before a protocol (3), or 4 when it ends the request. Possessive
+# repeats keep a long request without a closing quote from being split in every possible way.
+REQUEST_PATTERN = r"\"(\S+)\s(?:(\S++)\s++(\S*)\"|(\S+)\")"
 STATUS_PATTERN = r"\s(\d{3})\s"
 CONTENT_SIZE_PATTERN = r"\s(\d+)$"
 
@@ -39,14 +41,14 @@ def status(value: Column | str) -> Column:
 def log_fields(value: Column | str) -> list[Column]:
     """The seven parsed fields of one log line, named as in ``FIELDS``."""
     value = F.col(value) if isinstance(value, str) else value
-    # The request is matched once on the (possibly very long) line; its three groups are
+    # The request is matched once on the (possibly very long) line; its groups are
     # then taken from that short match, which the pattern matches the same way.
     request = F.regexp_extract(value, REQUEST_PATTERN, 0)
     return [
         F.regexp_extract(value, HOST_PATTERN, 1).alias("host"),
         F.regexp_extract(value, TIMESTAMP_PATTERN, 1).alias("timestamp"),
         F.regexp_extract(request, REQUEST_PATTERN, 1).alias("method"),
-        F.regexp_extract(request, REQUEST_PATTERN, 2).alias("endpoint"),
+        F.concat(F.regexp_extract(request, REQUEST_PATTERN, 2), F.regexp_extract(request, REQUEST_PATTERN, 4)).alias("endpoint"),
         F.regexp_extract(request, REQUEST_PATTERN, 3).alias("protocol"),
         status(value).alias("status"),
         _digits(F.regexp_extract(value, CONTENT_SIZE_PATTERN, 1), "bigint").alias("content_size"),

@@ -6,8 +6,8 @@ or ``done`` and a NULL distance for unreached vertices.
 
 The search is a short driver loop of distributed joins: each hop joins only the frontier
 to the edges, keeps vertices never reached before, and writes the new level to the shared
-folder, which cuts the lineage and lets a stopped search resume. The loop runs one scalar
-action per hop (is the frontier empty?), never collects vertices.
+folder, which cuts the lineage. The iteration job (:func:`run_bfs_iteration`) goes on from its
+last committed state after a stop; the other searches start anew, in a folder of their own.
 """
 
 from __future__ import annotations
@@ -164,13 +164,14 @@ def prepare_edges(
         ensure_checkpoint_dir(spark)
         hot = hot_groups(edges, ["src"], hot_source_edges).checkpoint()
         layout, keys = split_rows(with_parts(edges, ["src"], hot), ["dst"]).drop(PARTS), ["src", SALT]
-    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(total / EDGES_PER_BUCKET))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(most, max(spark.sparkContext.defaultParallelism, math.ceil(total / EDGES_PER_BUCKET)))
     name = f"search_edges_{uuid.uuid4().hex}"
     (
         layout.repartition(buckets, *keys)
         .write.bucketBy(buckets, *keys)
         .sortBy(*keys)
-        .option("path", f"{work_dir}/edges")
+        .option("path", f"{work_dir}/{name}")  # of this attempt alone, so a stopped search can start again
         .saveAsTable(name)
     )
     try:

@@ -126,10 +126,12 @@ def bfs_seed_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_bfs_iterations(spark: SparkSession, lines: DataFrame, state_dir: str, runs: int = RUNS) -> DataFrame:
-    """Run the iteration job ``runs`` times, each reading the state the previous run
-    committed, and return the newest state. The edges are written once, bucketed, and
-    shared by the runs."""
-    path = None
+    """Run the iteration job until ``runs`` runs have committed their state, each reading the
+    state of the one before, and return the newest state. Runs committed before a stop count,
+    so starting again gives the same state. The edges are written once, bucketed, and shared
+    by the runs."""
+    path, latest = None, ops.latest_state(spark, state_dir)
+    runs -= latest[0] if latest else 0
     with ops.prepare_edges(ops.edges_from_lines(lines), f"{state_dir}/edges") as edges:
         for _ in range(runs):
             path = ops.run_bfs_iteration(edges, state_dir)

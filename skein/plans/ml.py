@@ -23,10 +23,8 @@ SELECT CASE WHEN corr(feature, label) > 0 THEN 1 ELSE -1 END
 FROM {source}
 """
 LINREG_COEFFICIENTS_SQL = (
-    f"SELECT round(slope, 9) AS slope, round(my - slope * mx, 9) AS intercept FROM ({_FIT.format(source='points')})"
+    f"SELECT slope, my - slope * mx AS intercept FROM ({_FIT.format(source='points')})"
 )
-# The solver stops within about 1e-12 of the closed form; both are reported to 9 places.
-COEFFICIENT_DECIMALS = 9
 
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,14 +50,19 @@ def run_recommendations_for_user(
     return user_history(ratings, titles, user_id), ops.als_recommend(model, titles, user_id, k)
 
 
+def _save_history(spark: SparkSession, history: DataFrame, recommended: DataFrame) -> DataFrame:
+    """Save what the user rated, to be read beside the recommendations; return those."""
+    history.write.parquet(run_folder(spark, "rated_by_user"))
+    return recommended
+
+
 def als_recommendations_for_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, recs = run_recommendations_for_user(spark, _ratings(spark, tables_dir), _titles(spark, tables_dir))
-    return recs
+    return _save_history(spark, *run_recommendations_for_user(spark, _ratings(spark, tables_dir), _titles(spark, tables_dir)))
 
 
 def als_recommendations_large(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, recs = run_recommendations_for_user(spark, _ratings(spark, tables_dir), _titles(spark, tables_dir), iterations=20)
-    return recs
+    found = run_recommendations_for_user(spark, _ratings(spark, tables_dir), _titles(spark, tables_dir), iterations=20)
+    return _save_history(spark, *found)
 
 
 def als_recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,8 +89,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linreg_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ops.linreg_train(ops.assemble_features(table(spark, tables_dir, "points")))
     slope, intercept = ops.linreg_coefficients(model)
-    fitted = spark.createDataFrame([(slope, intercept)], "slope DOUBLE, intercept DOUBLE")
-    return fitted.select(*[F.round(c, COEFFICIENT_DECIMALS).alias(c) for c in ("slope", "intercept")])
+    return spark.createDataFrame([(slope, intercept)], "slope DOUBLE, intercept DOUBLE")
 
 
 def run_linreg_predictions(spark: SparkSession, points: DataFrame, seed: int = SEED) -> DataFrame:

@@ -1,7 +1,7 @@
 """Readers for the raw text inputs the jobs receive.
 
-All readers declare their schema; nothing is inferred. Paths are passed through to
-Hadoop's file-system layer, so local, ``hdfs://`` and object-store URIs all work.
+All readers declare their schema; nothing is inferred. A path may be local or a URI of any
+store that Spark can read.
 """
 
 from __future__ import annotations

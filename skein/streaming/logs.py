@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skein.functions.logs import log_fields, status
 from skein.sources.versions import read_latest, write_version
@@ -70,8 +70,15 @@ def stream_access_log(
         .option("checkpointLocation", checkpoint_dir)
         .option("path", output_dir)
     )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
-    return writer.start()
+    return _triggered(writer, available_now, processing_time).start()
+
+
+def _triggered(writer: DataStreamWriter, available_now: bool, processing_time: str | None) -> DataStreamWriter:
+    """Run at an interval, or once over what has arrived, or else as fast as lines come until
+    stopped."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer.trigger(availableNow=True) if available_now else writer
 
 
 def stream_status_counts(
@@ -122,8 +129,7 @@ def publish_complete(
         writer = writer.format(sink)
     else:
         raise ValueError(f"unknown sink {sink!r}; expected 'versions', 'memory' or 'console'")
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
-    return writer.start()
+    return _triggered(writer, available_now, processing_time).start()
 
 
 def read_status_counts(spark: SparkSession, output_dir: str) -> DataFrame:
