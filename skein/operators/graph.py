@@ -17,7 +17,7 @@ import math
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators.lookup import attach_names_to_few
@@ -218,13 +218,14 @@ def _expand(
             .join(seen, "id", "left_anti")
         )
         path = f"{work_dir}/level={depth}"
-        nxt.write.mode("errorifexists").parquet(path)
-        found = F.max((F.col("id") == F.lit(stop_at)).cast("int")) if stop_at is not None else F.lit(0)
-        size, has_target = spark.read.parquet(path).agg(F.count(F.lit(1)), found).first()
-        if size == 0:
+        # Counted while they are written, without another job.
+        level = Observation()
+        at_target = F.count_if(F.col("id") == F.lit(stop_at)) if stop_at is not None else F.sum(F.lit(0))
+        nxt.observe(level, F.count(F.lit(1)).alias("size"), at_target.alias("hits")).write.mode("errorifexists").parquet(path)
+        if not level.get.get("size"):
             break
         paths.append(path)
-        if stop_at is not None and has_target == 1:
+        if level.get["hits"]:
             break
 
 
@@ -280,6 +281,34 @@ def degrees_of_separation(
     )
 
 
+def shortest_path(edges: DataFrame, source: int, target: int, work_dir: str, max_depth: int = 10) -> DataFrame:
+    """(step, id) of the vertices on a path with the fewest edges from ``source`` to ``target``; of
+    several such paths, the one with the smaller id where they first differ. Empty when the target
+    isn't reached within ``max_depth`` edges; one row when source and target are the same.
+
+    The search's levels are walked back from the target. Each level keeps the vertices that lead on
+    to it, with their smallest successor; from the source these then give the path."""
+    spark = edges.sparkSession
+    levels = bfs_levels(edges, source, max_depth, work_dir, stop_at=target)
+    path = [source]
+    if source != target:
+        after = spark.read.parquet(levels[-1]).where(F.col("id") == F.lit(target))
+        if after.isEmpty():
+            path = []
+        else:
+            onward = []
+            for depth in range(len(levels) - 2, -1, -1):
+                into = edges.join(after.select(F.col("id").alias("dst")), "dst")
+                here = spark.read.parquet(levels[depth]).select(F.col("id").alias("src"))
+                folder = f"{work_dir}/onward={depth}"
+                into.join(here, "src").groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("next")).write.parquet(folder)
+                after = spark.read.parquet(folder)
+                onward.insert(0, after)
+            for step in onward:
+                path.append(step.where(F.col("id") == F.lit(path[-1])).first()["next"])
+    return spark.createDataFrame(list(enumerate(path)), "step int, id bigint")
+
+
 def write_seed_state(vertices: DataFrame, source: int, state_dir: str) -> str:
     """Write the initial search state as run 0 where the iteration job reads it."""
     return write_version(bfs_init(vertices, source), state_dir, 0)

@@ -6,7 +6,6 @@ ascending, unless the caller orders otherwise.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,50 +31,38 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str | None = Non
     return limited.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-# Rows per range partition when numbering rows in a global order.
-ROWS_PER_RANGE = 2_000_000
+def add_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal", total: str | None = None) -> DataFrame:
+    """Add the 0-based position of each row in the total order ``order`` and, in a column named
+    ``total``, the number of all rows.
 
+    The rows are range-partitioned on the ordering, into ``spark.sql.shuffle.partitions`` ranges
+    or as many fewer as Spark finds enough for their size, and sorted within them. The numbering
+    inside each partition is fixed by a checkpoint in the shared folder, so a lost executor cannot
+    renumber rows. Partition sizes, one row per partition, give the offsets and the total. Rows
+    equal under ``order`` receive consecutive positions in no fixed order.
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "ordinal") -> tuple[DataFrame, int]:
-    """Add the 0-based position of each row in the total order ``order``; also return the
-    row count.
-
-    The rows are range-partitioned on the ordering into partitions of about
-    ``ROWS_PER_RANGE`` rows, and at least one per core (sized from the count, since
-    range partitions are never split later), and sorted within partitions. The numbering inside each partition is fixed by
-    a checkpoint in the shared folder, so a lost executor cannot renumber rows. Partition
-    sizes, one row per partition, give the offsets. Rows equal under ``order`` receive
-    consecutive positions in no fixed order.
+    ``df`` is read twice, once for a sample of the ordering: it should be a table scan or a
+    checkpointed result.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    source = df.persist()
-    n = source.count()
-    parts = max(1, math.ceil(n / ROWS_PER_RANGE), spark.sparkContext.defaultParallelism)
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (
-        source.repartitionByRange(parts, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint()
     )
-    source.unpersist()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    # One row per partition: the unpartitioned window is over a tiny table.
+    # One row per partition: the unpartitioned windows are over a tiny table.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = (
+    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), *(
+        [F.sum("_n").over(Window.partitionBy()).alias(total)] if total else []
+    ))
+    return (
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.col("_offset") + F.col("_row") - F.col("_first"))
         .drop("_part", "_row", "_first", "_offset")
     )
-    return numbered, n
-
-
-def add_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal") -> DataFrame:
-    """Add the 0-based position of each row in the total order ``order``; see
-    :func:`number_rows`."""
-    return number_rows(df, order, name)[0]
 
 
 def rank_within_groups(

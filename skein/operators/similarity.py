@@ -1,15 +1,13 @@
-"""Item-to-item cosine similarity over co-raters.
+"""Item-to-item similarity over co-raters.
 
-Pipeline: per-user rating lists -> co-rated item pairs -> per-pair sums -> scores.
+Pipeline: per-user item lists -> co-rated item pairs -> per-pair sums -> scores.
 
-Lists are cut into chunks of at most ``chunk_rows`` entries, so a user with a very large
-history never becomes one huge row or one task. A split user's rows are keyed to blocks
-(lower chunk, upper chunk): a diagonal block yields the pairs within one chunk, an
-off-diagonal block the pairs across two chunks, so every pair of a user's rows is made in
-exactly one block and the blocks spread over many tasks. All blocks come from one
-aggregation; there is no join and no second pass over the ratings. Only users above
-``chunk_rows`` are split; the table naming them has at most ``rows / chunk_rows`` rows
-and is broadcast.
+Repeated rows and re-ratings are folded into one entry per user and item before any pair is made:
+all row pairs of two entries add up to products of the entries' own sums. Lists are cut into chunks
+of about ``chunk_rows`` entries, so a user with a very large history never becomes one huge row or
+one task. A split user's entries are keyed to blocks (lower chunk, upper chunk): a diagonal block
+yields the pairs within one chunk, an off-diagonal block the pairs across two chunks, so every pair
+is made in exactly one block and the blocks spread over many tasks.
 
 Scores: ``sum(x*y) / (sqrt(sum(x*x)) * sqrt(sum(y*y)))`` over the users who rated both
 items, 0 when the denominator is 0. Repeated rows and re-ratings multiply pairs; an item
@@ -23,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.operators.lookup import attach_names, attach_names_to_few
-from skein.operators.ranking import rank_within_groups, top_k
+from skein.operators.ranking import add_ordinal, rank_within_groups, top_k
 from skein.runtime import ensure_checkpoint_dir
-from skein.operators.skew import HOT_GROUP_ROWS, PARTS, SALT, hot_groups, salted_join, split_rows, with_parts
+from skein.operators.skew import HOT_GROUP_ROWS, PARTS, SALT, hot_groups, salted_join, split_rows
 
 CHUNK_ROWS = 4096
 PAIR_COLUMNS = ["user_id", "item_a", "item_b", "rating_a", "rating_b"]
@@ -37,20 +35,32 @@ def rated(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").isNotNull())
 
 
-def user_rating_chunks(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Per-user rating lists in bounded blocks: (user_id, lo, hi, a, b).
+def user_item_sums(ratings: DataFrame) -> DataFrame:
+    """One row per user and item: number, sum and sum of squares of the user's ratings of it, and
+    the least and greatest."""
+    r = F.col("rating")
+    return rated(ratings).groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(r).alias("total"),
+        F.sum(r * r).alias("squares"),
+        F.min(r).alias("low"),
+        F.max(r).alias("high"),
+    )
+
+
+def user_blocks(entries: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Per-user lists in bounded blocks: (user_id, lo, hi, a, b), from ``entries`` (``user_id``,
+    ``item_id`` and what else an entry carries), which must be distinct.
 
-    A user with at most ``chunk_rows`` rated rows is one block (0, 0) whose list ``a``
-    holds all of them. A larger user's rows are hashed into ``parts`` chunks; block
-    (c, c) holds chunk c in ``a``, and block (lo, hi) with lo < hi holds chunk lo in ``a``
-    and chunk hi in ``b``. Every list has about ``chunk_rows`` entries at most, and every
-    pair of a user's rows lies in exactly one block."""
-    rows = rated(ratings)
-    spread = [c for c in ("user_id", "item_id", "rating", "ts") if c in rows.columns]
-    hot = hot_groups(rows, ["user_id"], chunk_rows)
-    chunked = split_rows(with_parts(rows, ["user_id"], hot), spread)
+    A user with at most ``chunk_rows`` entries is one block (0, 0) whose list ``a`` holds all of
+    them. A larger user's entries are hashed into chunks; block (c, c) holds chunk c in ``a``, and
+    block (lo, hi) with lo < hi holds chunk lo in ``a`` and chunk hi in ``b``. The table of larger
+    users is joined without a hint: Spark broadcasts it only while its measured size allows."""
+    fields = [c for c in entries.columns if c != "user_id"]
+    large = hot_groups(entries, ["user_id"], chunk_rows)
+    chunked = split_rows(entries.join(large, "user_id", "left"), fields)
     c, parts = F.col(SALT), F.col(PARTS)
-    # The blocks a row belongs to: its own diagonal block, as the lower side of every
+    # The blocks an entry belongs to: its own diagonal block, as the lower side of every
     # block with a later chunk and as the upper side of every block with an earlier one.
     diagonal = F.array(F.struct(c.alias("lo"), c.alias("hi"), F.lit("a").alias("side")))
     as_lower = F.transform(
@@ -66,44 +76,48 @@ def user_rating_chunks(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
             F.when(c > 0, as_upper).otherwise(F.array().cast(BLOCK_LIST)),
         )
     )
-    keyed = chunked.select("user_id", "item_id", "rating", F.explode(blocks).alias("_k"))
-    entry = F.struct(F.col("item_id"), F.col("rating"))
+    keyed = chunked.select("user_id", F.struct(*fields).alias("_e"), F.explode(blocks).alias("_k"))
     return keyed.groupBy("user_id", F.col("_k.lo").alias("lo"), F.col("_k.hi").alias("hi")).agg(
-        F.collect_list(F.when(F.col("_k.side") == "a", entry)).alias("a"),
-        F.collect_list(F.when(F.col("_k.side") == "b", entry)).alias("b"),
+        F.collect_list(F.when(F.col("_k.side") == "a", F.col("_e"))).alias("a"),
+        F.collect_list(F.when(F.col("_k.side") == "b", F.col("_e"))).alias("b"),
     )
 
 
-def _oriented(user: Column, x: Column, y: Column) -> list[Column]:
-    x_first = x["item_id"] < y["item_id"]
-    return [
-        user.alias("user_id"),
-        F.least(x["item_id"], y["item_id"]).alias("item_a"),
-        F.greatest(x["item_id"], y["item_id"]).alias("item_b"),
-        F.when(x_first, x["rating"]).otherwise(y["rating"]).alias("rating_a"),
-        F.when(x_first, y["rating"]).otherwise(x["rating"]).alias("rating_b"),
-    ]
-
-
-def pairs_from_chunks(blocks: DataFrame) -> DataFrame:
-    """Co-rated pair rows (one orientation) from the blocks of :func:`user_rating_chunks`,
-    in one pass: each entry of ``a`` meets the entries after it in a diagonal block, and
-    every entry of ``b`` in an off-diagonal one."""
+def entry_pairs(blocks: DataFrame) -> DataFrame:
+    """(user_id, x, y): every pair of a user's entries for different items, x that of the smaller
+    item id. Each entry of ``a`` meets the entries after it in a diagonal block, and every entry of
+    ``b`` in an off-diagonal one."""
     i = F.col("_i")
     partners = F.when(
         F.col("lo") == F.col("hi"), F.slice("a", i + 2, F.size("a") - i - 1)
     ).otherwise(F.col("b"))
+    ordered = F.col("_x.item_id") < F.col("_y.item_id")
     return (
         blocks.select("user_id", "lo", "hi", "a", "b", F.posexplode("a").alias("_i", "_x"))
         .select("user_id", "_x", F.explode(partners).alias("_y"))
         .where(F.col("_x.item_id") != F.col("_y.item_id"))
-        .select(*_oriented(F.col("user_id"), F.col("_x"), F.col("_y")))
+        .select(
+            "user_id",
+            F.when(ordered, F.col("_x")).otherwise(F.col("_y")).alias("x"),
+            F.when(ordered, F.col("_y")).otherwise(F.col("_x")).alias("y"),
+        )
     )
 
 
 def co_rated_pairs(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row per pair of rated rows of the same user with item_a < item_b."""
-    return pairs_from_chunks(user_rating_chunks(ratings, chunk_rows))
+    entries = rated(ratings).groupBy("user_id", "item_id", "rating").agg(F.count(F.lit(1)).alias("rows"))
+    pairs = entry_pairs(user_blocks(entries, chunk_rows))
+    # Equal rows went through as one entry; here each comes back.
+    for side in ("x", "y"):
+        pairs = pairs.select("user_id", "x", "y", F.explode(F.sequence(F.lit(1), F.col(f"{side}.rows")))).drop("col")
+    return pairs.select(
+        "user_id",
+        F.col("x.item_id").alias("item_a"),
+        F.col("y.item_id").alias("item_b"),
+        F.col("x.rating").alias("rating_a"),
+        F.col("y.rating").alias("rating_b"),
+    )
 
 
 def mirror_pairs(pairs: DataFrame) -> DataFrame:
@@ -126,25 +140,58 @@ def co_rated_pairs_symmetric(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -
     return mirror_pairs(co_rated_pairs(ratings, chunk_rows))
 
 
-def _score(sxy: Column, sxx: Column, syy: Column) -> Column:
-    return F.coalesce(F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy)), F.lit(0.0))
-
-
-def score_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Cosine score and co-rater count per pair key, from pair rows."""
-    x, y = F.col("rating_a"), F.col("rating_b")
+def _cosine(pairs: DataFrame, keys: list[Column]) -> DataFrame:
+    """Cosine score and number of row pairs per key, from pairs of entries ``x`` and ``y``."""
+    x, y = F.col("x"), F.col("y")
     sums = pairs.groupBy(*keys).agg(
-        F.sum(x * y).alias("_sxy"),
-        F.sum(x * x).alias("_sxx"),
-        F.sum(y * y).alias("_syy"),
-        F.count(F.lit(1)).alias("n"),
+        F.sum(x["total"] * y["total"]).alias("_xy"),
+        F.sum(x["squares"] * y["rows"]).alias("_xx"),
+        F.sum(y["squares"] * x["rows"]).alias("_yy"),
+        F.sum(x["rows"] * y["rows"]).alias("n"),
     )
-    return sums.select(*keys, _score(F.col("_sxy"), F.col("_sxx"), F.col("_syy")).alias("score"), "n")
+    score = F.coalesce(F.try_divide(F.col("_xy"), F.sqrt("_xx") * F.sqrt("_yy")), F.lit(0.0))
+    return sums.withColumn("score", score).drop("_xy", "_xx", "_yy")
 
 
 def item_similarity(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """(item_a, item_b, score, n) for every co-rated pair with item_a < item_b."""
-    return score_pairs(co_rated_pairs(ratings, chunk_rows), ["item_a", "item_b"])
+    entries = user_item_sums(ratings).drop("low", "high")
+    pairs = entry_pairs(user_blocks(entries, chunk_rows))
+    scored = _cosine(pairs, [F.col("x.item_id").alias("item_a"), F.col("y.item_id").alias("item_b")])
+    return scored.select("item_a", "item_b", "score", "n")
+
+
+def pair_metrics(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """For every co-rated pair with item_a < item_b: ``users`` who rated both, ``pearson``, the
+    correlation of their ratings (repeated rows and re-ratings multiplying; NULL when the ratings of
+    either item are all equal), and from distinct users ``jaccard``, ``b_given_a``, ``a_given_b``."""
+    entries = user_item_sums(ratings)
+    x, y = F.col("x"), F.col("y")
+    sums = entry_pairs(user_blocks(entries, chunk_rows)).groupBy(x["item_id"].alias("item_a"), y["item_id"].alias("item_b")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum(x["rows"] * y["rows"]).alias("_n"),
+        F.sum(x["total"] * y["rows"]).alias("_x"),
+        F.sum(y["total"] * x["rows"]).alias("_y"),
+        F.sum(x["total"] * y["total"]).alias("_xy"),
+        F.sum(x["squares"] * y["rows"]).alias("_xx"),
+        F.sum(y["squares"] * x["rows"]).alias("_yy"),
+        ((F.min(x["low"]) < F.max(x["high"])) & (F.min(y["low"]) < F.max(y["high"]))).alias("_varies"),
+    )
+    n = F.col("_n")
+    spread = F.sqrt(n * F.col("_xx") - F.col("_x") * F.col("_x")) * F.sqrt(n * F.col("_yy") - F.col("_y") * F.col("_y"))
+    pearson = F.try_divide(n * F.col("_xy") - F.col("_x") * F.col("_y"), spread)
+    raters = entries.groupBy("item_id").agg(F.count(F.lit(1)).alias("_users"))
+    counted = sums.join(raters.toDF("item_a", "_a"), "item_a").join(raters.toDF("item_b", "_b"), "item_b")
+    users = F.col("users")
+    return counted.select(
+        "item_a",
+        "item_b",
+        "users",
+        F.when(F.col("_varies"), F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)), 9)).alias("pearson"),
+        (users / (F.col("_a") + F.col("_b") - users)).alias("jaccard"),
+        (users / F.col("_a")).alias("b_given_a"),
+        (users / F.col("_b")).alias("a_given_b"),
+    )
 
 
 def strong_pairs(sims: DataFrame, min_score: float, min_n: int) -> DataFrame:
@@ -156,16 +203,13 @@ def neighbours_of(
     ratings: DataFrame, item_id: int, max_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
     """(item_id, score, n) of every item co-rated with ``item_id``, computed only from the
-    users who rated that item: the other rows join the anchor's rows on user, hot users
+    users who rated that item: their other items join the anchor on user, hot users
     split across tasks, and are summed per partner item."""
-    rows = rated(ratings)
-    anchor = rows.where(F.col("item_id") == F.lit(item_id)).select("user_id", F.col("rating").alias("rating_a"))
-    others = rows.where(F.col("item_id") != F.lit(item_id))
-    spread = [c for c in ("item_id", "rating", "ts") if c in others.columns]
-    pairs = salted_join(others, anchor, ["user_id"], spread, max_rows).select(
-        F.col("item_id"), F.col("rating_a"), F.col("rating").alias("rating_b")
-    )
-    return score_pairs(pairs, ["item_id"])
+    entries = user_item_sums(ratings).select("user_id", "item_id", F.struct("rows", "total", "squares").alias("y"))
+    anchor = entries.where(F.col("item_id") == F.lit(item_id)).select("user_id", F.col("y").alias("x"))
+    others = entries.where(F.col("item_id") != F.lit(item_id))
+    pairs = salted_join(others, anchor, ["user_id"], ["item_id"], max_rows)
+    return _cosine(pairs, [F.col("item_id")]).select("item_id", "score", "n")
 
 
 def top_similar_items(
@@ -230,27 +274,48 @@ def similarity_report(
     min_score: float = 0.95,
     min_n: int = 10,
     chunk_rows: int = CHUNK_ROWS,
-    descending: bool = False,
 ) -> DataFrame:
-    """Named rows for every strong pair in both directions, by title, then score: scores
-    ascending by default, most similar first with ``descending=True``.
+    """Named rows for every strong pair in both directions, ascending by title, then score.
 
     Stages: per-user chunked lists, pair sums, the threshold, then titles on both sides
     (titles are attached last, to the few strong pairs only)."""
-    sims = score_pairs(pairs_from_chunks(user_rating_chunks(ratings, chunk_rows)), ["item_a", "item_b"])
-    rows = both_directions(strong_pairs(sims, min_score, min_n))
+    rows = both_directions(strong_pairs(item_similarity(ratings, chunk_rows), min_score, min_n))
     named = attach_names(rows, titles, "item_id", "title")
     named = attach_names(
         named, titles.withColumnRenamed("item_id", "similar_item_id"), "similar_item_id", "title", "similar_title"
     )
     return named.select("item_id", "similar_item_id", "title", "similar_title", "score", "n").orderBy(
         F.col("title").asc_nulls_first(),
-        F.col("score").desc() if descending else F.col("score").asc(),
+        F.col("score").asc(),
         F.col("item_id").asc(),
         F.col("similar_item_id").asc(),
     )
 
 
+def most_similar_first(report: DataFrame) -> DataFrame:
+    """Rows of :func:`similarity_report` by title with the most similar first, and ``position``, the
+    1-based place among the rows of the same title (missing titles are one group). Scores that agree
+    to ten decimals tie; then the larger ``n`` and the smaller ids come first.
+
+    Positions come from one global numbering, so a title with very many rows is never sorted in
+    one task. ``report`` is read several times and should be a saved or checkpointed result."""
+    order = [
+        F.col("title").asc_nulls_first(),
+        F.round("score", 10).desc(),
+        F.col("n").desc(),
+        F.col("item_id").asc(),
+        F.col("similar_item_id").asc(),
+    ]
+    placed = add_ordinal(report, order, "_place")
+    first = placed.groupBy(F.col("title").alias("_title")).agg(F.min("_place").alias("_first"))
+    return (
+        placed.join(first, F.col("title").eqNullSafe(F.col("_title")))
+        .withColumn("position", (F.col("_place") - F.col("_first") + 1).cast("int"))
+        .orderBy("_place")
+        .select("item_id", "similar_item_id", "title", "position", "similar_title", "score", "n")
+    )
+
+
 def similar_by_title(report: DataFrame, title: DataFrame, min_n: int = 500) -> DataFrame:
     """Lines of a saved report whose title equals the one-row ``title`` frame and whose
     n exceeds ``min_n``, ascending by score, then similar title."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.ranking import add_ordinal, number_rows, rank_within_groups
+from skein.operators.ranking import add_ordinal, rank_within_groups
 from skein.operators.skew import HOT_GROUP_ROWS
 from skein.runtime import ensure_checkpoint_dir
 
@@ -58,12 +58,16 @@ def holdout_per_user(
     return candidates.unionByName(others).select(*RATING_COLUMNS, "split")
 
 
+def _fold(k: int) -> Column:
+    """Fold of the row at position ``_o`` of ``_n``."""
+    return (F.floor(F.col("_o") * F.lit(k) / F.col("_n")) + 1).cast("int")
+
+
 def kfold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
     """fold = floor(o * k / n) + 1 for the 0-based position o among n rows: k contiguous
     blocks whose sizes differ by at most one."""
-    numbered, n = number_rows(ratings.select(*RATING_COLUMNS), rating_order(), "_o")
-    fold = (F.floor(F.col("_o") * F.lit(k) / F.lit(max(n, 1))) + 1).cast("int")
-    return numbered.select(*RATING_COLUMNS, fold.alias("fold"))
+    numbered = add_ordinal(ratings.select(*RATING_COLUMNS), rating_order(), "_o", total="_n")
+    return numbered.select(*RATING_COLUMNS, _fold(k).alias("fold"))
 
 
 def fold_sets(folds: DataFrame, k: int = 5, prefix: str = "u") -> DataFrame:
@@ -91,9 +95,9 @@ def rating_split_sets(
     each capped at ``max_test`` test rows, and folds 'u1'..'u<k>'. Every row appears once
     per set with role 'test' or 'base', so there are (k + 2) * n rows."""
     rows = ratings.select(*RATING_COLUMNS)
-    positioned = rank_within_groups(rows, ["user_id"], user_order(), 20, "_p", max_group_rows)
-    numbered, n = number_rows(positioned, rating_order(), "_o")
-    numbered = numbered.withColumn("fold", (F.floor(F.col("_o") * F.lit(k) / F.lit(max(n, 1))) + 1).cast("int"))
+    ensure_checkpoint_dir(ratings.sparkSession)
+    positioned = rank_within_groups(rows, ["user_id"], user_order(), 20, "_p", max_group_rows).checkpoint()
+    numbered = add_ordinal(positioned, rating_order(), "_o", total="_n").withColumn("fold", _fold(k))
     by_ordinal = [F.col("_o").asc()]
     in_a = F.col("_p").between(1, 10)
     in_b = F.col("_p").between(11, 20)

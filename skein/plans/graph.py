@@ -82,6 +82,19 @@ SELECT CAST({SOURCE} AS BIGINT) AS source, CAST({TARGET} AS BIGINT) AS target, C
 FROM t
 """
 
+SEPARATION_PATH_SQL = f"""
+WITH RECURSIVE {_BFS.format(source=SOURCE, depth=MAX_DEPTH)}, {_NAMES.replace("END AS name", "END AS name, line_id")},
+path(ids, d) AS (
+  SELECT [CAST({SOURCE} AS BIGINT)], 0
+  UNION
+  SELECT list_append(p.ids, e.dst), p.d + 1 FROM path p JOIN edges e ON e.src = p.ids[-1] JOIN dist n ON n.id = e.dst AND n.d = p.d + 1
+  WHERE p.d < (SELECT d FROM dist WHERE id = {TARGET})
+), best AS (SELECT min(ids) AS ids FROM path WHERE ids[-1] = {TARGET}),
+steps AS (SELECT unnest(ids) AS id, generate_subscripts(ids, 1) - 1 AS step FROM best)
+SELECT CAST(step AS INTEGER) AS step, id, (SELECT arg_min_null(name, line_id) FROM names WHERE names.id = steps.id) AS name
+FROM steps ORDER BY step
+"""
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "graph_lines")
@@ -161,3 +174,14 @@ def degrees_of_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.degrees_of_separation(
         ops.edges_from_lines(_lines(spark, tables_dir)), SOURCE, TARGET, run_folder(spark, "bfs"), MAX_DEPTH
     )
+
+
+def separation_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named vertices that link the source with the target by the fewest hops. Of several name
+    lines for one vertex the first counts."""
+    edges = ops.edges_from_lines(_lines(spark, tables_dir))
+    path = ops.shortest_path(edges, SOURCE, TARGET, run_folder(spark, "bfs"), MAX_DEPTH)
+    lines = parse_vertex_names(table(spark, tables_dir, "vertex_names"), keep=("line_id",))
+    on_path = lines.join(F.broadcast(path.select("id")), "id", "left_semi")  # at most MAX_DEPTH + 1 vertices
+    names = on_path.groupBy("id").agg(F.min_by("name", "line_id").alias("name"))
+    return path.join(names, "id", "left").select("step", "id", "name").orderBy("step")

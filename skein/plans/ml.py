@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import ml as ops
 from skein.operators.ratings import user_history
-from skein.operators.splits import random_split
+from skein.operators.splits import holdout_per_user, kfold_split, random_split
 from skein.runtime import run_folder, table
 
 SEED, USER, K = 42, 1, 10
@@ -65,6 +65,43 @@ def als_recommendations_large(spark: SparkSession, tables_dir: str) -> DataFrame
     return _save_history(spark, *found)
 
 
+def recommendations_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One user's recommendations (section 'recommended') and all that the user rated ('rated')."""
+    history, found = run_recommendations_for_user(spark, _ratings(spark, tables_dir), _titles(spark, tables_dir))
+    none = F.lit(None)
+    recommended = found.select(
+        F.lit("recommended").alias("section"), "rank", "item_id", "title", F.col("score").alias("predicted"), none.cast("double").alias("rating")
+    )
+    return recommended.unionByName(
+        history.select(
+            F.lit("rated").alias("section"), none.cast("int").alias("rank"), "item_id", "title", none.cast("double").alias("predicted"), "rating"
+        )
+    )
+
+
+ERRORS_SCHEMA = "test_rows bigint, scored_rows bigint, baseline_rmse double, model_rmse double, train_rmse double"
+
+
+def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the recommendation model on the first ten ratings of every user, fitted on the rest."""
+    split = holdout_per_user(_ratings(spark, tables_dir), 1, 10, max_test=0)
+    errors = ops.held_out_errors(split.where("split = 'train'"), split.where("split = 'test'"), seed=SEED)
+    return spark.createDataFrame([errors], ERRORS_SCHEMA)
+
+
+def als_cross_validation(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Errors of the recommendation model on each of ``k`` folds, fitted on the others, and their means."""
+    folds = kfold_split(_ratings(spark, tables_dir), k)
+    rows = []
+    for fold in range(1, k + 1):
+        errors = ops.held_out_errors(folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold), seed=SEED)
+        rows.append({"split_set": f"u{fold}"} | errors)
+    found = spark.createDataFrame(rows, f"split_set string, {ERRORS_SCHEMA}")
+    counts, errors = ("test_rows", "scored_rows"), ("baseline_rmse", "model_rmse", "train_rmse")
+    mean = found.agg(*[F.sum(c).alias(c) for c in counts], *[F.avg(c).alias(c) for c in errors])
+    return found.unionByName(mean.withColumn("split_set", F.lit("mean")))
+
+
 def als_recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ops.als_train(_ratings(spark, tables_dir), rank=10, iterations=6, reg=0.01, seed=SEED)
     return ops.als_recommend_all(model, _titles(spark, tables_dir), K)

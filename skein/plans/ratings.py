@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import ratings as ops
-from skein.runtime import table
+from skein.runtime import run_folder, table
+from skein.sources.sinks import write_keyed_json
+from skein.sources.text import read_keyed_json
 
 RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS count FROM ratings GROUP BY rating ORDER BY rating NULLS FIRST"
 ITEM_POPULARITY_SQL = "SELECT item_id, count(*) AS count FROM ratings GROUP BY item_id"
@@ -78,3 +80,14 @@ def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ratings_by_user(_ratings(spark, tables_dir))
+
+
+def run_saved_popularity(spark: SparkSession, ratings: DataFrame, titles: DataFrame, out_dir: str) -> DataFrame:
+    """Save the rated items with titles and counts as text in the new folder ``out_dir`` and read them
+    back. JSON keeps any title intact and a missing one apart from an empty one."""
+    write_keyed_json(ops.items_by_popularity(ratings, titles), "item_id", ["title", "count"], out_dir)
+    return read_keyed_json(spark, out_dir, ("item_id", "bigint"), [("title", "string"), ("count", "bigint")])
+
+
+def write_text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_saved_popularity(spark, _ratings(spark, tables_dir), _titles(spark, tables_dir), run_folder(spark, "popularity"))

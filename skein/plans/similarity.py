@@ -56,15 +56,26 @@ FROM d LEFT JOIN titles a ON a.item_id = d.item_id LEFT JOIN titles b ON b.item_
 ORDER BY a.title NULLS FIRST, d.score
 """
 )
-SIMILAR_BY_TITLE_SQL = (
+SIMILARITY_REPORT_DESCENDING_SQL = (
     _STRONG_BOTH_WAYS.format(min_score=0.95, min_n=10)
     + """
-SELECT d.score, b.title AS similar_title, d.n
+SELECT d.item_id, d.similar_item_id, a.title,
+       CAST(row_number() OVER (PARTITION BY a.title ORDER BY round(d.score, 10) DESC, d.n DESC, d.item_id, d.similar_item_id) AS INTEGER) AS position,
+       b.title AS similar_title, d.score, d.n
 FROM d LEFT JOIN titles a ON a.item_id = d.item_id LEFT JOIN titles b ON b.item_id = d.similar_item_id
-WHERE a.title = (SELECT title FROM titles WHERE item_id = 1) AND d.n > 500
-ORDER BY d.score, similar_title
+ORDER BY a.title NULLS FIRST, position
 """
 )
+PAIR_SIMILARITY_METRICS_SQL = f"""
+WITH p AS ({_PAIRS}), m AS (
+  SELECT item_a, item_b, count(DISTINCT user_id) AS users,
+         CASE WHEN min(rating_a) < max(rating_a) AND min(rating_b) < max(rating_b) THEN round(corr(rating_a, rating_b), 9) END AS pearson
+  FROM p GROUP BY item_a, item_b
+), c AS (SELECT item_id, count(DISTINCT user_id) AS users FROM ratings WHERE rating IS NOT NULL GROUP BY item_id)
+SELECT m.item_a, m.item_b, m.users, m.pearson, m.users / (a.users + b.users - m.users) AS jaccard,
+       m.users / a.users AS b_given_a, m.users / b.users AS a_given_b
+FROM m JOIN c a ON a.item_id = m.item_a JOIN c b ON b.item_id = m.item_b
+"""
 SIMILAR_ITEMS_ALL_SQL = (
     _STRONG_BOTH_WAYS.format(min_score=0.95, min_n=10)
     + """
@@ -111,12 +122,11 @@ def run_similar_items_with_saved_scores(
     min_n: int = 1000,
     k: int = 10,
 ) -> DataFrame:
-    """Score every co-rated pair, save all scores as text in ``out_dir``, then list the
-    items most similar to ``item_id`` from the saved scores."""
-    sims = ops.item_similarity(ratings)
-    write_text(sims.select("item_a", "item_b", "score", "n"), out_dir)
-    saved = spark.read.schema("item_a BIGINT, item_b BIGINT, score DOUBLE, n BIGINT").csv(out_dir)
-    return ops.top_similar_items(ratings, titles, item_id, min_score, min_n, k, sims=saved)
+    """Score every co-rated pair, save all scores as text in ``out_dir``, and list the items most
+    similar to ``item_id``. One item's list needs only its own co-raters, which is less to read
+    than all saved scores."""
+    write_text(ops.item_similarity(ratings), out_dir)
+    return ops.top_similar_items(ratings, titles, item_id, min_score, min_n, k)
 
 
 def similar_items_with_saved_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,11 +165,24 @@ def search_saved_report(
     return ops.similar_by_title(read_similarity_report(spark, report_dir), title, min_n)
 
 
-def similar_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    titles = _titles(spark, tables_dir)
+def run_similarity_report_descending(
+    spark: SparkSession, ratings: DataFrame, titles: DataFrame, out_dir: str, min_score: float = 0.95, min_n: int = 10
+) -> DataFrame:
+    """The named report with each title's most similar items first, saved in ``out_dir`` in the same
+    form and in this order."""
+    ensure_checkpoint_dir(spark)
+    report = ops.most_similar_first(ops.similarity_report(ratings, titles, min_score, min_n).checkpoint())
+    write_keyed_json(report, "title", ["similar_title", "score", "n"], out_dir)
+    return report
+
+
+def similarity_report_descending(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = run_folder(spark, "similarity_report")
-    run_similarity_report(spark, _ratings(spark, tables_dir), titles, out_dir)
-    return search_saved_report(spark, out_dir, titles, item_id=1, min_n=500)
+    return run_similarity_report_descending(spark, _ratings(spark, tables_dir), _titles(spark, tables_dir), out_dir)
+
+
+def pair_similarity_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.pair_metrics(_ratings(spark, tables_dir))
 
 
 def similar_items_all(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,31 +56,42 @@ def read_delimited(
     return reader.csv(path)
 
 
-def read_ratings(spark: SparkSession, path: str, sep: str | None = "\t", mode: str = "FAILFAST") -> DataFrame:
+def read_ratings(
+    spark: SparkSession, path: str, sep: str | None = "\t", mode: str = "FAILFAST", null_value: str = "NULL"
+) -> DataFrame:
     """Rating records ``user, item, rating, unix seconds`` separated by ``sep``.
 
     ``sep`` may be a tab, ``::`` or any other literal separator, or ``None`` for any run of
-    white space; ``ts`` becomes a UTC instant (``TimestampType``).
+    white space; ``ts`` becomes a UTC instant (``TimestampType``). White space can't show an
+    empty field, so a missing rating is written there as the word ``null_value``.
     """
     if sep is None:
-        raw = _read_whitespace_fields(spark, path, RATINGS_TEXT_SCHEMA, mode)
+        raw = _read_whitespace_fields(spark, path, RATINGS_TEXT_SCHEMA, mode, {"rating": null_value})
     else:
         raw = read_delimited(spark, path, RATINGS_TEXT_SCHEMA, sep=sep, mode=mode)
     return raw.select("user_id", "item_id", "rating", F.timestamp_seconds("ts").alias("ts"))
 
 
-def _read_whitespace_fields(spark: SparkSession, path: str, schema: str, mode: str) -> DataFrame:
+def _read_whitespace_fields(
+    spark: SparkSession, path: str, schema: str, mode: str, null_values: dict[str, str]
+) -> DataFrame:
     """Records whose fields are separated by runs of white space; blank lines are skipped.
-    ``FAILFAST`` fails the read on a record with the wrong number of fields."""
+    ``null_values`` gives the word for NULL of the columns that may be NULL. ``FAILFAST`` fails the
+    read on a record with another number of fields or a field that isn't of its type."""
     fields = [f.strip().split(" ") for f in schema.split(",")]
     toks = F.regexp_extract_all(F.col("value"), F.lit(r"\S+"), 0)
     lines = read_lines(spark, path).select(toks.alias("_t")).where(F.size("_t") > 0)
+    cols, fits = [], F.size("_t") == len(fields)
+    for i, (name, dtype) in enumerate(fields):
+        field = F.get("_t", i)
+        cols.append(field.try_cast(dtype).alias(name))
+        fits &= field.try_cast(dtype).isNotNull() | (field == F.lit(null_values[name]) if name in null_values else F.lit(False))
     if mode == "FAILFAST":
-        wrong = F.raise_error(F.concat(F.lit("malformed record with "), F.size("_t").cast("string"), F.lit(" fields")))
-        lines = lines.select(F.when(F.size("_t") == len(fields), F.col("_t")).otherwise(wrong).alias("_t"))
+        wrong = F.raise_error(F.concat(F.lit("malformed record: "), F.array_join("_t", " ")))
+        lines = lines.select(F.when(fits, F.col("_t")).otherwise(wrong).alias("_t"))
     elif mode == "DROPMALFORMED":
-        lines = lines.where(F.size("_t") == len(fields))
-    return lines.select(*[F.get("_t", i).cast(dtype).alias(name) for i, (name, dtype) in enumerate(fields)])
+        lines = lines.where(fits)
+    return lines.select(*cols)
 
 
 def read_item_titles(spark: SparkSession, path: str, sep: str = "|", encoding: str = "UTF-8") -> DataFrame:
@@ -102,13 +113,14 @@ def read_item_titles(spark: SparkSession, path: str, sep: str = "|", encoding: s
     )
 
 
-def parse_vertex_names(lines: DataFrame, value: str = "value") -> DataFrame:
-    """``ID "NAME"`` lines to (id, name): id before the first white space, name between
-    the first two double quotes, kept exactly."""
+def parse_vertex_names(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``ID "NAME"`` lines to (id, name) and the columns ``keep``: id before the first white space,
+    name between the first two double quotes, kept exactly."""
     parts = F.split(F.col(value), '"')
     return lines.select(
         F.regexp_extract(F.col(value), r"^(\S*)", 1).cast("bigint").alias("id"),
         F.when(F.size(parts) >= 3, F.get(parts, 1)).alias("name"),
+        *keep,
     )
 
 
@@ -136,6 +148,16 @@ def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     return parse_adjacency(read_lines(spark, path))
 
 
+# One JSON value of a column type; possessive repeats keep long texts quick to match.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_JSON_FORMS = {"string": _JSON_STRING, "bigint": r"-?\d+", "int": r"-?\d+", "boolean": "true|false"}
+_JSON_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
+
+def _json_form(dtype: str) -> str:
+    return rf"\s*(?:null|{_JSON_FORMS.get(dtype, _JSON_NUMBER)})\s*"
+
+
 def read_keyed_json(
     spark: SparkSession, path: str, key: tuple[str, str], fields: list[tuple[str, str]]
 ) -> DataFrame:
@@ -143,21 +165,19 @@ def read_keyed_json(
 
     ``key`` is the (name, type) of the key; ``fields`` lists (name, type) of the value: a
     single field reads the value as a scalar, several read the elements of a JSON array.
+    A line of any other form fails the whole read.
     """
-    kv = F.split(F.col("value"), "\t", 2)
-
-    def elements(json_text):
-        # A JSON array of scalars as strings: numbers keep their text, null stays NULL.
-        return F.from_json(json_text, "array<string>")
-
-    key_name, key_type = key
-    key_json = F.concat(F.lit("["), F.get(kv, 0), F.lit("]"))
-    cols = [F.get(elements(key_json), 0).cast(key_type).alias(key_name)]
-    if len(fields) == 1:
-        value_json = F.concat(F.lit("["), F.get(kv, 1), F.lit("]"))
-    else:
-        value_json = F.get(kv, 1)
-    values = elements(value_json)
-    for i, (name, dtype) in enumerate(fields):
-        cols.append(F.get(values, i).cast(dtype).alias(name))
-    return read_lines(spark, path).select(*cols)
+    forms = ",".join(_json_form(dtype) for _, dtype in fields)
+    form = rf"^{_json_form(key[1])}\t" + (forms if len(fields) == 1 else rf"\s*\[{forms}\]\s*") + "$"
+    line = F.when(F.col("value").rlike(form), F.col("value")).otherwise(
+        F.raise_error(F.concat(F.lit("malformed line: "), F.col("value")))
+    )
+    parts = F.split(line, "\t", 2)
+    value = F.get(parts, 1) if len(fields) > 1 else F.concat(F.lit("["), F.get(parts, 1), F.lit("]"))
+    # As strings, numbers keep their text and null stays NULL.
+    read = read_lines(spark, path).select(
+        F.from_json(F.concat(F.lit("["), F.get(parts, 0), F.lit("]")), "array<string>").alias("_key"),
+        F.from_json(value, "array<string>").alias("_values"),
+    )
+    values = [F.get("_values", i).cast(dtype).alias(name) for i, (name, dtype) in enumerate(fields)]
+    return read.select(F.get("_key", 0).cast(key[1]).alias(key[0]), *values)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skein.functions.logs import log_fields, status
+from skein.functions.logs import log_fields, request_hour, status
 from skein.sources.versions import read_latest, write_version
 
 LANDING_SCHEMA = "log_id BIGINT, file_name STRING, received_at TIMESTAMP, value STRING"
@@ -21,6 +21,7 @@ PARSED_SCHEMA = (
     "protocol STRING, status INT, content_size BIGINT"
 )
 COUNTS_SCHEMA = "status INT, count BIGINT"
+HOURLY_SCHEMA = "hour TIMESTAMP, status INT, count BIGINT"
 
 
 def read_log_stream(
@@ -106,6 +107,26 @@ def stream_status_counts(
     return publish_complete(counts, output_dir, checkpoint_dir, sink, query_name, available_now, processing_time)
 
 
+def stream_hourly_status_counts(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    fmt: str = "parquet",
+) -> StreamingQuery:
+    """Running count of lines per UTC hour in the line and HTTP status, republished in full after
+    every trigger; :func:`read_hourly_counts` returns the newest.
+
+    There is no watermark, so a line counts in its own hour however late it comes. The state keeps
+    one row per hour and status."""
+    lines = read_log_stream(spark, landing_dir, fmt=fmt)
+    keys = lines.select(request_hour("value").alias("hour"), status("value").alias("status"))
+    counts = keys.groupBy("hour", "status").agg(F.count(F.lit(1)).alias("count"))
+    return publish_complete(counts, output_dir, checkpoint_dir, available_now=available_now, processing_time=processing_time)
+
+
 def publish_complete(
     counts: DataFrame,
     output_dir: str | None,
@@ -137,6 +158,11 @@ def read_status_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_latest(spark, output_dir, COUNTS_SCHEMA)
 
 
+def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest published counts per hour and status."""
+    return read_latest(spark, output_dir, HOURLY_SCHEMA)
+
+
 def read_parsed_log(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table written by :func:`stream_access_log` (only committed batches)."""
     return spark.read.schema(PARSED_SCHEMA).parquet(output_dir)

@@ -54,7 +54,10 @@ CASES = {
         similarity.SIMILAR_ITEMS_WITH_SAVED_SCORES_SQL,
     ),
     "similarity_report": (similarity.similarity_report, similarity.SIMILARITY_REPORT_SQL),
-    "similar_by_title": (similarity.similar_by_title, similarity.SIMILAR_BY_TITLE_SQL),
+    "similarity_report_descending": (similarity.similarity_report_descending, similarity.SIMILARITY_REPORT_DESCENDING_SQL),
+    "pair_similarity_metrics": (similarity.pair_similarity_metrics, similarity.PAIR_SIMILARITY_METRICS_SQL),
+    "separation_path": (graph.separation_path, graph.SEPARATION_PATH_SQL),
+    "write_text_round_trip": (ratings.write_text_round_trip, ratings.ITEMS_BY_POPULARITY_SQL),
     "similar_items_all": (similarity.similar_items_all, similarity.SIMILAR_ITEMS_ALL_SQL),
     "word_count_raw": (words.word_count_raw, words.WORD_COUNT_RAW_SQL),
     "word_count_lower": (words.word_count_lower, words.WORD_COUNT_LOWER_SQL),
@@ -74,6 +77,9 @@ ORDERED = {
     "words_by_frequency": lambda r: (r["count"], r["word"]),
     "words_by_frequency_apostrophe": lambda r: (r["count"], r["word"]),
     "top_items": lambda r: r["rank"],
+    "similarity_report_descending": lambda r: (r["title"] is not None, r["title"], r["position"]),
+    "top_delay_airports": lambda r: (-r["cnt"], r["origin"]),
+    "separation_path": lambda r: r["step"],
     "top_departure_airports": lambda r: (-r["total_departures"], r["origin"]),
     "top_routes": lambda r: (-r["total_flights"], r["origin"], r["dest"]),
     "similarity_report": lambda r: (r["title"] is not None, r["title"], r["score"]),

@@ -2,12 +2,15 @@
 
 import decimal
 import glob
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from skein.operators import flights, graph, people, ratings, similarity, spend, splits, weather, words
 from skein.operators.lookup import attach_names
+from skein.plans import similarity as similarity_jobs
+from skein.sources.sinks import write_keyed_json
 from skein.sources.text import parse_adjacency
 
 
@@ -222,6 +225,45 @@ def test_chunked_pairs_equal_whole_lists(spark):
     assert whole == chunked and len(whole) > 0
 
 
+def test_repeated_rows_do_not_fill_a_chunk(spark):
+    rows = [(1, 1, 4.0, 0)] * 1000 + [(1, i, float(i % 5), 0) for i in range(2, 60)] + [(1, 2, 5.0, 1)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
+    blocks = similarity.user_blocks(similarity.user_item_sums(df), chunk_rows=16)
+    assert max(r.n for r in blocks.selectExpr("greatest(size(a), size(b)) AS n").collect()) <= 32
+    rated = Counter(item for _, item, _, _ in rows)
+    want = {(i, j): rated[i] * rated[j] for i in rated for j in rated if i < j}
+    assert {(r.item_a, r.item_b): r.n for r in similarity.item_similarity(df, chunk_rows=16).collect()} == want
+    assert similarity.co_rated_pairs(df, chunk_rows=16).count() == sum(want.values())
+
+
+def test_saved_report_search(spark, scratch):
+    # A made-up report: two items share the title, one line has too few co-raters.
+    lines = [("A", "x", 0.97, 501), ("A", None, 0.96, 900), ("A", "y", 0.99, 500), ("A ", "z", 0.99, 900), (None, "w", 0.99, 900)]
+    report = spark.createDataFrame(lines, "title string, similar_title string, score double, n long")
+    write_keyed_json(report, "title", ["similar_title", "score", "n"], f"{scratch}/report")
+    titles = spark.createDataFrame([(1, "A"), (2, "A"), (3, "A ")], "item_id long, title string")
+    found = similarity_jobs.search_saved_report(spark, f"{scratch}/report", titles, item_id=1, min_n=500)
+    assert [tuple(r) for r in found.collect()] == [(0.96, None, 900), (0.97, "x", 501)]
+
+
+def test_saved_scores_list_one_items_neighbours(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.1"
+    ratings, titles = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("ratings", "titles"))
+    found = similarity_jobs.run_similar_items_with_saved_scores(spark, ratings, titles, f"{scratch}/scores", 1239, 0.95).collect()
+    saved = spark.read.schema("item_a long, item_b long, score double, n long").csv(f"{scratch}/scores")
+    again = similarity.top_similar_items(ratings, titles, 1239, 0.95, 1000, sims=saved).collect()
+    assert found and [(r.item_id, r.n) for r in found] == [(r.item_id, r.n) for r in again]
+
+
+def test_shortest_path_takes_the_smaller_id(spark, scratch):
+    # 1 -> 9 -> 2 -> 7 and 1 -> 3 -> 8 -> 7 are as short; 1 -> 2 leads nowhere in time.
+    pairs = [(1, 9), (9, 5), (5, 7), (1, 3), (3, 8), (8, 7), (3, 6), (1, 2), (1, 3), (7, 1)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    path = lambda a, b, depth: [r.id for r in graph.shortest_path(edges, a, b, f"{scratch}/{a}-{b}-{depth}", depth).orderBy("step").collect()]
+    assert path(1, 7, 10) == [1, 3, 8, 7]
+    assert path(1, 7, 2) == [] and path(2, 7, 10) == [] and path(4, 4, 10) == [4]
+
+
 def test_neighbours_of_equal_all_pairs(spark):
     rows = [(u, i, float((u * i) % 5 + 1), 0) for u in range(20) for i in range(1, 8) if (u + i) % 3]
     df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
@@ -238,7 +280,7 @@ def test_report_direction(spark):
     r = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
     t = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "item_id long, title string")
     up = [x.score for x in similarity.similarity_report(r, t, 0.0, 0).collect() if x.title == "A"]
-    down = [x.score for x in similarity.similarity_report(r, t, 0.0, 0, descending=True).collect() if x.title == "A"]
+    down = [x.score for x in similarity.most_similar_first(similarity.similarity_report(r, t, 0.0, 0)).collect() if x.title == "A"]
     assert up == sorted(up) and down == sorted(down, reverse=True) and len(up) == 2
 
 

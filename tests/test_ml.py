@@ -30,7 +30,7 @@ def test_recommendations_are_distinct_ranked_and_beat_the_mean(spark):
     assert len({r.item_id for r in recs}) == 5
     assert all(recs[i].score >= recs[i + 1].score for i in range(4))
     assert all(r.title == f"item {r.item_id}" for r in recs)
-    scored = model.transform(ratings.select(F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"), "rating"))
+    scored = model.predict(ratings)
     rmse = math.sqrt(scored.select(F.avg((F.col("prediction") - F.col("rating")) ** 2)).first()[0])
     mean = ratings.select(F.avg("rating")).first()[0]
     base = math.sqrt(ratings.select(F.avg((F.col("rating") - F.lit(mean)) ** 2)).first()[0])
@@ -49,7 +49,7 @@ def test_factors_reproduce_predictions(spark):
     ratings = _planted(spark)
     model = ml.als_train(ratings, rank=3, iterations=5, seed=1)
     f = {(r.side, r.id): r.factors for r in ml.als_factors(model).collect()}
-    pred = model.transform(spark.createDataFrame([(2, 5)], "user int, item int")).first().prediction
+    pred = model.als.transform(spark.createDataFrame([(2, 5)], "user int, item int")).first().prediction
     assert pred == pytest.approx(sum(a * b for a, b in zip(f[("user", 2)], f[("item", 5)])), rel=1e-5)
 
 
@@ -100,10 +100,8 @@ def test_recommendation_job_laws_on_the_tables(spark, sf001):
     assert history.count() == ratings.where("user_id = 1").count()
     # Quality: the fitted model beats the global mean on the training rows.
     model = ml.als_train(ratings, rank=10, iterations=6, reg=0.01, seed=ml_jobs.SEED)
-    train = ratings.where("rating IS NOT NULL").select(
-        F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"), "rating"
-    )
-    err = model.transform(train).select(F.avg((F.col("prediction") - F.col("rating")) ** 2)).first()[0]
+    train = ratings.where("rating IS NOT NULL")
+    err = model.predict(train).select(F.avg((F.col("prediction") - F.col("rating")) ** 2)).first()[0]
     mean = train.select(F.avg("rating")).first()[0]
     base = train.select(F.avg((F.col("rating") - F.lit(mean)) ** 2)).first()[0]
     assert err < base
@@ -115,8 +113,39 @@ def test_single_user_scan_agrees_with_spark_ml(spark):
     model = ml.als_train(ratings, rank=4, iterations=8, seed=3)
     ours = [(r.item_id, r.score) for r in ml.als_recommend(model, titles, 5, k=12).collect()]
     who = spark.createDataFrame([(5,)], "user int")
-    theirs = model.recommendForUserSubset(who, 12).first().recommendations
+    theirs = model.als.recommendForUserSubset(who, 12).first().recommendations
     assert sorted(i for i, _ in ours) == sorted(r.item for r in theirs)
     by_item = {r.item: r.rating for r in theirs}
     assert all(s == pytest.approx(by_item[i], rel=1e-5, abs=1e-5) for i, s in ours)
     assert ml.als_recommend(model, titles, 999, k=3).count() == 0
+
+
+def test_ids_beyond_32_bits(spark):
+    far = 2**33
+    ratings = _planted(spark).select((F.col("user_id") + far).alias("user_id"), (F.col("item_id") - far).alias("item_id"), "rating", "ts")
+    titles = spark.createDataFrame([(i - far, f"item {i}") for i in range(12)], "item_id long, title string")
+    model = ml.als_train(ratings, rank=3, iterations=5, seed=1)
+    recs = ml.als_recommend(model, titles, far + 3, k=4).collect()
+    assert len(recs) == 4 and all(r.title == f"item {r.item_id + far}" for r in recs)
+    everyone = ml.als_recommend_all(model, titles, k=4).where(F.col("user_id") == far + 3).orderBy("rank").collect()
+    assert [r.score for r in everyone] == pytest.approx([r.score for r in recs], rel=1e-5)
+    assert model.predict(ratings).count() == ratings.count()
+
+
+def test_held_out_errors(spark, sf001):
+    row = ml_jobs.als_holdout_rmse(spark, sf001).first()
+    assert 0 < row.scored_rows <= row.test_rows
+    assert row.train_rmse < row.model_rmse < 2 * row.baseline_rmse
+    folds = ml_jobs.als_cross_validation(spark, sf001).collect()
+    assert [r.split_set for r in folds] == ["u1", "u2", "u3", "u4", "u5", "mean"]
+    rated = spark.read.parquet(f"{sf001}/ratings.parquet").where("rating IS NOT NULL").count()
+    assert folds[-1].test_rows == rated == sum(r.test_rows for r in folds[:-1])
+    nothing = spark.createDataFrame([], "user_id long, item_id long, rating double")
+    assert ml.held_out_errors(nothing, nothing)["model_rmse"] is None
+
+
+def test_recommendations_stand_beside_all_that_the_user_rated(spark, sf001):
+    rows = ml_jobs.recommendations_with_history(spark, sf001).collect()
+    mine = spark.read.parquet(f"{sf001}/ratings.parquet").where("user_id = 1").collect()
+    assert sorted((r.item_id, str(r.rating)) for r in rows if r.section == "rated") == sorted((r.item_id, str(r.rating)) for r in mine)
+    assert [r["rank"] for r in rows if r.section == "recommended"] == list(range(1, 11))

@@ -31,6 +31,10 @@ ODD_SUBSET = [
     "ratings_by_user",
     "item_similarity",
     "similar_items_all",
+    "similarity_report_descending",
+    "pair_similarity_metrics",
+    "separation_path",
+    "write_text_round_trip",
     "word_count_lower",
     "tokenize_words",
 ]

@@ -80,6 +80,13 @@ def test_keyed_json_scalar_value(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted([(30, 1.5), (None, 2.0)], key=repr)
 
 
+@pytest.mark.parametrize("line", ['"a"', '"a"\t["b",1.5]', '"a"\t["b",1.5,2,3]', '5\t["b",1.5,2]', '"a"\t["b","1.5",2]', '"a"\t["b",1.5,2.5]', ""])
+def test_keyed_json_fails_on_a_malformed_line(spark, scratch, line):
+    _write(f"{scratch}/report.txt", f'"a"\t["b",1.5,2]\n{line}\n')
+    with pytest.raises(Exception, match="malformed line"):
+        read_keyed_json(spark, f"{scratch}/report.txt", ("title", "string"), [("to", "string"), ("score", "double"), ("n", "bigint")]).collect()
+
+
 def test_writers_refuse_to_overwrite(spark, scratch):
     df = spark.range(3).select(F.col("id"))
     write_text(df, f"{scratch}/out")
@@ -94,8 +101,9 @@ def test_ratings_split_on_any_white_space(spark, scratch):
     assert got == [(1, 10, 4.0), (2, 11, 3.0)]
 
 
-def test_white_space_ratings_fail_on_a_short_record(spark, scratch):
-    _write(f"{scratch}/u.data", "1 10 4 978300760\n2 11 3\n")
+@pytest.mark.parametrize("line", ["2 11 3", "2 11 3 978300761 5", "2 11 x 978300761", "2 NULL 3 978300761"])
+def test_white_space_ratings_fail_on_a_malformed_record(spark, scratch, line):
+    _write(f"{scratch}/u.data", f"1 10 4 978300760\n{line}\n")
     with pytest.raises(Exception):
         read_ratings(spark, f"{scratch}/u.data", sep=None).collect()
 
