@@ -6,17 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, columns: dict[str, str | None]) -> DataFrame:
-    """Pick, reorder, rename and cast: ``{"new_name": "source[:type]"}``; a ``None`` source
-    keeps the column of the same name."""
-    cols = []
-    for new, spec in columns.items():
-        source, _, dtype = (spec or new).partition(":")
-        col = F.col(source)
-        cols.append((col.cast(dtype) if dtype else col).alias(new))
-    return df.select(*cols)
-
-
 def attach_names(df: DataFrame, names: DataFrame, key: str, name: str, alias: str | None = None) -> DataFrame:
     """Left-join ``names[key, name]`` onto ``df``; a missing key leaves the name NULL.
 
@@ -37,8 +26,3 @@ def attach_names_to_few(few: DataFrame, names: DataFrame, key: str, name: str, a
     dim = names.select(F.col(key), F.col(name).alias(alias or name))
     hits = dim.join(F.broadcast(few.select(key).distinct()), key, "left_semi")
     return few.join(hits, key, "left")
-
-
-def lookup(df: DataFrame, key: str, value) -> DataFrame:
-    """Point lookup: the rows whose ``key`` equals ``value``."""
-    return df.where(F.col(key) == F.lit(value))

@@ -4,7 +4,6 @@ from skein.sources.sinks import json_scalar, keyed_json_line, write_keyed_json,
 from skein.sources.text import (
     ITEM_TITLE_SCHEMA,
     PEOPLE_SCHEMA,
-    POINTS_SCHEMA,
     RATINGS_TEXT_SCHEMA,
     parse_adjacency,
     parse_vertex_names,
@@ -13,7 +12,6 @@ from skein.sources.text import (
     read_item_titles,
     read_keyed_json,
     read_lines,
-    read_parquet,
     read_ratings,
     read_vertex_names,
 )
@@ -21,7 +19,6 @@ from skein.sources.text import (
 __all__ = [
     "ITEM_TITLE_SCHEMA",
     "PEOPLE_SCHEMA",
-    "POINTS_SCHEMA",
     "RATINGS_TEXT_SCHEMA",
     "json_scalar",
     "keyed_json_line",
@@ -32,7 +29,6 @@ __all__ = [
     "read_item_titles",
     "read_keyed_json",
     "read_lines",
-    "read_parquet",
     "read_ratings",
     "read_vertex_names",
     "write_keyed_json",

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 PEOPLE_SCHEMA = "id BIGINT, name STRING, age INT, num_friends INT"
 RATINGS_TEXT_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
-POINTS_SCHEMA = "label DOUBLE, feature DOUBLE"
 ITEM_TITLE_SCHEMA = "item_id BIGINT, title STRING"
 
 
@@ -21,11 +20,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet folder or file with its stored schema."""
-    return spark.read.parquet(path)
-
-
 def read_delimited(
     spark: SparkSession,
     path: str,

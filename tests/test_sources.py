@@ -106,11 +106,3 @@ def test_white_space_ratings_fail_on_a_malformed_record(spark, scratch, line):
     _write(f"{scratch}/u.data", f"1 10 4 978300760\n{line}\n")
     with pytest.raises(Exception):
         read_ratings(spark, f"{scratch}/u.data", sep=None).collect()
-
-
-def test_project_renames_and_casts(spark):
-    from skein.operators.lookup import project
-
-    df = spark.createDataFrame([("7", 2.5)], "a string, b double")
-    out = project(df, {"id": "a:bigint", "b": None})
-    assert out.columns == ["id", "b"] and tuple(out.first()) == (7, 2.5)
