@@ -4,32 +4,31 @@ The states are contexts of up to ``DEPTH`` preceding words. A longer context bec
 if the words that follow it diverge enough from those that follow its suffix. A text's score sums,
 word by word, the log-probability that the longest state before the word gives it.
 
-A context must make up at least ``MIN_SHARE`` of all tokens to be considered, and a state lists
-only next words whose occurrences do so too; the rest of its probability follows its suffix's
-distribution. So the tree has at most ``DEPTH / MIN_SHARE`` entries whatever the corpus, and each
-task can hold it. The root, which knows every word, grows with the corpus and is met in a join, on
-words none of which is common.
+A state lists the next words that were seen ``LEAST`` times or more after it; the rest of its
+probability follows its suffix's distribution. So the log-probability of a word is a sum over the
+n-grams that end at it or just before it, and a text's score is a sum over all its n-grams of a
+value that each has once and for all. The values grow with the corpus and stay a distributed table,
+which the n-grams of the texts are joined with. Only those of n-grams so common that they would
+crowd a task of the join are looked up where the text is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.words import WordHasher, small_batches
+from skein.llm.words import WordHasher, chain, small_batches
 from skein.runtime import ensure_checkpoint_dir
 
 DEPTH = 2
-MIN_SHARE = 1e-6
+LEAST = 2
+CROWD = 1e-6  # share of all tokens from which an n-gram is looked up without a join
 END = np.uint64(0x656E64)  # the token after a document's last word
 DISCOUNT = 0.6  # taken from each count for what has not been seen
-NONE = -1
-LAST = (1 << 32) - 1
 
 
 def tokens(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,126 +41,76 @@ def tokens(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return found, text, np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _find(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Index of each value among sorted keys, or NONE."""
-    if not len(keys):
-        return np.full(len(values), NONE)
-    at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    return np.where(keys[at] == values, at, NONE)
-
-
-def _before(values: np.ndarray) -> np.ndarray:
-    """Each token's value, moved to the token after it."""
-    return np.concatenate([[NONE], values[:-1]])
-
-
-@dataclass
-class Tree:
-    """Common n-grams by length and what the states say about their last words.
-
-    ``grams[0]`` holds the hashes of common words. ``grams[n]`` holds n-grams with one more word, each
-    as (index of its first words in ``grams[n - 1]``) << 32 | (index of its last word in
-    ``grams[0]``), ascending. ``suffixes[n]`` has the index of each without its first word."""
-
-    grams: list[np.ndarray] = field(default_factory=list)
-    counts: list[np.ndarray] = field(default_factory=list)
-    suffixes: list[np.ndarray] = field(default_factory=list)
-    root: np.ndarray = field(default_factory=lambda: np.zeros(0))  # ln P(word)
-    states: list[np.ndarray] = field(default_factory=list)  # whether a gram of this length is a state
-    seen: list[np.ndarray] = field(default_factory=list)  # ln P(last word | first words), by longer gram
-    rest: list[np.ndarray] = field(default_factory=list)  # ln factor on the suffix's P for other words
-
-    def add(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        """Take in the common n-grams of the next length."""
-        last = grams & LAST
-        if len(self.grams) > 1:
-            last = _find(self.grams[-1], self.suffixes[-1][grams >> 32] << 32 | last)
-        self.grams.append(grams)
-        self.counts.append(counts)
-        self.suffixes.append(last)
-
-    def log_p(self, n: int, context: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """ln P of common words after contexts of ``n`` words, by the longest state that ends each."""
-        if n == 0:
-            return self.root[last]
-        lower = self.log_p(n - 1, self.suffixes[n - 1][context], last)
-        gram = _find(self.grams[n], context << 32 | last)
-        own = np.where(gram >= 0, self.seen[n - 1][gram], self.rest[n - 1][context] + lower)
-        return np.where(self.states[n - 1][context], own, lower)
-
-    def places(self, found: np.ndarray, position: np.ndarray) -> list[np.ndarray]:
-        """For each length, the index of the common n-gram that ends at each token, or NONE."""
-        places = [_find(self.grams[0], found)]
-        for n, keys in enumerate(self.grams[1:], 1):
-            first, last, place = _before(places[-1]), places[0], np.full(len(found), NONE)
-            able = np.flatnonzero((first >= 0) & (last >= 0) & (position >= n))
-            place[able] = _find(keys, first[able] << 32 | last[able])
-            places.append(place)
-        return places
-
-    def score(self, places: list[np.ndarray], position: np.ndarray) -> np.ndarray:
-        """ln P of each token; for words that are not common, only the factor on the root's P."""
-        score = np.zeros(len(position))
-        score[places[0] >= 0] = self.root[places[0][places[0] >= 0]]
-        for n, is_state in enumerate(self.states, 1):
-            context = np.where(position >= n, _before(places[n - 1]), NONE)
-            held = np.flatnonzero(context >= 0)
-            held = held[is_state[context[held]]]
-            gram = places[n][held]
-            score[held] = np.where(gram >= 0, self.seen[n - 1][gram], score[held] + self.rest[n - 1][context[held]])
-        return score
-
-
-def count_words(training: DataFrame) -> DataFrame:
-    """``word`` (hash) and ``count`` of every different token."""
+def ngrams(found: np.ndarray, position: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``DEPTH + 1``, the hashes of the n-grams that end at each token, and the
+    indexes of the tokens before which their text has enough words. An n-gram's hash is made from
+    those of the n-grams without its last and without its first word."""
+    grams = found
+    yield grams, np.arange(len(found))
+    for n in range(1, DEPTH + 1):
+        grams = np.concatenate([grams[:1], chain(grams[:-1], grams[1:])])
+        yield grams, np.flatnonzero(position >= n)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in small_batches(batches, size=16 << 20):
-            words, counts = np.unique(tokens(hasher, batch.column("text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
-
-    return training.select("text").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
-
-def count_longer(training: DataFrame, tree: Tree, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Common n-grams one word longer than the tree's longest, and their counts. Both their first and
-    their last words must be common n-grams themselves."""
-    shared = training.sparkSession.sparkContext.broadcast(vars(tree))
+def count_ngrams(training: DataFrame) -> DataFrame:
+    """All words and all longer n-grams seen ``LEAST`` times: ``n``, ``gram``, ``context`` (the n-gram
+    without its last word), ``suffix`` (without its first) and ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, known = WordHasher(), Tree(**shared.value)
+        hasher = WordHasher()
         for batch in small_batches(batches, size=16 << 20):
             found, _, position = tokens(hasher, batch.column("text"))
-            places = known.places(found, position)
-            first = _before(places[-1])
-            able = (first >= 0) & (places[-1] >= 0) & (position >= len(places))
-            grams, counts = np.unique(first[able] << 32 | places[0][able], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "count"])
-
-    counted = training.select("text").mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-    rows = counted.where(F.col("count") >= least).toPandas().sort_values("gram")  # at most 1 / MIN_SHARE rows
-    return rows["gram"].to_numpy(np.int64), rows["count"].to_numpy(np.int64)
-
-
-def choose_states(tree: Tree, total: int) -> None:
-    """Decide which contexts become states, shortest first, and fill in their distributions.
-
-    A context is kept if its own counts explain the words after it better than its suffix's
+            shorter = None
+            for n, (grams, at) in enumerate(ngrams(found, position), 1):
+                _, first, counts = np.unique(grams[at], return_index=True, return_counts=True)
+                at = at[first]
+                context, suffix = (np.zeros(len(at), np.uint64), grams[at]) if n == 1 else (shorter[at - 1], shorter[at])
+                columns = [pa.array(np.full(len(at), n, np.int32)), pa.array(context.view(np.int64)), pa.array(suffix.view(np.int64)), pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["n", "context", "suffix", "count"])
+                shorter = grams
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, context, suffix = (batch.column(c).to_numpy() for c in ("n", "context", "suffix"))
+            gram = np.where(n == 1, suffix.view(np.uint64), chain(context.view(np.uint64), suffix.view(np.uint64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(gram.view(np.int64))], [*batch.schema.names, "gram"])
+
+    schema = "n int, context long, suffix long, count long"
+    counted = training.select("text").mapInArrow(count, schema).groupBy("n", "context", "suffix").agg(F.sum("count").alias("count"))
+    return counted.where((F.col("n") == 1) | (F.col("count") >= LEAST)).mapInArrow(name, f"{schema}, gram long")
+
+
+def ngram_values(grams: DataFrame, total: int, unseen: float) -> DataFrame:
+    """What each n-gram adds to the score of a text: ``gram``, ``count``, ``value`` (natural
+    logarithm), and for words ``known`` 1 and ``base``, the logarithm of their count and one.
+
+    A context is a state if its own counts explain the words after it better than its suffix's
     distribution does, by more than the cost of one parameter for each word it lists (the Bayesian
     information criterion)."""
-    tree.root = np.log((tree.counts[0] - DISCOUNT) / total)
-    for n in range(1, len(tree.grams)):
-        context, last, size = tree.grams[n] >> 32, tree.grams[n] & LAST, len(tree.grams[n - 1])
-        count, whole = tree.counts[n].astype(float), tree.counts[n - 1].astype(float)
-        lower = tree.log_p(n - 1, tree.suffixes[n - 1][context], last)
-        entries, listed, expected = (np.bincount(context, w, size) for w in (np.ones(len(count)), count, np.exp(lower)))
-        other, expected = np.maximum(whole - listed, 0), np.clip(1 - expected, 1e-9, 1)
-        gain = np.bincount(context, count * (np.log(count / whole[context]) - lower), size)
-        gain += other * (np.log(np.maximum(other, 1) / whole) - np.log(expected))
-        tree.states.append((entries > 0) & (gain > entries * np.log(whole) / 2))
-        tree.seen.append(np.log((count - DISCOUNT) / whole[context]))
-        tree.rest.append(np.log(np.maximum(other + DISCOUNT * entries, DISCOUNT) / whole) - np.log(expected))
+    count, whole, lower = F.col("count"), F.col("whole"), F.col("lower")
+    level = grams.where("n = 1").select("gram", "count", F.log((count - DISCOUNT) / F.lit(float(total))).alias("p"))
+    values = level.select("gram", "count", (F.col("p") - F.lit(unseen)).alias("value"), F.lit(1).alias("known"), F.log10(count + F.lit(1.0)).alias("base"))
+    for n in range(2, DEPTH + 2):
+        longer = grams.where(F.col("n") == n).select("gram", "context", "suffix", "count")
+        longer = longer.join(level.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix").drop("suffix").checkpoint()
+        contexts = longer.groupBy("context").agg(
+            F.count("*").alias("entries"),
+            F.sum("count").alias("listed"),
+            F.sum(F.exp("lower")).alias("expected"),
+            F.sum(count * (F.log("count") - lower)).alias("own"),
+        )
+        contexts = contexts.join(level.select(F.col("gram").alias("context"), count.alias("whole")), "context")
+        other, left = whole - F.col("listed"), F.log(F.least(F.greatest(1 - F.col("expected"), F.lit(1e-9)), F.lit(1.0)))
+        gain = F.col("own") - F.col("listed") * F.log("whole") + other * (F.log(F.greatest(other, F.lit(1)) / whole) - left)
+        rest = F.log((other + DISCOUNT * F.col("entries")) / whole) - left  # on the suffix's P for words not listed
+        states = contexts.where(gain > F.col("entries") * F.log("whole") / 2).select("context", "whole", rest.alias("rest")).checkpoint()
+        seen = F.log((count - DISCOUNT) / whole)
+        level = longer.join(states, "context", "left").select(
+            "gram", "count", F.coalesce(seen, "lower").alias("p"), F.coalesce(seen - F.col("rest") - lower, F.lit(0.0)).alias("value")
+        ).checkpoint()
+        none = F.lit(0), F.lit(0.0)
+        values = values.union(level.select("gram", "count", "value", *none)).union(states.select("context", "whole", "rest", *none))
+    return values.groupBy("gram").agg(F.max("count").alias("count"), *[F.sum(c).alias(c) for c in ("value", "known", "base")])
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -175,60 +124,48 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     are ignored; an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    vocabulary = count_words(training).checkpoint()
-    total, different = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least = max(2, int(np.ceil(MIN_SHARE * total)))
-    common = vocabulary.where(F.col("count") >= least).toPandas()  # at most 1 / MIN_SHARE rows
-    common["word"] = common["word"].to_numpy(np.int64).view(np.uint64)
-    common = common.sort_values("word")
-    tree = Tree()
-    tree.add(common["word"].to_numpy(np.uint64), common["count"].to_numpy(np.int64))
-    for _ in range(DEPTH):
-        tree.add(*count_longer(training, tree, least))
-    choose_states(tree, max(total, 1))
-    shared, ln10 = docs.sparkSession.sparkContext.broadcast(vars(tree)), np.log(10)
+    grams = count_ngrams(training).checkpoint()
+    total, different = grams.where("n = 1").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    unseen = float(np.log(DISCOUNT * different / total)) if total else 0.0
+    values = ngram_values(grams, max(total, 1), unseen).checkpoint()
+    crowded = F.col("count") >= max(LEAST, int(np.ceil(CROWD * total)))
+    common = values.where(crowded).toPandas().sort_values("gram")  # at most (DEPTH + 1) / CROWD rows
+    shared = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("gram", "value", "known", "base")])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, known = WordHasher(), Tree(**shared.value)
-        added = np.log10(known.counts[0] + 1.0)
+        hasher, (keys, *held) = WordHasher(), shared.value
         for batch in small_batches(batches):
             found, text, position = tokens(hasher, batch.column("text"))
-            places = known.places(found, position)
-            sums = lambda values, of=text: np.bincount(of, values, batch.num_rows)
-            met = places[0] >= 0
-            rare = pa.array(found[~met].view(np.int64))
-            ends = pa.array(np.concatenate([[0], np.cumsum(sums(~met))]).astype(np.int32))
-            columns = [
-                batch.column("doc_id"),
-                pa.array(sums(None).astype(np.int64)),
-                pa.array(sums(met).astype(np.int64)),
-                pa.array(sums(added[places[0][met]], text[met])),
-                pa.array(sums(known.score(places, position)) / ln10),
-                pa.ListArray.from_arrays(ends, rare),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+            sums, rare, of = np.zeros((3, batch.num_rows)), [], []
+            for grams, at in ngrams(found, position):
+                grams, at = grams[at].view(np.int64), text[at]
+                place = np.searchsorted(keys, grams).clip(max=max(len(keys) - 1, 0))
+                met = keys[place] == grams if len(keys) else np.zeros(len(grams), bool)
+                for own, value in zip(sums, held):
+                    own += np.bincount(at[met], value[place[met]], batch.num_rows)
+                rare.append(grams[~met])
+                of.append(at[~met])
+            of = np.concatenate(of)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=batch.num_rows))]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)[np.argsort(of, kind="stable")]))
+            columns = [batch.column("doc_id"), pa.array(np.bincount(text, minlength=batch.num_rows)), *map(pa.array, sums), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "value", "known", "base", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_tokens long, n_known long, base double, score double, rare array<long>")
-    # One row for each word that is not common, and one with the sums over the others. That one has a
+    parts = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_tokens long, value double, known double, base double, rare array<long>")
+    # One row for each n-gram that is not common, and one with the sums over the others. That one has a
     # key too, so that these rows spread over the tasks of the join.
-    whole = F.struct(F.xxhash64("doc_id").alias("word"), F.struct("n_tokens", "n_known", "base", "score").alias("sums"))
-    none = F.lit(None).cast("struct<n_tokens:bigint,n_known:bigint,base:double,score:double>")
+    whole = F.struct(F.xxhash64("doc_id").alias("word"), F.struct("n_tokens", "value", "known", "base").alias("sums"))
+    none = F.lit(None).cast("struct<n_tokens:bigint,value:double,known:double,base:double>")
     rows = parts.select("doc_id", F.inline(F.concat(F.array(whole), F.transform("rare", lambda w: F.struct(w.alias("word"), none.alias("sums"))))))
-    counts = vocabulary.where(F.col("count") < least).withColumnRenamed("word", "_word")
-    met = rows.join(counts, (F.col("word") == F.col("_word")) & F.col("sums").isNull(), "left")
+    met = rows.join(values.where(~crowded).hint("shuffle_hash"), (F.col("word") == F.col("gram")) & F.col("sums").isNull(), "left")
 
-    unseen = float(np.log10(DISCOUNT * different / total)) if total else 0.0
-    root = F.when(F.col("count").isNull(), F.lit(unseen)).otherwise(F.log10((F.col("count") - DISCOUNT) / F.lit(float(max(total, 1)))))
+    def part(name: str) -> Column:
+        return F.coalesce(F.sum(F.coalesce(f"sums.{name}", name)), F.lit(0)).alias(name)
 
-    def part(name: str, of_word: Column) -> Column:
-        return F.sum(F.when(F.col("sums").isNull(), of_word).otherwise(F.col(f"sums.{name}"))).alias(name)
-
-    summed = met.groupBy("doc_id").agg(
-        part("n_tokens", F.lit(0)),
-        part("n_known", F.col("count").isNotNull().cast("long")),
-        part("base", F.log10(F.coalesce("count", F.lit(0)) + F.lit(1.0))),
-        part("score", root),
-    )
+    summed = met.groupBy("doc_id").agg(F.sum("sums.n_tokens").alias("n_tokens"), part("value"), part("known"), part("base"))
     base = F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(total + different + 1)))
-    return summed.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    whole_score = (F.col("value") + F.col("n_tokens") * F.lit(unseen)) / F.lit(float(np.log(10)))
+    return summed.select(
+        "doc_id", "n_tokens", F.round("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), whole_score.alias("score")
+    )

@@ -184,6 +184,17 @@ def test_suffix_tree_scores(spark, docs, rows, empty):
     assert scores[2] > scores[3] + 1 and scores[2] > scores[5]
 
 
+def test_suffix_tree_learns_rare_contexts_of_a_large_corpus(spark):
+    # "b" follows "a" in three texts, among four million other words.
+    texts = ["a b"] * 3 + ["filler " * 100_000] * 40
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(0, "a b"), (1, "b a")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in suffix_tree.score_documents(tests, training).collect()}
+    # After "a" and "a b" the next token is known; only the first word is as rare as its count says.
+    assert scores[0] == pytest.approx(math.log10(2.4 / 4_000_049) + 2 * math.log10(2.4 / 3))
+    assert scores[1] < scores[0] - 3
+
+
 def test_importance_prefers_text_like_the_target(spark, empty):
     rng = random.Random(3)
     good, bad = [f"good{i}" for i in range(40)], [f"junk{i}" for i in range(40)]
