@@ -3,7 +3,8 @@
 Two generative models over hashed word n-grams, one of target text and one of all text, give
 each document the log ratio of its probabilities. Gumbel top-k then draws documents without
 replacement in proportion to those importance weights: the k largest sums of log weight and
-Gumbel noise.
+Gumbel noise. How many are drawn follows from the corpus: as many as weigh more than the boundary
+between the labelled documents of good and of bad quality.
 """
 
 from __future__ import annotations
@@ -44,14 +45,17 @@ class Features:
         return buckets.astype(np.int64), np.concatenate([text, text[:-1][within]])
 
 
-def fit_weights(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+def draw_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` of ``LABELS`` labelled documents, drawn by hash, and whether they are ``_target`` text."""
+    drawn = labels.where("quality IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELS)
+    return drawn.groupBy("doc_id").agg((F.min("quality") == 1).alias("_target"))
+
+
+def fit_weights(docs: DataFrame, target: DataFrame) -> np.ndarray:
     """Log ratio of target to raw probability for each feature bucket.
 
-    The raw model counts all of ``docs``; the target model those labelled with quality 1 among
-    ``LABELS`` labelled documents, drawn by hash, and leans on the raw model with the weight of
-    ``PRIOR`` counts in each bucket."""
-    drawn = labels.where("quality IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELS)
-    target = drawn.groupBy("doc_id").agg((F.min("quality") == 1).alias("_target"))
+    The raw model counts all of ``docs``; the target model those that ``target`` marks so, and leans
+    on the raw model with the weight of ``PRIOR`` counts in each bucket."""
     marked = docs.select("doc_id", "text").join(F.broadcast(target), "doc_id", "left").select("text", F.coalesce("_target", F.lit(False)).alias("target"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,21 +112,42 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float | None:
     return low
 
 
+def fit_boundary(scored: DataFrame, target: DataFrame) -> float:
+    """The log weight that best parts target documents from the other labelled ones: the smallest sum
+    of the share of the former below it and the share of the latter above it, so that it does not
+    matter how many of each are labelled. It lies halfway between the two nearest documents."""
+    weights = scored.join(F.broadcast(target), "doc_id").groupBy("doc_id").agg(F.min("_target").alias("good"), F.avg("log_weight").alias("weight"))
+    rows = weights.toPandas().sort_values("weight")  # at most LABELS rows
+    good, weight = rows["good"].to_numpy(bool), rows["weight"].to_numpy(float)
+    if good.all():
+        return -math.inf
+    if not good.any():
+        return math.inf
+    below = lambda chosen: np.concatenate([[0], np.cumsum(chosen)]) / chosen.sum()
+    edges = np.concatenate([[-np.inf], weight, [np.inf]])
+    wrong = np.where(edges[:-1] < edges[1:], below(good) + 1 - below(~good), np.inf)  # equal weights stay together
+    best = int(np.argmin(wrong))
+    return float((edges[best] + edges[best + 1]) / 2)
+
+
 def select_by_importance(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 11) -> DataFrame:
     """The documents drawn from ``docs`` (``doc_id``, ``text``): doc_id, log_weight.
 
     ``labels`` (``doc_id``, ``quality`` 0 or 1) name the target text. The number of draws is
-    ``share`` of all documents, by default the share of good ones among the labels. A null or
-    empty text has log weight 0. Rows that repeat a ``doc_id`` are drawn by their own texts.
-    Without labels of quality 1 all weights are equal; without any labels all documents are
-    drawn. An empty table gives an empty result.
+    ``share`` of all documents, by default the number of those on the good side of
+    :func:`fit_boundary`. A null or empty text has log weight 0. Rows that repeat a ``doc_id`` are
+    drawn by their own texts. Without labels of quality 1 all weights are equal, and none is drawn
+    by default; without labels of another quality, or any labels, all documents are. An empty table
+    gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    scored = log_weights(docs, fit_weights(docs, labels))
+    target = draw_labels(labels).checkpoint()
+    scored = log_weights(docs, fit_weights(docs, target))
     unit = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     drawn = scored.withColumn("_key", F.col("log_weight") - F.log(-F.log(unit))).checkpoint()
     if share is None:
-        share = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
-    k = math.ceil((1 if share is None else share) * drawn.count())
+        k = drawn.where(F.col("log_weight") >= F.lit(fit_boundary(drawn, target))).count()
+    else:
+        k = math.ceil(share * drawn.count())
     least = kth_largest(drawn, "_key", k) if k else None
     return drawn.where(F.col("_key") >= F.lit(least) if least is not None else F.lit(False)).drop("_key")

@@ -206,6 +206,15 @@ def test_importance_prefers_text_like_the_target(spark, empty):
     assert importance.select_by_importance(empty, labels).count() == 0
 
 
+def test_importance_keeps_all_good_text_whatever_share_of_the_labels_is_good(spark):
+    rng = random.Random(4)
+    made = [(i, " ".join(f"{'junk' if i % 10 == 0 else 'good'}{rng.randrange(40)}" for _ in range(200))) for i in range(400)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    labels = spark.createDataFrame([(i + j, j) for i in range(0, 300, 10) for j in (0, 1)], "doc_id long, quality int")  # half and half
+    kept = {r.doc_id for r in importance.select_by_importance(docs, labels).collect()}
+    assert len([i for i in kept if i % 10]) >= 0.98 * 360 and len([i for i in kept if i % 10 == 0]) <= 4
+
+
 def test_kth_largest(spark):
     values = [random.Random(i).gauss(0, 10 ** (i % 5)) for i in range(3000)] + [5.0] * 500
     table = spark.createDataFrame([(v,) for v in values], "v double")
