@@ -115,7 +115,7 @@ def light_limit(counts: np.ndarray, sizes: np.ndarray) -> int:
 
 def signatures(docs: DataFrame, counts: np.ndarray, limit: int) -> DataFrame:
     """doc_id, n_shingles, ``set_key`` (hash of the whole set), ``profile`` (its elements counted in
-    ``PROFILE`` hash buckets) and ``entries``: the inverted lists in which the document stands."""
+    ``PROFILE`` hash buckets; null if a count does not fit) and ``entries``: the inverted lists in which the document stands."""
     common = docs.sparkSession.sparkContext.broadcast(counts.astype(np.int32))  # 2**COUNT_BITS numbers
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +127,7 @@ def signatures(docs: DataFrame, counts: np.ndarray, limit: int) -> DataFrame:
                 sizes.append(n)
                 keys.append(int(mix(found).sum(dtype=np.uint64).astype(np.int64)))
                 profile = np.bincount((found % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
-                profiles.append(np.full(PROFILE, 32767) if profile.max() > 32767 else profile)  # full: rules out nothing
+                profiles.append(profile)
                 if n < 4:  # a similar set is an equal one
                     entries.append(found[:0].astype(np.int64))
                     continue
@@ -141,8 +141,9 @@ def signatures(docs: DataFrame, counts: np.ndarray, limit: int) -> DataFrame:
                 entries.append(np.concatenate(own).view(np.int64))
             ends = np.cumsum([0, *map(len, entries)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(entries)))
-            counted = pa.array(np.concatenate(profiles).astype(np.int16))
-            profiled = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PROFILE), counted)
+            full = pa.array([bool(p.max() > 32767) for p in profiles])
+            counted = pa.array(np.minimum(np.concatenate(profiles), 32767).astype(np.int16))
+            profiled = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PROFILE), counted, mask=full)
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), profiled, lists]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "profile", "entries"])
 
@@ -165,6 +166,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _similar(shared: Column, left: Column, right: Column) -> Column:
     """Whether sets of these sizes with so many shared elements are similar enough."""
+    shared = shared.cast("long")
     return shared * 100 >= (left + right - shared) * MIN_PERCENT
 
 
@@ -172,12 +174,12 @@ def similar_pairs(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataF
     """The ``pairs`` (``a``, ``b``) of documents whose whole sets are similar enough.
 
     Two sets share at most as many elements as their profiles do, bucket by bucket; whole sets are
-    only fetched for pairs that this leaves."""
+    only fetched for pairs that this leaves, and for those of which one has no profile."""
     sizes = signed.select("doc_id", "n_shingles", "profile")
     profiled = _small(pairs).join(sizes.toDF("a", "n", "_left"), "a")
     profiled = profiled.join(sizes.toDF("b", "m", "_right"), "b")
     most = F.aggregate(F.zip_with("_left", "_right", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    possible = profiled.where(_similar(most, F.col("n"), F.col("m"))).select("a", "b").distinct().checkpoint()
+    possible = profiled.where(most.isNull() | _similar(most, F.col("n"), F.col("m"))).select("a", "b").distinct().checkpoint()
     wanted = possible.select(F.col("a").alias("doc_id")).union(possible.select("b")).distinct()
     sets = shingle_sets(docs, wanted).checkpoint()
     both = possible.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")

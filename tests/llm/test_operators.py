@@ -87,6 +87,14 @@ def test_similar_sets_meet_whichever_way_they_are_listed(docs):
     assert links and all(any(own[r.doc_id] & own[other] for other in own if other != r.doc_id) for own in listed for r in links)
 
 
+def test_near_copies_too_long_for_a_profile_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PROFILE", 1)  # one bucket is full at a 128th of the usual length
+    words = [f"w{i}" for i in range(40_000)]
+    texts = [" ".join(words), " ".join([*words[:-1], "changed"]), " ".join(words[::-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()} == {0: 0, 1: 0, 2: 2}
+
+
 def test_mix(docs, rows, empty):
     found = mixing.mix_sources(docs, weights=(1, 3), max_repeats=2).collect()
     assert sorted(r.doc_id for r in found) == [r[0] for r in rows]
