@@ -12,9 +12,11 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ TAG = re.compile(r"<[!/?a-z][^>]*>", re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-f]+)[ \t]*(?:;[^\n]*)?\r?\n", re.I)
 LINE_SPACE = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" *\n[ \n]*")
 RECORD = "warc_type string, record_id string, refers_to string, target_uri string, warc_date string, block_digest string, source_payload_digest string, headers map<string,string>, content string, record binary"
@@ -52,6 +55,58 @@ def page_text(page: str) -> str:
     return LINES.sub("\n", LINE_SPACE.sub(" ", html.unescape(text))).strip()
 
 
+def _join_chunks(body: bytes) -> bytes:
+    """A chunked body without its chunk sizes; what is not a chunk stays as it stands."""
+    parts, at = [], 0
+    while at < len(body):
+        size = CHUNK.match(body, at)
+        if not size:
+            parts.append(body[at:])
+            break
+        at = size.end() + int(size[1], 16)
+        if at == size.end():
+            break
+        parts.append(body[size.end() : at])
+    return b"".join(parts)
+
+
+def _inflate(data: bytes, wbits: int) -> bytes:
+    """All members of a compressed body, the last as far as it goes."""
+    parts = []
+    while data:
+        member = zlib.decompressobj(wbits)
+        try:
+            parts.append(member.decompress(data))
+        except zlib.error:
+            if not parts:
+                raise
+            break  # padding after the last member
+        data = member.unused_data
+    return b"".join(parts)
+
+
+def plain_body(payload: bytes, fields: dict[str, str]) -> bytes:
+    """An HTTP body without the transfer and content codings that its header fields name. A body
+    that is not coded as they say, or in a way unknown here, stays as it stands."""
+    named = {k.lower(): v.lower() for k, v in fields.items()}
+    codings = f"{named.get('content-encoding', '')},{named.get('transfer-encoding', '')}".split(",")
+    for coding in filter(None, (c.strip() for c in reversed(codings))):
+        try:
+            if coding == "chunked":
+                payload = _join_chunks(payload)
+            elif coding in ("gzip", "x-gzip"):
+                payload = _inflate(payload, 31)
+            elif coding == "deflate":
+                payload = _inflate(payload, 15 if payload[:1] and payload[0] & 15 == 8 and int.from_bytes(payload[:2]) % 31 == 0 else -15)
+            elif coding in ("br", "zstd"):
+                payload = pa.input_stream(pa.BufferReader(payload), compression={"br": "brotli"}.get(coding, coding)).read()
+            elif coding != "identity":
+                break
+        except (zlib.error, OSError, pa.ArrowException):
+            continue
+    return payload
+
+
 def _decode(payload: bytes, content_type: str) -> str:
     named = CHARSET.search(content_type) or CHARSET.search(payload[:1024].decode("latin-1"))
     try:
@@ -90,7 +145,7 @@ def derive(response: bytes) -> list[tuple]:
     http, _, payload = block.partition(b"\r\n\r\n")
     fields = parse_headers(http)
     payload_digest = source.get("WARC-Payload-Digest") or digest(payload)
-    page = _decode(payload, next((v for k, v in fields.items() if k.lower() == "content-type"), ""))
+    page = _decode(plain_body(payload, fields), next((v for k, v in fields.items() if k.lower() == "content-type"), ""))
     title, links = TITLE.search(page), dict.fromkeys(" ".join(html.unescape("".join(m)).split()) for m in LINK.findall(page))
     facts = [("title", " ".join(html.unescape(title[1]).split())) if title else None, ("source-payload-digest", payload_digest)]
     facts += [("source-block-digest", source["WARC-Block-Digest"]) if "WARC-Block-Digest" in source else None]
@@ -109,7 +164,8 @@ def derivatives(responses: DataFrame) -> DataFrame:
 
     Records of other types, null and empty ones give no rows. Missing header fields are left out
     of the new records and null in their columns. A response that occurs twice gives its records
-    twice, under the same ids. Bytes that its charset does not have become U+FFFD. Other columns
+    twice, under the same ids. Text and links are read from the body without its HTTP codings, the
+    digests of the source hold for the body as stored. Bytes that its charset does not have become U+FFFD. Other columns
     are ignored; an empty table gives an empty result.
     """
     names = [c.split()[0] for c in RECORD.split(", ")]

@@ -2,6 +2,7 @@
 
 All texts are made up for the tests."""
 
+import gzip
 import hashlib
 import math
 import random
@@ -10,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 
@@ -254,3 +256,24 @@ def test_archive_derivatives(spark):
     assert "title: A & B\r\n" in metadata.content and "outlink: /x\r\n" in metadata.content
     assert conversion.source_payload_digest == warc.digest(page.encode()) and conversion.block_digest == warc.digest(conversion.content.encode())
     assert warc.parse_headers(bytes(conversion.record).partition(b"\r\n\r\n")[0]) == conversion.headers
+
+
+def test_archive_derivatives_undo_http_codings():
+    page = "<title>A</title><p>One</p><a href='/x'>two</a>".encode()
+    chunked = lambda body: b"".join(b"%x\r\n%s\r\n" % (len(body[a : a + 20]), body[a : a + 20]) for a in range(0, len(body), 20)) + b"0\r\n\r\n"
+    cases = [
+        ("Transfer-Encoding: chunked", chunked(page)),
+        ("content-encoding: gzip\r\nTransfer-Encoding: chunked", chunked(gzip.compress(page))),
+        ("Content-Encoding: gzip", gzip.compress(page[:9]) + gzip.compress(page[9:])),
+        ("Content-Encoding: deflate", zlib.compress(page)),
+        ("Content-Encoding: deflate", zlib.compress(page, wbits=-15)),
+        ("Content-Encoding: br", pa.compress(page, "brotli", asbytes=True)),
+        ("Content-Encoding: zstd", pa.compress(page, "zstd", asbytes=True)),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page),  # stored decoded, header fields kept
+    ]
+    for fields, body in cases:
+        record = f"WARC/1.1\r\nWARC-Type: response\r\n\r\nHTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode() + body
+        metadata, conversion = warc.derive(record)
+        assert conversion[8] == "A\nOne\ntwo", fields
+        assert "title: A\r\n" in metadata[8] and "outlink: /x\r\n" in metadata[8]
+        assert conversion[6] == warc.digest(body)
