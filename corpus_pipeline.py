@@ -19,9 +19,10 @@ from skein.runtime import run_folder, table
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that resemble those labelled good; the others go."""
-    chosen = select_by_importance(docs, table(spark, sf_dir, "labels")).select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi")
+    """Documents that resemble those labelled good; the others go. Rows that share a ``doc_id``, or
+    have none, stay if one of them is chosen."""
+    chosen = select_by_importance(docs, table(spark, sf_dir, "labels")).select(F.col("doc_id").alias("_chosen")).distinct()
+    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
