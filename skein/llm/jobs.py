@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm import exact_duplicates as exact
-from skein.llm import importance, jaccard_join, mixing, piece_viterbi, suffix_tree, token_counts, token_files
+from skein.llm import filter_audit, importance, jaccard_join, language_profiles, lexical_search, mixing, piece_viterbi, suffix_tree, token_counts, token_files
 from skein.runtime import run_folder, table
 
 
@@ -66,3 +66,21 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 takes of each document."""
     mixed = mixing.mix_sources(table(spark, tables_dir, "documents"), weights=(5, 2, 1), max_repeats=3)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document by profiles learnt from two thirds of them."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = language_profiles.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove of all documents, in all their orders."""
+    return filter_audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

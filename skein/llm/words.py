@@ -7,7 +7,7 @@ segmented sum over the raw text buffer hash every word of a block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +34,11 @@ def chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * _BASE + right)
 
 
-def _byte_values(lower: bool) -> np.ndarray:
+def _byte_values(lower: bool, breaks: Sequence[int]) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
     if lower:
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    values[SPACES] = 0
+    values[list(breaks)] = 0
     return values
 
 
@@ -49,10 +49,11 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes the words of string arrays; made once per task."""
+    """Hashes the words of string arrays; made once per task. Words are what stands between the
+    bytes ``breaks``."""
 
-    def __init__(self, lower: bool = True):
-        self.values = _byte_values(lower)
+    def __init__(self, lower: bool = True, breaks: Sequence[int] = SPACES):
+        self.values = _byte_values(lower, breaks)
         self.up, self.down = _powers(_BASE, BLOCK_BYTES), _powers(_INVERSE, BLOCK_BYTES)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +73,7 @@ class WordHasher:
         return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
 
     def _cut(self, data: np.ndarray, bounds: np.ndarray, at: int) -> int:
-        """End of the block that starts at ``at``: between two texts or after a space. Only a
+        """End of the block that starts at ``at``: between two texts or after a break. Only a
         single longer word makes a longer block."""
         size = BLOCK_BYTES
         while at + size < bounds[-1]:
