@@ -1,8 +1,9 @@
 """What each quality filter removes, in every order in which the filters can run.
 
 The words of all documents become a sparse document-term matrix in shards of compressed rows (CSR).
-Each shard first numbers its own words. The shards' word lists then meet in one dictionary of all
-words, and the shards take over its codes, so no task ever holds the whole vocabulary. A row's sum
+Each shard first numbers its own words. The shards' word lists then meet by the words' hashes, and every
+shard takes over the code that a word has where it comes first, so no task ever holds the whole
+vocabulary. A row's sum
 is the document's number of words and its number of entries that of different words, which decide
 two of the filters. With the other three, a document has one of 32 patterns of failures; only the
 counts of these patterns are worked through for all orders.
@@ -16,14 +17,17 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.llm.words import small_batches
-from skein.runtime import ensure_checkpoint_dir
+from skein.llm.words import WordHasher, small_batches
+from skein.runtime import ensure_checkpoint_dir, run_folder
 
 BREAKS = r"[\x20\x09-\x0D]+"
 SHARD_BYTES = 16 << 20  # of text
+SHARD_BITS = 11  # for the number of a shard among those of one task
+PLACE_BITS = 32  # for the place of a word in its shard
 FILTERS = "ABCDE"
 MIN_WORDS = 200
 MIN_DISTINCT_PERCENT = 50
@@ -34,28 +38,31 @@ MARKS = "[#$%&*|]"
 def term_shards(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Shards of the document-term matrix of ``docs`` (``text``), each with word codes of its own.
 
-    ``shard`` (a random number), ``rows`` (the columns ``keep`` of each document), ``ends`` (where each
-    document's entries end), ``terms`` (the entries' places in ``words``), ``counts`` and ``words``."""
+    ``shard`` (its number), ``rows`` (the columns ``keep`` of each document), ``ends`` (where each
+    document's entries end), ``terms`` (the entries' places in ``words``), ``counts``, ``words`` and
+    ``hashes`` (of the words)."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = np.random.default_rng()
-        for batch in small_batches(batches, size=SHARD_BYTES):
+        hasher, first = WordHasher(lower=False), TaskContext.get().partitionId() << SHARD_BITS
+        for shard, batch in enumerate(small_batches(batches, size=SHARD_BYTES), first):
             split = pc.split_pattern_regex(pc.fill_null(batch.column("text"), ""), BREAKS)
             words = pc.list_flatten(split)
             text = pc.list_parent_indices(split).to_numpy()
             found = words.dictionary_encode()
-            term, names = found.indices.to_numpy(), found.dictionary
+            names = found.dictionary
             inside = pc.not_equal(words, "").to_numpy(zero_copy_only=False)  # what a leading or last break leaves
-            pairs, counts = np.unique(text[inside] * len(names) + term[inside], return_counts=True)
+            pairs, counts = np.unique(text[inside] * len(names) + found.indices.to_numpy()[inside], return_counts=True)
             row, term = np.divmod(pairs, max(len(names), 1))
+            hashes = np.zeros(len(names), np.uint64)
+            hashes[pc.not_equal(names, "").to_numpy(zero_copy_only=False)] = hasher(names)[0]
             ends = np.searchsorted(row, np.arange(batch.num_rows), "right")
-            lists = [batch.column("row"), pa.array(ends, pa.int32()), pa.array(term, pa.int32()), pa.array(counts, pa.int32()), names]
+            lists = [batch.column("row"), pa.array(ends, pa.int32()), pa.array(term, pa.int32()), pa.array(counts, pa.int32()), names, pa.array(hashes.view(np.int64))]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
-            yield pa.RecordBatch.from_arrays([pa.array(numbers.integers(1 << 62, size=1)), *lists], ["shard", "rows", "ends", "terms", "counts", "words"])
+            yield pa.RecordBatch.from_arrays([pa.array([shard]), *lists], ["shard", "rows", "ends", "terms", "counts", "words", "hashes"])
 
     rows = docs.select(F.struct(*keep).alias("row"), "text")
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(build, f"shard long, rows array<{kind}>, ends array<int>, terms array<int>, counts array<int>, words array<string>")
+    return rows.mapInArrow(build, f"shard long, rows array<{kind}>, ends array<int>, terms array<int>, counts array<int>, words array<string>, hashes array<long>")
 
 
 def document_terms(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -64,25 +71,24 @@ def document_terms(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Dat
     The dictionary has a ``code`` for each different ``word`` of all documents. The matrix has one row for
     each shard: ``rows``, ``ends``, ``counts`` as in :func:`term_shards`, and ``terms``, the codes of the
     entries."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    shards = term_shards(docs, keep).checkpoint()
-    own = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    dictionary = own.groupBy("word").agg(F.count("*").alias("shards")).select(F.monotonically_increasing_id().alias("code"), "word").checkpoint()
-    coded = own.join(dictionary, "word").groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "code"))).alias("codes"))
-
-    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                shard = batch.slice(i, 1)
-                codes = shard.column("codes").flatten()
-                codes = codes.field("code") if len(codes) else pa.array([], pa.int64())
-                terms = codes.take(shard.column("terms").flatten())
-                terms = pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), terms)
-                yield pa.RecordBatch.from_arrays([*(shard.column(c) for c in ("rows", "ends", "counts")), terms], ["rows", "ends", "counts", "terms"])
-
-    kinds = {f.name: f.dataType.simpleString() for f in shards.schema}
-    matrix = shards.drop("words").join(coded, "shard", "left").select("rows", "ends", "counts", "terms", "codes")
-    return matrix.mapInArrow(recode, f"rows {kinds['rows']}, ends array<int>, counts array<int>, terms array<long>"), dictionary
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "terms")
+    term_shards(docs, keep).write.parquet(folder)
+    shards = spark.read.parquet(folder)
+    entries = shards.select("shard", F.posexplode("hashes").alias("place", "hash")).select(F.shiftleft("shard", PLACE_BITS).bitwiseOR(F.col("place")).alias("entry"), "hash")
+    coded = entries.select("entry", F.min("entry").over(Window.partitionBy("hash")).alias("code"))
+
+    def recode(codes: pa.Table, shard: pa.Table) -> pa.Table:
+        own = codes.column("code").to_numpy()[np.argsort(codes.column("entry").to_numpy())]
+        terms = pa.array(own[shard.column("terms").combine_chunks().flatten().to_numpy()], pa.int64())
+        return shard.select(["rows", "ends", "counts"]).append_column("terms", pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), terms))
+
+    local = shards.select("shard", "rows", "ends", "counts", "terms")
+    kind = shards.schema["rows"].dataType.simpleString()
+    matrix = coded.groupBy(F.shiftright("entry", PLACE_BITS).alias("shard")).cogroup(local.groupBy("shard"))
+    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
+    words = words.select(F.shiftleft("shard", PLACE_BITS).bitwiseOR(F.col("place")).alias("code"), "word").where("word <> ''")
+    dictionary = words.join(coded.where("entry = code").select("code"), "code")
+    return matrix.applyInArrow(recode, f"rows {kind}, ends array<int>, counts array<int>, terms array<long>"), dictionary
 
 
 def word_statistics(matrix: DataFrame) -> DataFrame:
@@ -116,6 +122,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
         F.sha2(text, 256).alias("digest"),
         text.alias("text"),
     )
+    ensure_checkpoint_dir(docs.sparkSession)
     matrix, _ = document_terms(marked, ["doc_id", "part", "capitals", "marks", "digest"])
     counted = word_statistics(matrix).checkpoint()
     # A text's first document is looked up by its own id, so that many copies don't meet in one task.
