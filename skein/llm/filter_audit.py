@@ -25,7 +25,7 @@ from skein.llm.words import WordHasher, small_batches
 from skein.runtime import ensure_checkpoint_dir, run_folder
 
 BREAKS = r"[\x20\x09-\x0D]+"
-SHARD_BYTES = 16 << 20  # of text
+SHARD_BYTES = 8 << 20  # of text
 SHARD_BITS = 11  # for the number of a shard among those of one task
 PLACE_BITS = 32  # for the place of a word in its shard
 FILTERS = "ABCDE"
@@ -39,8 +39,9 @@ def term_shards(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Shards of the document-term matrix of ``docs`` (``text``), each with word codes of its own.
 
     ``shard`` (its number), ``rows`` (the columns ``keep`` of each document), ``ends`` (where each
-    document's entries end), ``terms`` (the entries' places in ``words``), ``counts``, ``words`` and
-    ``hashes`` (of the words)."""
+    document's entries end), ``terms`` (the entries' places among the words), ``counts``, ``words``
+    (separated by spaces) and ``hashes`` (of the words). The first three lists of numbers are binary,
+    as 32-bit integers."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, first = WordHasher(lower=False), TaskContext.get().partitionId() << SHARD_BITS
@@ -56,13 +57,14 @@ def term_shards(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
             hashes = np.zeros(len(names), np.uint64)
             hashes[pc.not_equal(names, "").to_numpy(zero_copy_only=False)] = hasher(names)[0]
             ends = np.searchsorted(row, np.arange(batch.num_rows), "right")
-            lists = [batch.column("row"), pa.array(ends, pa.int32()), pa.array(term, pa.int32()), pa.array(counts, pa.int32()), names, pa.array(hashes.view(np.int64))]
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
-            yield pa.RecordBatch.from_arrays([pa.array([shard]), *lists], ["shard", "rows", "ends", "terms", "counts", "words", "hashes"])
+            numbers = [pa.array([x.astype("<i4").tobytes()]) for x in (ends, term, counts)]
+            documents, names, hashes = (pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (batch.column("row"), names, pa.array(hashes.view(np.int64))))
+            columns = [pa.array([shard]), documents, *numbers, pc.binary_join(names, " "), hashes]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "rows", "ends", "terms", "counts", "words", "hashes"])
 
     rows = docs.select(F.struct(*keep).alias("row"), "text")
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(build, f"shard long, rows array<{kind}>, ends array<int>, terms array<int>, counts array<int>, words array<string>, hashes array<long>")
+    return rows.mapInArrow(build, f"shard long, rows array<{kind}>, ends binary, terms binary, counts binary, words string, hashes array<long>")
 
 
 def document_terms(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +72,7 @@ def document_terms(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Dat
 
     The dictionary has a ``code`` for each different ``word`` of all documents. The matrix has one row for
     each shard: ``rows``, ``ends``, ``counts`` as in :func:`term_shards`, and ``terms``, the codes of the
-    entries."""
+    entries as 64-bit integers."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "terms")
     term_shards(docs, keep).write.parquet(folder)
     shards = spark.read.parquet(folder)
@@ -79,16 +81,16 @@ def document_terms(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Dat
 
     def recode(codes: pa.Table, shard: pa.Table) -> pa.Table:
         own = codes.column("code").to_numpy()[np.argsort(codes.column("entry").to_numpy())]
-        terms = pa.array(own[shard.column("terms").combine_chunks().flatten().to_numpy()], pa.int64())
-        return shard.select(["rows", "ends", "counts"]).append_column("terms", pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), terms))
+        terms = own[np.frombuffer(shard.column("terms")[0].as_py(), "<i4")].astype("<i8")
+        return shard.select(["rows", "ends", "counts"]).append_column("terms", pa.array([terms.tobytes()]))
 
     local = shards.select("shard", "rows", "ends", "counts", "terms")
     kind = shards.schema["rows"].dataType.simpleString()
     matrix = coded.groupBy(F.shiftright("entry", PLACE_BITS).alias("shard")).cogroup(local.groupBy("shard"))
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
+    words = shards.select("shard", F.posexplode(F.split("words", " ")).alias("place", "word"))
     words = words.select(F.shiftleft("shard", PLACE_BITS).bitwiseOR(F.col("place")).alias("code"), "word").where("word <> ''")
     dictionary = words.join(coded.where("entry = code").select("code"), "code")
-    return matrix.applyInArrow(recode, f"rows {kind}, ends array<int>, counts array<int>, terms array<long>"), dictionary
+    return matrix.applyInArrow(recode, f"rows {kind}, ends binary, counts binary, terms binary"), dictionary
 
 
 def word_statistics(matrix: DataFrame) -> DataFrame:
@@ -98,8 +100,8 @@ def word_statistics(matrix: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 shard = batch.slice(i, 1)
-                sums = np.concatenate([[0], np.cumsum(shard.column("counts").flatten().to_numpy(), dtype=np.int64)])
-                ends = np.concatenate([[0], shard.column("ends").flatten().to_numpy()])
+                counts, ends = (np.frombuffer(shard.column(c)[0].as_py(), "<i4").astype(np.int64) for c in ("counts", "ends"))
+                sums, ends = np.append(0, np.cumsum(counts)), np.append(0, ends)
                 yield pa.RecordBatch.from_arrays([shard.column("rows").flatten(), pa.array(np.diff(sums[ends])), pa.array(np.diff(ends))], ["row", "n_words", "n_distinct"])
 
     kind = matrix.schema["rows"].dataType.elementType.simpleString()

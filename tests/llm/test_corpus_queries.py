@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from skein.llm import filter_audit, language_profiles, lexical_search
@@ -123,8 +124,9 @@ def test_matrix_shards_share_one_dictionary(spark, docs, rows, monkeypatch):
     words, found, shards = {r.code: r.word for r in dictionary.collect()}, {}, matrix.collect()
     assert len(shards) > 10 and len(set(words.values())) == len(words)
     for shard in shards:
-        for row, start, end in zip(shard.rows, [0, *shard.ends], shard.ends):
-            found[row.doc_id] = {words[t]: n for t, n in zip(shard.terms[start:end], shard.counts[start:end])}
+        ends, counts, terms = np.frombuffer(shard.ends, "<i4"), np.frombuffer(shard.counts, "<i4"), np.frombuffer(shard.terms, "<i8")
+        for row, start, end in zip(shard.rows, [0, *ends], ends):
+            found[row.doc_id] = {words[t]: n for t, n in zip(terms[start:end], counts[start:end])}
     assert found == {i: Counter(WORD.findall(text or "")) for i, text, *_ in rows}
 
 
