@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.llm.words import WordHasher, small_batches
+from skein.llm.words import small_batches
 from skein.runtime import ensure_checkpoint_dir, run_folder
 
 BREAKS = r"[\x20\x09-\x0D]+"
@@ -39,12 +39,11 @@ def term_shards(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Shards of the document-term matrix of ``docs`` (``text``), each with word codes of its own.
 
     ``shard`` (its number), ``rows`` (the columns ``keep`` of each document), ``ends`` (where each
-    document's entries end), ``terms`` (the entries' places among the words), ``counts``, ``words``
-    (separated by spaces) and ``hashes`` (of the words). The first three lists of numbers are binary,
-    as 32-bit integers."""
+    document's entries end), ``terms`` (the entries' places among the words), ``counts`` and ``words``
+    (separated by spaces). Lists of numbers are binary, as 32-bit integers."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, first = WordHasher(lower=False), TaskContext.get().partitionId() << SHARD_BITS
+        first = TaskContext.get().partitionId() << SHARD_BITS
         for shard, batch in enumerate(small_batches(batches, size=SHARD_BYTES), first):
             split = pc.split_pattern_regex(pc.fill_null(batch.column("text"), ""), BREAKS)
             words = pc.list_flatten(split)
@@ -54,17 +53,14 @@ def term_shards(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
             inside = pc.not_equal(words, "").to_numpy(zero_copy_only=False)  # what a leading or last break leaves
             pairs, counts = np.unique(text[inside] * len(names) + found.indices.to_numpy()[inside], return_counts=True)
             row, term = np.divmod(pairs, max(len(names), 1))
-            hashes = np.zeros(len(names), np.uint64)
-            hashes[pc.not_equal(names, "").to_numpy(zero_copy_only=False)] = hasher(names)[0]
             ends = np.searchsorted(row, np.arange(batch.num_rows), "right")
             numbers = [pa.array([x.astype("<i4").tobytes()]) for x in (ends, term, counts)]
-            documents, names, hashes = (pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (batch.column("row"), names, pa.array(hashes.view(np.int64))))
-            columns = [pa.array([shard]), documents, *numbers, pc.binary_join(names, " "), hashes]
-            yield pa.RecordBatch.from_arrays(columns, ["shard", "rows", "ends", "terms", "counts", "words", "hashes"])
+            documents, names = (pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (batch.column("row"), names))
+            yield pa.RecordBatch.from_arrays([pa.array([shard]), documents, *numbers, pc.binary_join(names, " ")], ["shard", "rows", "ends", "terms", "counts", "words"])
 
     rows = docs.select(F.struct(*keep).alias("row"), "text")
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(build, f"shard long, rows array<{kind}>, ends binary, terms binary, counts binary, words string, hashes array<long>")
+    return rows.mapInArrow(build, f"shard long, rows array<{kind}>, ends binary, terms binary, counts binary, words string")
 
 
 def document_terms(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -74,10 +70,11 @@ def document_terms(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Dat
     each shard: ``rows``, ``ends``, ``counts`` as in :func:`term_shards`, and ``terms``, the codes of the
     entries as 64-bit integers."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "terms")
-    term_shards(docs, keep).write.parquet(folder)
+    term_shards(docs, keep).write.option("compression", "zstd").parquet(folder)
     shards = spark.read.parquet(folder)
-    entries = shards.select("shard", F.posexplode("hashes").alias("place", "hash")).select(F.shiftleft("shard", PLACE_BITS).bitwiseOR(F.col("place")).alias("entry"), "hash")
-    coded = entries.select("entry", F.min("entry").over(Window.partitionBy("hash")).alias("code"))
+    words = shards.select("shard", F.posexplode(F.split("words", " ")).alias("place", "word"))
+    words = words.select(F.shiftleft("shard", PLACE_BITS).bitwiseOR(F.col("place")).alias("entry"), "word")
+    coded = words.select("entry", F.min("entry").over(Window.partitionBy(F.xxhash64("word"))).alias("code"))
 
     def recode(codes: pa.Table, shard: pa.Table) -> pa.Table:
         own = codes.column("code").to_numpy()[np.argsort(codes.column("entry").to_numpy())]
@@ -87,9 +84,7 @@ def document_terms(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Dat
     local = shards.select("shard", "rows", "ends", "counts", "terms")
     kind = shards.schema["rows"].dataType.simpleString()
     matrix = coded.groupBy(F.shiftright("entry", PLACE_BITS).alias("shard")).cogroup(local.groupBy("shard"))
-    words = shards.select("shard", F.posexplode(F.split("words", " ")).alias("place", "word"))
-    words = words.select(F.shiftleft("shard", PLACE_BITS).bitwiseOR(F.col("place")).alias("code"), "word").where("word <> ''")
-    dictionary = words.join(coded.where("entry = code").select("code"), "code")
+    dictionary = words.where("word <> ''").join(coded.where("entry = code"), "entry").select("code", "word")
     return matrix.applyInArrow(recode, f"rows {kind}, ends binary, counts binary, terms binary"), dictionary
 
 
