@@ -38,11 +38,16 @@ def status(value: Column | str) -> Column:
     return _digits(F.regexp_extract(value, STATUS_PATTERN, 1), "int")
 
 
-def request_hour(value: Column | str) -> Column:
-    """The full UTC hour of the time in the line; NULL without one or when it is no real time."""
+def request_time(value: Column | str) -> Column:
+    """The instant of the time in the line; NULL without one or when it is no real time."""
     value = F.col(value) if isinstance(value, str) else value
     text = F.regexp_extract(value, TIMESTAMP_PATTERN, 1)
-    seconds = F.unix_timestamp(F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+    return F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+
+
+def request_hour(value: Column | str) -> Column:
+    """The full UTC hour of the time in the line; NULL without one or when it is no real time."""
+    seconds = F.unix_timestamp(request_time(value))
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.operators.lookup import attach_names, attach_names_to_few
 from skein.operators.ranking import grouped_count, top_k
+from skein.runtime import ensure_checkpoint_dir
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
@@ -58,3 +59,31 @@ def ratings_by_user(ratings: DataFrame) -> DataFrame:
     count; jobs that only need pairs use the bounded chunks of the similarity module."""
     entry = F.struct(F.col("item_id"), F.col("rating"))
     return ratings.groupBy("user_id").agg(F.sort_array(F.collect_list(entry)).alias("ratings"))
+
+
+def ratings_with_history(ratings: DataFrame) -> DataFrame:
+    """Every rating row with the number and mean of the item's earlier ratings (``earlier_ratings``,
+    ``earlier_mean``): those with a smaller ``ts`` that have a rating. The mean is NULL without any.
+
+    An item's ratings are summed for each moment and the moments dealt out in order, so that a popular item spans
+    several tasks. Each task adds up its own moments; what earlier tasks counted of the same item is added
+    afterwards. Only the first item of a task can have begun in an earlier one, so that table has at most one row
+    for each task."""
+    ensure_checkpoint_dir(ratings.sparkSession)
+    moments = ratings.groupBy("item_id", "ts").agg(F.count("rating").alias("_n"), F.coalesce(F.sum("rating"), F.lit(0.0)).alias("_sum"))
+    placed = moments.repartitionByRange("item_id", "ts").withColumn("_part", F.spark_partition_id()).checkpoint()
+
+    def before(*keys: str, order: str) -> list[Column]:
+        window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.sum("_n").over(window), F.sum("_sum").over(window)]
+
+    n, total = before("_part", "item_id", order="ts")
+    local = placed.select("item_id", "ts", "_part", n.alias("_own_n"), total.alias("_own_sum"))
+    n, total = before("item_id", order="_part")
+    carried = placed.groupBy("item_id", "_part").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
+    carried = carried.select("item_id", "_part", n.alias("_past_n"), total.alias("_past_sum")).where("_past_n IS NOT NULL")
+    sums = local.join(F.broadcast(carried), ["item_id", "_part"], "left")
+    count = F.coalesce("_own_n", F.lit(0)) + F.coalesce("_past_n", F.lit(0))
+    total = F.coalesce("_own_sum", F.lit(0.0)) + F.coalesce("_past_sum", F.lit(0.0))
+    history = sums.select("item_id", "ts", count.alias("earlier_ratings"), F.try_divide(total, count).alias("earlier_mean"))
+    return ratings.join(history, ["item_id", "ts"]).select("user_id", "item_id", "rating", "ts", "earlier_ratings", "earlier_mean")

@@ -17,13 +17,14 @@ rows are derived afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators.lookup import attach_names, attach_names_to_few
 from skein.operators.ranking import add_ordinal, rank_within_groups, top_k
 from skein.runtime import ensure_checkpoint_dir
 from skein.operators.skew import HOT_GROUP_ROWS, PARTS, SALT, hot_groups, salted_join, split_rows
+from skein.sources.versions import latest_version, write_version_tables
 
 CHUNK_ROWS = 4096
 PAIR_COLUMNS = ["user_id", "item_a", "item_b", "rating_a", "rating_b"]
@@ -323,3 +324,58 @@ def similar_by_title(report: DataFrame, title: DataFrame, min_n: int = 500) -> D
     return kept.select("score", "similar_title", "n").orderBy(
         F.col("score").asc(), F.col("similar_title").asc_nulls_first(), F.col("n").asc()
     )
+
+
+PAIR_SUMS = ("xy", "xx", "yy", "n")
+ENTRY_SUMS = ("rows", "total", "squares")
+
+
+def pairs_with_new_rows(entries: DataFrame, max_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """(item_a, item_b, xy, xx, yy, n): sums over the pairs of rows of which at least one is new.
+
+    ``entries`` has one row for each ``user_id`` and ``item_id`` with the sums ``ENTRY_SUMS`` of the rows
+    ``known`` before and of ``every`` row. For items a < b of one user, the new rows of a pair with all rows of b, and
+    the new rows of b with the known ones of a. So only entries with new rows look for partners, and two known
+    rows never meet."""
+    own = F.struct(*[(F.col(f"every.{c}") - F.col(f"known.{c}")).alias(c) for c in ENTRY_SUMS])
+    added = entries.where("every.rows > known.rows").select("user_id", F.col("item_id").alias("_item"), own.alias("own"))
+    touched = entries.join(added.select("user_id").distinct(), "user_id", "left_semi")
+    met = salted_join(touched, added, ["user_id"], ["item_id"], max_rows).where(F.col("item_id") != F.col("_item"))
+    first = F.col("_item") < F.col("item_id")
+    met = met.select("_item", "item_id", first.alias("_first"), "own", F.when(first, F.col("every")).otherwise(F.col("known")).alias("other")).where("other.rows > 0")
+    own, other = F.col("own"), F.col("other")
+    squares, counted = own["squares"] * other["rows"], own["rows"] * other["squares"]
+    return met.groupBy(F.least("_item", "item_id").alias("item_a"), F.greatest("_item", "item_id").alias("item_b")).agg(
+        F.sum(own["total"] * other["total"]).alias("xy"),
+        F.sum(F.when(F.col("_first"), squares).otherwise(counted)).alias("xx"),
+        F.sum(F.when(F.col("_first"), counted).otherwise(squares)).alias("yy"),
+        F.sum(own["rows"] * other["rows"]).alias("n"),
+    )
+
+
+def extend_similarity(ratings: DataFrame, state_dir: str, max_rows: int = HOT_GROUP_ROWS) -> None:
+    """Add a load of new ``ratings`` to the item similarities saved under ``state_dir``, which may be empty.
+
+    The state holds the sums of each pair of items, and for each user and item the sums of the ratings. It is
+    committed as a whole, so a load that was stopped can be repeated. :func:`saved_similarity` reads the scores."""
+    spark = ratings.sparkSession
+    ensure_checkpoint_dir(spark)
+    state = latest_version(spark, state_dir)
+    new = user_item_sums(ratings).select("user_id", "item_id", *ENTRY_SUMS, F.lit(0).alias("_old"))
+    if state:
+        new = new.unionByName(spark.read.parquet(f"{state[1]}/entries").withColumn("_old", F.lit(1)))
+    sums = {name: F.struct(*[F.sum(F.col(c) * factor).alias(c) for c in ENTRY_SUMS]) for name, factor in (("known", F.col("_old")), ("every", F.lit(1)))}
+    entries = new.groupBy("user_id", "item_id").agg(*[column.alias(name) for name, column in sums.items()]).checkpoint()
+    pairs = pairs_with_new_rows(entries, max_rows).withColumn("n_added", F.col("n"))
+    if state:
+        saved = spark.read.parquet(f"{state[1]}/pairs").withColumn("n_added", F.lit(0))
+        pairs = saved.unionByName(pairs).groupBy("item_a", "item_b").agg(*[F.sum(c).alias(c) for c in (*PAIR_SUMS, "n_added")])
+    write_version_tables({"entries": entries.select("user_id", "item_id", "every.*"), "pairs": pairs}, state_dir, state[0] + 1 if state else 0)
+
+
+def saved_similarity(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(item_a, item_b, score, n, n_added) from the newest state of :func:`extend_similarity`: the same scores as
+    :func:`item_similarity` over all loads. ``n_added`` counts the row pairs that the last load brought."""
+    pairs = spark.read.parquet(f"{latest_version(spark, state_dir)[1]}/pairs")
+    score = F.coalesce(F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy")), F.lit(0.0))
+    return pairs.select("item_a", "item_b", score.alias("score"), "n", F.col("n_added").cast("bigint").alias("n_added"))

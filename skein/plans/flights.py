@@ -24,6 +24,19 @@ TOP_DELAY_AIRPORTS_SQL = """
 SELECT origin, count(*) AS cnt FROM flights WHERE year >= 2000 AND dep_delay >= 15
 GROUP BY origin ORDER BY cnt DESC, origin LIMIT 10
 """
+FLIGHTS_NEAR_CANCELLATIONS_SQL = """
+WITH f AS (
+  SELECT *, TRY_CAST(printf('%04d-%02d-%02d', year, month, day_of_month) AS TIMESTAMP) + to_minutes(crs_dep_time // 100 * 60 + crs_dep_time % 100) AS departure
+  FROM flights WHERE crs_dep_time BETWEEN 0 AND 2400 AND crs_dep_time % 100 < 60
+), c AS (SELECT origin, departure AS gone, count(*) AS n FROM f WHERE cancelled = 1 GROUP BY ALL),
+d AS (SELECT DISTINCT origin, departure FROM f WHERE cancelled = 0),
+near AS (
+  SELECT d.origin, d.departure, sum(c.n)::BIGINT AS cancellations, min(abs(date_diff('minute', gone, departure)))::INTEGER AS nearest_minutes
+  FROM d JOIN c ON c.origin = d.origin AND gone BETWEEN departure - INTERVAL 60 MINUTE AND departure + INTERVAL 60 MINUTE GROUP BY ALL
+)
+SELECT carrier, flight_num, origin, dest, departure, dep_delay, cancellations, nearest_minutes
+FROM f JOIN near USING (origin, departure) WHERE cancelled = 0
+"""
 TOP_LONG_DELAY_AIRPORTS_SQL = """
 SELECT origin, count(*) AS total_delays FROM flights WHERE year >= 2000 AND dep_delay > 60
 GROUP BY origin ORDER BY total_delays DESC, origin LIMIT 10
@@ -165,3 +178,8 @@ def run_flight_report(
 
 def flight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_flight_report(spark, f"{tables_dir.rstrip('/')}/flights.parquet", run_folder(spark, "flight_report"))
+
+
+def flights_near_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures within an hour of a cancelled flight at the same airport."""
+    return ops.flights_near_cancellations(table(spark, tables_dir, "flights"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import graph as ops
+from skein.operators import structure
 from skein.runtime import run_folder, table
 from skein.sources.text import parse_adjacency, parse_vertex_names
 
@@ -94,6 +95,11 @@ steps AS (SELECT unnest(ids) AS id, generate_subscripts(ids, 1) - 1 AS step FROM
 SELECT CAST(step AS INTEGER) AS step, id, (SELECT arg_min_null(name, line_id) FROM names WHERE names.id = steps.id) AS name
 FROM steps ORDER BY step
 """
+GRAPH_TRIANGLES_SQL = f"""
+WITH {_TOKENS}, l AS (SELECT DISTINCT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+t AS (SELECT x.a AS id, count(*) AS n FROM l x JOIN l y ON y.a = x.a AND x.b < y.b JOIN l z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT v.id, (SELECT count(*) FROM l WHERE l.a = v.id) AS links, coalesce(t.n, 0) AS triangles FROM vertices v LEFT JOIN t ON t.id = v.id
+"""
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,3 +191,28 @@ def separation_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     on_path = lines.join(F.broadcast(path.select("id")), "id", "left_semi")  # at most MAX_DEPTH + 1 vertices
     names = on_path.groupBy("id").agg(F.min_by("name", "line_id").alias("name"))
     return path.join(names, "id", "left").select("step", "id", "name").orderBy("step")
+
+
+def _whole_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = _lines(spark, tables_dir)
+    return ops.vertices_from_lines(lines), ops.edges_from_lines(lines)
+
+
+def vertex_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every vertex by that of the vertices with edges to it."""
+    return structure.vertex_rank(*_whole_graph(spark, tables_dir), run_folder(spark, "vertex_rank"))
+
+
+def graph_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of every vertex and triangles through it."""
+    return structure.triangle_counts(*_whole_graph(spark, tables_dir), run_folder(spark, "triangles"))
+
+
+def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vertices that reach one another along edges."""
+    return structure.strong_components(*_whole_graph(spark, tables_dir), run_folder(spark, "components"))
+
+
+def vertex_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep every vertex lies in the dense core of the graph."""
+    return structure.vertex_cores(*_whole_graph(spark, tables_dir), run_folder(spark, "cores"))

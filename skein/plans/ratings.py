@@ -9,6 +9,10 @@ from skein.runtime import run_folder, table
 from skein.sources.sinks import write_keyed_json
 from skein.sources.text import read_keyed_json
 
+RATING_AGAINST_HISTORY_SQL = """
+SELECT user_id, item_id, rating, ts, count(rating) OVER w AS earlier_ratings, avg(rating) OVER w AS earlier_mean
+FROM ratings WINDOW w AS (PARTITION BY item_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
 RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS count FROM ratings GROUP BY rating ORDER BY rating NULLS FIRST"
 ITEM_POPULARITY_SQL = "SELECT item_id, count(*) AS count FROM ratings GROUP BY item_id"
 ITEMS_BY_POPULARITY_SQL = """
@@ -91,3 +95,8 @@ def run_saved_popularity(spark: SparkSession, ratings: DataFrame, titles: DataFr
 
 def write_text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_saved_popularity(spark, _ratings(spark, tables_dir), _titles(spark, tables_dir), run_folder(spark, "popularity"))
+
+
+def rating_against_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating beside the number and mean of the item's earlier ones."""
+    return ops.ratings_with_history(_ratings(spark, tables_dir))

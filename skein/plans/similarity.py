@@ -84,6 +84,13 @@ SELECT item_id, CAST(rank AS INTEGER) AS rank, similar_item_id, score, n FROM (
 ) WHERE rank <= 10
 """
 )
+INCREMENTAL_ITEM_SIMILARITY_SQL = """
+WITH r AS (SELECT user_id, item_id, rating, ts >= 1538352000 AS late FROM ratings WHERE rating IS NOT NULL)
+SELECT a.item_id AS item_a, b.item_id AS item_b,
+       coalesce(sum(a.rating * b.rating) / nullif(sqrt(sum(a.rating * a.rating)) * sqrt(sum(b.rating * b.rating)), 0), 0.0) AS score,
+       count(*) AS n, count(*) FILTER (a.late OR b.late) AS n_added
+FROM r a JOIN r b ON a.user_id = b.user_id AND a.item_id < b.item_id GROUP BY ALL
+"""
 
 REPORT_FIELDS = [("similar_title", "string"), ("score", "double"), ("n", "bigint")]
 
@@ -187,3 +194,11 @@ def pair_similarity_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_items_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.similar_items_all(_ratings(spark, tables_dir))
+
+
+def incremental_item_similarity(spark: SparkSession, tables_dir: str, since: int = 1538352000) -> DataFrame:
+    """Similarities saved from the ratings before ``since`` (Unix seconds), then brought up to date with the rest."""
+    ratings, state = _ratings(spark, tables_dir), run_folder(spark, "similarity_state")
+    for load in (ratings.where(F.col("ts") < since), ratings.where(F.col("ts") >= since)):
+        ops.extend_similarity(load, state)
+    return ops.saved_similarity(spark, state)

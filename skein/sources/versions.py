@@ -21,11 +21,35 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     """Write ``df`` as version ``version`` under ``root`` and commit it; returns the folder."""
     path = f"{root}/version={version}/attempt={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    entry = df.sparkSession.createDataFrame([(version, path)], COMMIT_SCHEMA)
+    return _commit(df.sparkSession, root, version, path)
+
+
+def write_version_tables(tables: dict[str, DataFrame], root: str, version: int) -> str:
+    """Write several tables as one version, each in a folder of its name, and commit them together."""
+    path = f"{root}/version={version}/attempt={uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    return _commit(df.sparkSession, root, version, path)
+
+
+def _commit(spark: SparkSession, root: str, version: int, path: str) -> str:
+    entry = spark.createDataFrame([(version, path)], COMMIT_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return path
 
 
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folder of every committed version, ascending. A version that was committed again after a stop
+    counts once."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
+        return {r["version"]: r["path"] for r in commits.groupBy("version").agg(F.min("path").alias("path")).orderBy("version").collect()}
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+
+
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """(version, folder) of the newest committed version, or None before the first."""
     try:

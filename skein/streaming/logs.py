@@ -71,10 +71,10 @@ def stream_access_log(
         .option("checkpointLocation", checkpoint_dir)
         .option("path", output_dir)
     )
-    return _triggered(writer, available_now, processing_time).start()
+    return trigger(writer, available_now, processing_time).start()
 
 
-def _triggered(writer: DataStreamWriter, available_now: bool, processing_time: str | None) -> DataStreamWriter:
+def trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None) -> DataStreamWriter:
     """Run at an interval, or once over what has arrived, or else as fast as lines come until
     stopped."""
     if processing_time:
@@ -150,7 +150,7 @@ def publish_complete(
         writer = writer.format(sink)
     else:
         raise ValueError(f"unknown sink {sink!r}; expected 'versions', 'memory' or 'console'")
-    return _triggered(writer, available_now, processing_time).start()
+    return trigger(writer, available_now, processing_time).start()
 
 
 def read_status_counts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -56,6 +56,10 @@ CASES = {
     "similarity_report": (similarity.similarity_report, similarity.SIMILARITY_REPORT_SQL),
     "similarity_report_descending": (similarity.similarity_report_descending, similarity.SIMILARITY_REPORT_DESCENDING_SQL),
     "pair_similarity_metrics": (similarity.pair_similarity_metrics, similarity.PAIR_SIMILARITY_METRICS_SQL),
+    "incremental_item_similarity": (similarity.incremental_item_similarity, similarity.INCREMENTAL_ITEM_SIMILARITY_SQL),
+    "graph_triangles": (graph.graph_triangles, graph.GRAPH_TRIANGLES_SQL),
+    "flights_near_cancellations": (flights.flights_near_cancellations, flights.FLIGHTS_NEAR_CANCELLATIONS_SQL),
+    "rating_against_history": (ratings.rating_against_history, ratings.RATING_AGAINST_HISTORY_SQL),
     "separation_path": (graph.separation_path, graph.SEPARATION_PATH_SQL),
     "write_text_round_trip": (ratings.write_text_round_trip, ratings.ITEMS_BY_POPULARITY_SQL),
     "similar_items_all": (similarity.similar_items_all, similarity.SIMILAR_ITEMS_ALL_SQL),

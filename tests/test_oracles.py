@@ -14,6 +14,9 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 ODD_SUBSET = [
+    "incremental_item_similarity",
+    "flights_near_cancellations",
+    "rating_against_history",
     "top_delay_airports",
     "flight_report",
     "vertex_degree",

@@ -8,7 +8,7 @@ import pytest
 from tests.cases import CASES
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
-SKIP = {"flight_report", "friends_by_age_report", "similarity_report", "similarity_report_descending", "separation_path", "write_text_round_trip",
+SKIP = {"incremental_item_similarity", "graph_triangles", "flight_report", "friends_by_age_report", "similarity_report", "similarity_report_descending", "separation_path", "write_text_round_trip",
         "similar_items_with_saved_scores", "holdout_per_user", "kfold_split", "rating_split_sets",
         "bfs_seed_state", "bfs_iteration", "bfs_distances", "bfs_level_sizes", "degrees_of_separation",
         "linreg_coefficients"}
