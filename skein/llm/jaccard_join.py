@@ -11,6 +11,10 @@ Elements are ordered by how common they are, so widely shared passages come last
 long lists. Documents with equal sets are one node. In each list the smallest document is
 compared with the others first; afterwards only pairs that are not yet connected need comparing,
 which keeps a group of thousands of near copies from being compared pair by pair.
+
+Documents just short of being alike to a large group would still meet all of it. But what a document shares
+with any other is at most what it doesn't have alone, and that bounds the size of a partner. Most such
+documents have too much of their own for any partner in their lists and leave them unpaired.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ MOST = 2**31 - 1  # a fuller bucket counts as so full
 MAX_SIZE = 4096  # larger sets share the last bin of the size histogram
 PROFILE = 128  # buckets in which a set's elements are counted, to rule out pairs cheaply
 BROADCAST_ROWS = 1_000_000
+LONG_LIST = 32  # documents; in longer lists not every two are paired
+ROUNDS = 2  # of dropping documents that no other in their lists can be similar to
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -187,6 +193,50 @@ def similar_pairs(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataF
     return both.where(_similar(shared, F.size("left"), F.size("right"))).select("a", "b").distinct()
 
 
+def _open(lists: DataFrame) -> DataFrame:
+    """The inverted ``lists`` with documents of several components: with ``least``, the size of the smallest set in the
+    list, and ``length``, the number of its documents."""
+    shared = lists.groupBy("entry").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.min("n").alias("least"), F.count("*").alias("length"))
+    return lists.join(shared.where("_low <> _high").select("entry", "least", "length"), "entry")
+
+
+def without_loners(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Inverted ``lists`` (``entry``, ``node``, ``n``, ``component``) without documents that no other in them can be similar to;
+    ``most`` is the size up to which a set can be similar to that of the row.
+
+    Similar sets of n and m elements share at least 4/9 of n + m of them (for 80 %). A document shares no more
+    elements than those that it doesn't have alone among all documents listed, which bounds m. What others
+    had in common with a dropped document alone is then theirs alone, so this is done ``ROUNDS`` times."""
+    sets = shingle_sets(docs, lists.select(F.col("node").alias("doc_id")).distinct()).distinct().checkpoint()
+    sets = sets.select(F.col("doc_id").alias("node"), "shingles")
+    for _ in range(ROUNDS):
+        elements = sets.select("node", F.explode("shingles").alias("shingle"))
+        alone = elements.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("_last")).where("node = _last")
+        alone = alone.groupBy("node").agg(F.count("*").alias("alone"))
+        common = F.col("n") - F.coalesce("alone", F.lit(0))
+        most = F.floor(common * (100 + MIN_PERCENT) / MIN_PERCENT) - F.col("n")
+        bounded = lists.join(alone, "node", "left").select("entry", "node", "n", "component", most.alias("most"))
+        smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * MIN_PERCENT / 100))
+        left = _open(bounded).where(F.col("most") >= smallest).drop("least", "length")
+        lists = _open(left).select("entry", "node", "n", "component", "most").checkpoint()
+        sets = sets.join(lists.select("node").distinct(), "node", "left_semi")
+    return lists
+
+
+def unconnected_pairs(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of documents in one of the ``lists`` (``entry``, ``node``, ``n``, ``component``) that belong to
+    different components and may yet be similar. Lists of more than ``LONG_LIST`` documents lose those of
+    :func:`without_loners` first; in shorter ones every two meet."""
+    listed = _open(lists).checkpoint()
+    long = without_loners(docs, listed.where(F.col("length") > LONG_LIST).drop("least", "length"))
+    short = listed.where(F.col("length") <= LONG_LIST).select("entry", "node", "n", "component", F.lit(MOST).cast("long").alias("most"))
+    left = short.unionByName(long)
+    right = left.select("entry", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("_other"), F.col("most").alias("_most"))
+    fits = (F.col("n") * 100 >= F.col("m") * MIN_PERCENT) & (F.col("m") * 100 >= F.col("n") * MIN_PERCENT) & (F.col("m") <= F.col("most")) & (F.col("n") <= F.col("_most"))
+    met = left.join(right, "entry").where((F.col("component") < F.col("_other")) & fits)
+    return met.select(F.col("node").alias("a"), "b").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``): n_shingles, the size of its set of five-word
     shingles, and component_id, the smallest ``doc_id`` reachable over links. Two documents link
@@ -210,12 +260,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = similar_pairs(docs, signed, lists.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().checkpoint()).checkpoint()
     components = connected_components(links)
     placed = lists.join(components, "node", "left").select("entry", "node", "n", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("entry").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high").select("entry")
-    open_lists = placed.join(split, "entry", "left_semi").checkpoint()
-    other = open_lists.select("entry", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("_other"))
-    fits = (F.col("n") * 100 >= F.col("m") * MIN_PERCENT) & (F.col("m") * 100 >= F.col("n") * MIN_PERCENT)
-    left = open_lists.join(other, "entry").where((F.col("component") < F.col("_other")) & fits)
-    rest = left.select(F.col("node").alias("a"), "b").distinct().join(links, ["a", "b"], "left_anti").checkpoint()
+    rest = unconnected_pairs(docs, placed).join(links, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         components = connected_components(links.union(similar_pairs(docs, signed, rest)))
 

@@ -277,3 +277,27 @@ def test_archive_derivatives_undo_http_codings():
         assert conversion[8] == "A\nOne\ntwo", fields
         assert "title: A\r\n" in metadata[8] and "outlink: /x\r\n" in metadata[8]
         assert conversion[6] == warc.digest(body)
+
+
+def test_documents_just_short_of_being_alike_are_not_paired(spark, monkeypatch):
+    """2,000 texts that share 70 to 79 % of their shingles with 300 near copies of one text."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(400)]
+
+    def edited(i, changes):
+        words = list(base)
+        for place in rng.sample(range(4, 396, 5), changes):  # each changes five shingles of its own
+            words[place] = f"own{i}-{place}"
+        return " ".join(words)
+
+    texts = [edited(i, rng.randint(1, 4)) for i in range(300)] + [edited(i, rng.randint(15, 17)) for i in range(300, 2300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pairs, made = jaccard_join.unconnected_pairs, []
+    monkeypatch.setattr(jaccard_join, "unconnected_pairs", lambda *a: made.append(pairs(*a).checkpoint()) or made[-1])
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()}
+    assert made[0].count() < 2300
+    assert all(found[i] == 0 for i in range(300))
+    own = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in enumerate(t.split() for t in texts)}
+    for i in rng.sample(range(300, 2300), 40):
+        linked = any(100 * len(own[i] & own[j]) >= 80 * len(own[i] | own[j]) for j in own if j != i)
+        assert linked == (found[i] != i)
