@@ -144,14 +144,14 @@ class SearchEdges:
 def prepare_edges(
     edges: DataFrame, work_dir: str, hot_source_edges: int = HOT_SOURCE_EDGES
 ) -> Iterator[SearchEdges]:
-    """Write the edges once as a table bucketed by (``src``, salt) under ``work_dir``.
+    """Write the different edges once as a table bucketed by (``src``, salt) under ``work_dir``.
 
     Every hop then joins the frontier against the buckets in place: only the frontier is
     shuffled, never the edges again, and a hub's edges are spread over many buckets
     instead of one. One file per bucket. The table is an external one registered for this
     search only; leaving the block drops the catalog entry and keeps the files."""
     spark = edges.sparkSession
-    edges = edges.select("src", "dst")
+    edges = edges.select("src", "dst").distinct()
     # One job: the number of edges (for the bucket count) and the largest out-degree
     # (whether any source needs splitting at all).
     per_source = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))

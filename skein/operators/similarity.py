@@ -206,7 +206,9 @@ def neighbours_of(
     """(item_id, score, n) of every item co-rated with ``item_id``, computed only from the
     users who rated that item: their other items join the anchor on user, hot users
     split across tasks, and are summed per partner item."""
-    entries = user_item_sums(ratings).select("user_id", "item_id", F.struct("rows", "total", "squares").alias("y"))
+    raters = rated(ratings).where(F.col("item_id") == F.lit(item_id)).select("user_id").distinct()
+    theirs = user_item_sums(ratings.join(raters, "user_id", "left_semi"))
+    entries = theirs.select("user_id", "item_id", F.struct("rows", "total", "squares").alias("y"))
     anchor = entries.where(F.col("item_id") == F.lit(item_id)).select("user_id", F.col("y").alias("x"))
     others = entries.where(F.col("item_id") != F.lit(item_id))
     pairs = salted_join(others, anchor, ["user_id"], ["item_id"], max_rows)

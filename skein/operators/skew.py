@@ -2,8 +2,8 @@
 
 A key (a user, an item, a station) may own a large share of all rows. The helpers here
 find such groups with a cheap pre-aggregation and split them into ``parts`` sub-groups of
-at most ``max_rows`` rows each. The table of hot groups has at most
-``total_rows / max_rows`` rows, which is the bound that makes broadcasting it safe.
+at most ``max_rows`` rows each. Only the ``MOST_SPLIT`` largest groups are split, which bounds the table
+of hot groups that every task receives; the next largest holds less than one in ``MOST_SPLIT`` of all rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # Groups with more rows than this are split; each part holds about this many rows.
 HOT_GROUP_ROWS = 1 << 20
 
+MOST_SPLIT = 100_000
+
 PARTS = "_parts"
 SALT = "_salt"
 
@@ -32,8 +34,9 @@ def hot_groups(df: DataFrame, keys: Sequence[str], max_rows: int = HOT_GROUP_ROW
 
 
 def with_parts(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Attach ``_parts`` (NULL for ordinary groups) from a hot-group table."""
-    return df.join(F.broadcast(hot), list(keys), "left")
+    """Attach ``_parts`` (NULL for ordinary groups) from a hot-group table, for its ``MOST_SPLIT`` largest groups."""
+    largest = hot.orderBy(F.col(PARTS).desc(), *keys).limit(MOST_SPLIT)  # the same ones wherever the table is used
+    return df.join(F.broadcast(largest), list(keys), "left")
 
 
 def split_rows(df: DataFrame, spread_cols: Sequence[str]) -> DataFrame:

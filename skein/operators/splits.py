@@ -4,7 +4,7 @@ Rating splits follow a total order of the rows, (ts, user_id, item_id, rating wi
 first); rows equal in all four are interchangeable, so results do not depend on which of
 them comes first. Positions are computed without a single-partition window: per-user
 positions use the hot-group aware ranking, global positions the range-partitioned
-ordinal of :mod:`skein.operators.ranking`.
+ordinal of :mod:`skein.operators.ranking`. A cap on test rows is a border value, found by counting.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from skein.operators.ranking import add_ordinal, rank_within_groups
 from skein.operators.skew import HOT_GROUP_ROWS
 from skein.runtime import ensure_checkpoint_dir
 
+BINS = 4096
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
 
@@ -29,13 +30,40 @@ def user_order() -> list[Column]:
     return [F.col("ts").asc(), F.col("item_id").asc(), F.col("rating").asc_nulls_first()]
 
 
-def _capped(candidates: DataFrame, max_test: int, name: str, order: list[Column]) -> DataFrame:
-    """'test' for the first ``max_test`` candidates in ``order`` (all when max_test <= 0),
-    'train' for the rest. The global numbering is only needed when the cap bites."""
+def nth_smallest(df: DataFrame, column: str, n: int) -> tuple[int, int]:
+    """Value of the ``n``-th smallest row in a whole-number ``column``, and the number of rows below that value.
+
+    Rows are counted in ``BINS`` equal ranges, then within the range that holds the n-th, and so on. Nothing
+    is sorted, and six passes are enough for any 64-bit numbers."""
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    below = 0
+    while low < high:
+        width = (high - low) // BINS + 1
+        place = F.expr(f"({column} - {low}L) div {width}L")
+        for found, rows in sorted(df.where(F.col(column).between(low, high)).groupBy(place).count().collect()):  # BINS rows
+            if below + rows >= n:
+                break
+            below += rows
+        low, high = low + found * width, min(high, low + (found + 1) * width - 1)
+    return low, below
+
+
+def _capped(candidates: DataFrame, max_test: int, name: str, order: list[str]) -> DataFrame:
+    """'test' for the first ``max_test`` candidates by the columns ``order``, NULL first (all when max_test <= 0), 'train'
+    for the rest. ``order`` must tell any two rows apart; its first column holds whole numbers.
+
+    The last row that is 'test' marks the border. It is looked for among the rows that share its first column."""
     if max_test <= 0 or candidates.count() <= max_test:
         return candidates.withColumn(name, F.lit("test"))
-    numbered = add_ordinal(candidates, order, "_c")
-    return numbered.withColumn(name, F.when(F.col("_c") < F.lit(max_test), "test").otherwise("train")).drop("_c")
+    columns = candidates.columns
+    candidates = candidates.withColumn("_first", F.coalesce(order[0], F.lit(-1 << 61)))
+    value, below = nth_smallest(candidates, "_first", max_test)
+    rest = F.struct(F.lit(0).alias("_"), *order[1:])
+    tied = candidates.where(F.col("_first") == value).select(rest.alias("_rest")).orderBy("_rest").limit(max_test - below)
+    last = tied.agg(F.max("_rest")).first()[0]
+    border = F.struct(F.lit(0).alias("_"), *[F.lit(last[c]).cast(candidates.schema[c].dataType).alias(c) for c in order[1:]])
+    within = (F.col("_first") < value) | ((F.col("_first") == value) & (rest <= border))
+    return candidates.select(*columns, F.when(within, "test").otherwise("train").alias(name))
 
 
 def holdout_per_user(
@@ -53,7 +81,7 @@ def holdout_per_user(
     # instead of ranking again.
     positioned = rank_within_groups(rows, ["user_id"], user_order(), stop, "_p", max_group_rows).checkpoint()
     is_candidate = F.col("_p").between(start, stop)
-    candidates = _capped(positioned.where(is_candidate), max_test, "split", rating_order())
+    candidates = _capped(positioned.where(is_candidate), max_test, "split", ["ts", "user_id", "item_id", "rating", "_p"])
     others = positioned.where(~is_candidate | F.col("_p").isNull()).withColumn("split", F.lit("train"))
     return candidates.unionByName(others).select(*RATING_COLUMNS, "split")
 
@@ -98,11 +126,10 @@ def rating_split_sets(
     ensure_checkpoint_dir(ratings.sparkSession)
     positioned = rank_within_groups(rows, ["user_id"], user_order(), 20, "_p", max_group_rows).checkpoint()
     numbered = add_ordinal(positioned, rating_order(), "_o", total="_n").withColumn("fold", _fold(k))
-    by_ordinal = [F.col("_o").asc()]
     in_a = F.col("_p").between(1, 10)
     in_b = F.col("_p").between(11, 20)
-    a = _capped(numbered.where(in_a), max_test, "_ra", by_ordinal).withColumn("_rb", F.lit("train"))
-    b = _capped(numbered.where(in_b), max_test, "_rb", by_ordinal).withColumn("_ra", F.lit("train"))
+    a = _capped(numbered.where(in_a), max_test, "_ra", ["_o"]).withColumn("_rb", F.lit("train"))
+    b = _capped(numbered.where(in_b), max_test, "_rb", ["_o"]).withColumn("_ra", F.lit("train"))
     rest = numbered.where(F.col("_p").isNull() | ~(in_a | in_b)).withColumn("_ra", F.lit("train")).withColumn("_rb", F.lit("train"))
     labelled = a.unionByName(b).unionByName(rest)
 

@@ -8,6 +8,9 @@ stopped and started again with the same checkpoint neither loses nor repeats row
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +24,7 @@ PARSED_SCHEMA = (
     "protocol STRING, status INT, content_size BIGINT"
 )
 COUNTS_SCHEMA = "status INT, count BIGINT"
+STATE_PARTITIONS = 8  # of streams that count by few keys
 HOURLY_SCHEMA = "hour TIMESTAMP, status INT, count BIGINT"
 
 
@@ -127,6 +131,19 @@ def stream_hourly_status_counts(
     return publish_complete(counts, output_dir, checkpoint_dir, available_now=available_now, processing_time=processing_time)
 
 
+@contextlib.contextmanager
+def _few_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in ``STATE_PARTITIONS`` partitions. A stream takes over the
+    session's settings as it starts; one that goes on from its checkpoint keeps the number that it began with."""
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, min(int(usual), STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def publish_complete(
     counts: DataFrame,
     output_dir: str | None,
@@ -136,7 +153,7 @@ def publish_complete(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start a complete-mode query that republishes the whole aggregate at each trigger."""
+    """Start a complete-mode query that republishes the whole aggregate, of few keys, at each trigger."""
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
     if query_name:
         writer = writer.queryName(query_name)
@@ -150,7 +167,8 @@ def publish_complete(
         writer = writer.format(sink)
     else:
         raise ValueError(f"unknown sink {sink!r}; expected 'versions', 'memory' or 'console'")
-    return trigger(writer, available_now, processing_time).start()
+    with _few_partitions(counts.sparkSession):
+        return trigger(writer, available_now, processing_time).start()
 
 
 def read_status_counts(spark: SparkSession, output_dir: str) -> DataFrame:

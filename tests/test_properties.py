@@ -2,8 +2,10 @@
 
 import collections
 import itertools
+import random
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -107,3 +109,22 @@ def test_top_partners_same_when_every_item_is_hot(spark, sf001):
     plain = sorted(tuple(x) for x in similarity.similar_items_all(r, 0.9, 2).collect())
     split = sorted(tuple(x) for x in similarity.similar_items_all(r, 0.9, 2, chunk_rows=8, max_group_rows=3).collect())
     assert plain == split and len(plain) > 100
+
+
+@pytest.mark.parametrize("cap", [1, 7, 60, 61])
+def test_capped_holdout_takes_the_first_candidates(spark, cap):
+    """Many rows share a time, some are equal, and a rating may be missing."""
+    rng = random.Random(cap)
+    rows = [(rng.randrange(8), rng.randrange(4), rng.choice([None, 1.0, 2.0]), rng.choice([5, 5, 10**12, -3, rng.randrange(50)])) for _ in range(200)]
+    key = lambda r: (r[3], r[0], r[1], r[2] is not None, r[2] or 0)
+    candidates = [r for user in range(8) for r in sorted([r for r in rows if r[0] == user], key=key)[:10]]
+    found = splits.holdout_per_user(spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long"), max_test=cap).collect()
+    assert len(found) == len(rows)
+    assert sorted((tuple(r)[:4] for r in found if r.split == "test"), key=key) == sorted(candidates, key=key)[:cap]
+
+
+def test_repeated_edges_are_stored_once(spark, scratch):
+    edges = spark.range(100_000).selectExpr("1L AS src", "2L AS dst")
+    with graph.prepare_edges(edges, scratch, hot_source_edges=1000) as stored:
+        assert stored.table.count() == 1
+    assert tuple(graph.degrees_of_separation(edges, 1, 2, f"{scratch}/search").first()) == (1, 2, 1, 100_000)
