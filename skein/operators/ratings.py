@@ -87,3 +87,30 @@ def ratings_with_history(ratings: DataFrame) -> DataFrame:
     total = F.coalesce("_own_sum", F.lit(0.0)) + F.coalesce("_past_sum", F.lit(0.0))
     history = sums.select("item_id", "ts", count.alias("earlier_ratings"), F.try_divide(total, count).alias("earlier_mean"))
     return ratings.join(history, ["item_id", "ts"]).select("user_id", "item_id", "rating", "ts", "earlier_ratings", "earlier_mean")
+
+
+def check_ratings(ratings: DataFrame, titles: DataFrame, low: float = 1, high: float = 5) -> DataFrame:
+    """Every rating row with its ``outcome``: 'no_rating', 'out_of_range', 'unknown_item' (without a title), or for
+    valid rows 'current' (a user's latest rating of the item, the greatest of one moment), 'repeated' (equal to
+    the current row) or 'replaced'.
+
+    The current row comes from an aggregate that tasks begin on their own rows, and joins the others afterwards, so
+    no task sorts all ratings of one user and item. Rows are numbered once, in a checkpoint, to tell equal
+    ones apart. User ids may be missing; such rows count as one user's."""
+    ensure_checkpoint_dir(ratings.sparkSession)
+    known = titles.select("item_id").distinct().withColumn("_known", F.lit(True))
+    fault = (
+        F.when(F.col("rating").isNull(), "no_rating")
+        .when(~F.col("rating").between(low, high), "out_of_range")
+        .when(F.col("_known").isNull(), "unknown_item")
+    )
+    columns = ("user_id", "item_id", "rating", "ts")
+    checked = ratings.join(known, "item_id", "left").select(*columns, fault.alias("_fault"), F.monotonically_increasing_id().alias("_row")).checkpoint()
+    valid = checked.where("_fault IS NULL")
+    latest = valid.groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating", "_row")).alias("_last"))
+    latest = latest.select(F.col("user_id").alias("_user"), F.col("item_id").alias("_item"), "_last")
+    met = valid.join(latest, (F.col("item_id") == F.col("_item")) & F.col("user_id").eqNullSafe(F.col("_user")))
+    equal = F.col("ts").eqNullSafe(F.col("_last.ts")) & (F.col("rating") == F.col("_last.rating"))
+    outcome = F.when(F.col("_row") == F.col("_last._row"), "current").when(equal, "repeated").otherwise("replaced")
+    invalid = checked.where("_fault IS NOT NULL").select(*columns, F.col("_fault").alias("outcome"))
+    return met.select(*columns, outcome.alias("outcome")).unionByName(invalid)

@@ -271,6 +271,31 @@ def similar_items_all(
     return ranked.where(F.col("rank").isNotNull()).select("item_id", "rank", "similar_item_id", "score", "n")
 
 
+def recommend_similar(
+    ratings: DataFrame,
+    titles: DataFrame,
+    min_score: float = 0.95,
+    min_n: int = 10,
+    liked_from: float = 4,
+    k: int = 10,
+    max_group_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """For every user the ``k`` unrated items most similar to those the user liked (a mean rating of ``liked_from``
+    or more): user_id, rank, item_id, title, ``strength`` (sum of the similarities, to six decimals) and
+    ``support`` (number of liked items similar to it). Ties go to the smaller item id.
+
+    Users who like one popular item are split over several tasks where they meet its similar items."""
+    ensure_checkpoint_dir(ratings.sparkSession)
+    near = both_directions(strong_pairs(item_similarity(ratings), min_score, min_n)).select("item_id", "similar_item_id", "score")
+    liked = rated(ratings).groupBy("user_id", "item_id").agg(F.avg("rating").alias("_mean")).where(F.col("_mean") >= liked_from).drop("_mean")
+    found = salted_join(liked, near, ["item_id"], ["user_id"], max_group_rows).groupBy("user_id", F.col("similar_item_id").alias("item_id"))
+    found = found.agg(F.round(F.sum("score"), 6).alias("strength"), F.count(F.lit(1)).alias("support"))
+    unrated = found.join(ratings.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti").checkpoint()
+    order = [F.col("strength").desc(), F.col("item_id").asc()]
+    best = rank_within_groups(unrated, ["user_id"], order, k, name="rank", max_group_rows=max_group_rows).where("rank IS NOT NULL")
+    return attach_names(best, titles, "item_id", "title").select("user_id", "rank", "item_id", "title", "strength", "support")
+
+
 def similarity_report(
     ratings: DataFrame,
     titles: DataFrame,

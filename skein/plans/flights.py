@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.operators import delays
 from skein.operators import flights as ops
 from skein.operators.ranking import top_k
 from skein.runtime import ensure_checkpoint_dir, run_folder, table
@@ -183,3 +184,26 @@ def flight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flights_near_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures within an hour of a cancelled flight at the same airport."""
     return ops.flights_near_cancellations(table(spark, tables_dir, "flights"))
+
+
+def run_delay_forecast(spark: SparkSession, flights: DataFrame, out_dir: str, last_year: int = 2006) -> DataFrame:
+    """Learn arrival delays from the years up to ``last_year`` and forecast the later ones. Saves the fitted ``model``,
+    the ``forecast`` and its ``errors`` in the new folder ``out_dir``; returns the forecast. Without flights on either
+    side there is nothing to learn or to check, and the result is empty."""
+    columns = ["carrier", "flight_num", "origin", "dest", "year", "month", "dep_delay", "arr_delay"]
+    flights = flights.select(*columns, "distance")
+    past, later = flights.where(F.col("year") <= last_year), flights.where(F.col("year") > last_year)
+    mean = past.where("dep_delay IS NOT NULL").agg(F.avg("arr_delay")).first()[0]
+    if mean is None:
+        return later.limit(0).select(*columns, F.lit(0.0).alias("predicted"))
+    model = delays.train_delay_model(past)
+    model.save(f"{out_dir}/model")
+    delays.forecast_delays(model, later).select(*columns, "predicted").write.parquet(f"{out_dir}/forecast")
+    forecast = spark.read.parquet(f"{out_dir}/forecast")
+    delays.forecast_errors(forecast, mean).write.parquet(f"{out_dir}/errors")
+    return forecast
+
+
+def arrival_delay_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival delays from 2007 on as the flights of earlier years foretell them."""
+    return run_delay_forecast(spark, flights_table(spark, tables_dir), run_folder(spark, "delay_forecast"))

@@ -13,6 +13,21 @@ RATING_AGAINST_HISTORY_SQL = """
 SELECT user_id, item_id, rating, ts, count(rating) OVER w AS earlier_ratings, avg(rating) OVER w AS earlier_mean
 FROM ratings WINDOW w AS (PARTITION BY item_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
+CLEAN_RATINGS_SQL = """
+WITH c AS (
+  SELECT *, CASE WHEN rating IS NULL THEN 'no_rating' WHEN NOT (rating >= 1 AND rating <= 5) THEN 'out_of_range'
+                 WHEN item_id IS NULL OR item_id NOT IN (SELECT item_id FROM titles WHERE item_id IS NOT NULL) THEN 'unknown_item' END AS fault
+  FROM ratings
+), v AS (
+  SELECT *, row_number() OVER w AS place, first_value(ts) OVER w AS last_ts, first_value(rating) OVER w AS last_rating
+  FROM c WHERE fault IS NULL WINDOW w AS (PARTITION BY user_id, item_id ORDER BY ts DESC NULLS LAST, rating DESC)
+)
+SELECT user_id, item_id, rating, ts, fault AS outcome FROM c WHERE fault IS NOT NULL
+UNION ALL
+SELECT user_id, item_id, rating, ts,
+       CASE WHEN place = 1 THEN 'current' WHEN ts IS NOT DISTINCT FROM last_ts AND rating = last_rating THEN 'repeated' ELSE 'replaced' END
+FROM v
+"""
 RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS count FROM ratings GROUP BY rating ORDER BY rating NULLS FIRST"
 ITEM_POPULARITY_SQL = "SELECT item_id, count(*) AS count FROM ratings GROUP BY item_id"
 ITEMS_BY_POPULARITY_SQL = """
@@ -100,3 +115,20 @@ def write_text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_against_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating beside the number and mean of the item's earlier ones."""
     return ops.ratings_with_history(_ratings(spark, tables_dir))
+
+
+def run_rating_checks(spark: SparkSession, ratings: DataFrame, titles: DataFrame, out_dir: str) -> DataFrame:
+    """Check all ratings and save in the new folder ``out_dir`` the tables ``current`` (ratings to go on with),
+    ``quarantine`` (invalid rows with their ``outcome``) and ``outcomes`` (rows per outcome). Returns all checked rows."""
+    ops.check_ratings(ratings, titles).write.partitionBy("outcome").parquet(f"{out_dir}/checked")
+    schema = "user_id bigint, item_id bigint, rating double, ts bigint, outcome string"
+    checked = spark.read.schema(schema).parquet(f"{out_dir}/checked")
+    checked.where("outcome = 'current'").drop("outcome").write.parquet(f"{out_dir}/current")
+    checked.where("outcome NOT IN ('current', 'repeated', 'replaced')").write.parquet(f"{out_dir}/quarantine")
+    ops.grouped_count(checked, ["outcome"]).coalesce(1).write.parquet(f"{out_dir}/outcomes")
+    return checked
+
+
+def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating row with whether it is current, superseded or invalid, and why."""
+    return run_rating_checks(spark, _ratings(spark, tables_dir), _titles(spark, tables_dir), run_folder(spark, "checked_ratings"))

@@ -84,6 +84,19 @@ SELECT item_id, CAST(rank AS INTEGER) AS rank, similar_item_id, score, n FROM (
 ) WHERE rank <= 10
 """
 )
+ITEM_BASED_RECOMMENDATIONS_SQL = (
+    _STRONG_BOTH_WAYS.format(min_score=0.95, min_n=10)
+    + """, liked AS (SELECT user_id, item_id FROM ratings GROUP BY user_id, item_id HAVING avg(rating) >= 4), c AS (
+  SELECT l.user_id, d.similar_item_id AS item_id, round(sum(d.score), 6) AS strength, count(*) AS support
+  FROM liked l JOIN d USING (item_id) GROUP BY l.user_id, d.similar_item_id
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY strength DESC, item_id) AS rank
+  FROM c ANTI JOIN ratings USING (user_id, item_id)
+)
+SELECT k.user_id, CAST(k.rank AS INTEGER) AS rank, k.item_id, t.title, k.strength, k.support
+FROM k LEFT JOIN titles t ON t.item_id = k.item_id WHERE k.rank <= 10
+"""
+)
 INCREMENTAL_ITEM_SIMILARITY_SQL = """
 WITH r AS (SELECT user_id, item_id, rating, ts >= 1538352000 AS late FROM ratings WHERE rating IS NOT NULL)
 SELECT a.item_id AS item_a, b.item_id AS item_b,
@@ -202,3 +215,8 @@ def incremental_item_similarity(spark: SparkSession, tables_dir: str, since: int
     for load in (ratings.where(F.col("ts") < since), ratings.where(F.col("ts") >= since)):
         ops.extend_similarity(load, state)
     return ops.saved_similarity(spark, state)
+
+
+def item_based_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unrated items for every user, similar to those the user liked."""
+    return ops.recommend_similar(_ratings(spark, tables_dir), _titles(spark, tables_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skein.operators import chapters
 from skein.operators import words as ops
 from skein.runtime import table
 
@@ -48,6 +49,19 @@ TOKENIZE_WORDS_SQL = "\nUNION ALL\n".join(
     f"FROM (SELECT line_id, {_tokens_sql(m)} AS t FROM book_lines)"
     for m in ("raw", "lower", "word", "apostrophe")
 )
+CHAPTER_KEYWORDS_SQL = f"""
+WITH l AS (SELECT *, regexp_matches(value, '^CHAPTER [IVXLCDM]+[{_WS}]*$') AS heading FROM book_lines), n AS (
+  SELECT *, count(*) FILTER (heading) OVER (ORDER BY line_id) AS chapter FROM l
+), c AS (
+  SELECT chapter, word, count(*) AS count FROM (SELECT chapter, unnest({_tokens_sql("word")}) AS word FROM n WHERE NOT heading) GROUP BY ALL
+), s AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS chapters FROM c
+), r AS (
+  SELECT *, round(count * ln((SELECT count(DISTINCT chapter) FROM c) / chapters), 9) AS score FROM s
+)
+SELECT chapter, CAST(row_number() OVER (PARTITION BY chapter ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, chapters, score
+FROM r WHERE score > 0 QUALIFY rank <= 10
+"""
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +94,8 @@ def ascii_clean_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.tokenize_all_modes(_lines(spark, tables_dir), "value", "line_id")
+
+
+def chapter_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each chapter apart from the others."""
+    return chapters.chapter_keywords(_lines(spark, tables_dir))

@@ -60,6 +60,10 @@ CASES = {
     "graph_triangles": (graph.graph_triangles, graph.GRAPH_TRIANGLES_SQL),
     "flights_near_cancellations": (flights.flights_near_cancellations, flights.FLIGHTS_NEAR_CANCELLATIONS_SQL),
     "rating_against_history": (ratings.rating_against_history, ratings.RATING_AGAINST_HISTORY_SQL),
+    "daily_traffic_report": (logs.daily_traffic_report, logs.DAILY_TRAFFIC_REPORT_SQL),
+    "clean_ratings": (ratings.clean_ratings, ratings.CLEAN_RATINGS_SQL),
+    "item_based_recommendations": (similarity.item_based_recommendations, similarity.ITEM_BASED_RECOMMENDATIONS_SQL),
+    "chapter_keywords": (words.chapter_keywords, words.CHAPTER_KEYWORDS_SQL),
     "separation_path": (graph.separation_path, graph.SEPARATION_PATH_SQL),
     "write_text_round_trip": (ratings.write_text_round_trip, ratings.ITEMS_BY_POPULARITY_SQL),
     "similar_items_all": (similarity.similar_items_all, similarity.SIMILAR_ITEMS_ALL_SQL),

@@ -14,6 +14,10 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 ODD_SUBSET = [
+    "daily_traffic_report",
+    "clean_ratings",
+    "item_based_recommendations",
+    "chapter_keywords",
     "incremental_item_similarity",
     "flights_near_cancellations",
     "rating_against_history",
