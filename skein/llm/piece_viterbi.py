@@ -3,7 +3,9 @@
 A text splits before each run of spaces, since no piece crosses one, and every different word is
 encoded once. Words of equal length advance together: at each character, the hashes of all
 substrings that end there are looked up among the sorted piece hashes, and the best score over
-them, for all words at once, leaves a backpointer.
+them, for all words at once, leaves a backpointer. Long words, as in scripts without spaces, are
+first cut between characters that stand side by side in no piece, which no piece can cross. What
+stays long advances with words of about its length.
 
 The segmentation is the one with the highest sum of piece scores, which is what SentencePiece's
 unigram models mean by encoding. A file of the BPE kind has merge ranks in place of scores; a
@@ -26,7 +28,8 @@ from skein.llm.words import small_batches
 
 BASE = 0x9E3779B97F4A7C15
 UNKNOWN_PENALTY = 10.0  # below the lowest piece score, as the library has it
-MAX_KNOWN = 500_000  # words whose ids a task remembers
+MAX_KNOWN = 4_000_000  # characters of the words whose ids a task remembers
+LONG = 24  # characters from which a word is cut where it can be
 CELLS = 1 << 20  # characters that advance together
 
 
@@ -60,7 +63,9 @@ class PieceCodec:
         self.unknown = np.float32(self.scores.min() - UNKNOWN_PENALTY)
         self.content = {i: name.replace(SPACE, " ").encode() for i, name in names.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.content |= {i: b"" for i in ids if i not in self.content}
+        self.inner = np.unique(np.concatenate([self._pairs(name) for name in names.values()]))
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -69,10 +74,25 @@ class PieceCodec:
             value = (value * BASE + ord(c) + 1) & (1 << 64) - 1
         return value
 
-    def _search(self, words: list[str]) -> list[bytes]:
-        """Ids of words of equal length, as little-endian 32-bit integers."""
-        n, length = len(words), len(words[0])
-        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(n, length)
+    @staticmethod
+    def _pairs(text: str) -> np.ndarray:
+        """Each character of ``text`` but the last with the next one, as one number."""
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+        return chars[:-1] << np.uint64(32) | chars[1:]
+
+    def _cut(self, word: str) -> list[str]:
+        """The parts of a word between which no piece can lie."""
+        if len(word) <= LONG:
+            return [word]
+        found = self._pairs(word)
+        at = np.minimum(np.searchsorted(self.inner, found), len(self.inner) - 1)
+        ends = [*(np.flatnonzero(self.inner[at] != found) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _search(self, words: list[str], length: int) -> list[bytes]:
+        """Ids of words of up to ``length`` characters, as little-endian 32-bit integers."""
+        n = len(words)
+        chars = np.frombuffer("".join(w.ljust(length) for w in words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(n, length)
         powers = np.cumprod(np.array([1] + [BASE] * self.longest, np.uint64), dtype=np.uint64)
         prefix = np.zeros((length + 1, n), np.uint64)
         best = np.zeros((length + 1, n), np.float32)
@@ -94,7 +114,7 @@ class PieceCodec:
         return self._trace(words, back, piece)
 
     def _trace(self, words: list[str], back: np.ndarray, piece: np.ndarray) -> list[bytes]:
-        every, at, steps, active = np.arange(len(words)), np.full(len(words), len(back) - 1), [], []
+        every, at, steps, active = np.arange(len(words)), np.array([len(w) for w in words]), [], []
         while at.any():
             active.append(at > 0)
             steps.append(np.where(at > 0, piece[at, every], 0))
@@ -121,16 +141,20 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian 32-bit integers."""
         split = [pieces(t) for t in texts]
-        if len(self.known) > MAX_KNOWN:
-            self.known = {}
+        if self.held > MAX_KNOWN:
+            self.known, self.held = {}, 0
+        new = {word: self._cut(SPACE + word.replace(" ", SPACE)) for word in set().union(*split).difference(self.known)}
         by_length = defaultdict(list)
-        for word in set().union(*split).difference(self.known):
-            by_length[len(word)].append(word)
-        for length, words in by_length.items():
+        for part in set().union(*new.values()):
+            spread = 1 << max(0, len(part).bit_length() - 4) if len(part) > LONG else 1
+            by_length[-(-len(part) // spread) * spread].append(part)
+        ids = {}
+        for length, parts in by_length.items():
             step = max(1, CELLS // (length + 1) // self.longest)
-            for a in range(0, len(words), step):
-                part = words[a : a + step]
-                self.known.update(zip(part, self._search([SPACE + w.replace(" ", SPACE) for w in part])))
+            for a in range(0, len(parts), step):
+                ids.update(zip(parts[a : a + step], self._search(parts[a : a + step], length)))
+        self.known.update((word, b"".join(map(ids.__getitem__, parts))) for word, parts in new.items())
+        self.held += sum(map(len, new))
         return [b"".join(map(self.known.__getitem__, s)) for s in split]
 
     def decode(self, ids: bytes) -> str:

@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VERSION = "WARC/1.1"
-HIDDEN = re.compile(r"<(script|style|noscript|template|head)\b.*?</\1\s*>|<!--.*?-->", re.S | re.I)
+HIDDEN = re.compile(r"<(script|style|noscript|template|head)\b|<!--", re.I)
 BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|aside|main|blockquote|pre|hr|dd|dt|td|th)\b[^>]*>", re.I)
 TAG = re.compile(r"<[!/?a-z][^>]*>", re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+TITLE = re.compile(r"<title\b", re.I)
+ANCHOR = re.compile(r"<a\b", re.I)
+HREF = re.compile(r"\bhref\s*=\s*", re.I)
+HREF_VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>]+)")
+LONG_NUMBER = re.compile(r"&#[0-9]{1000,};?")  # names no character, and is more than int() takes
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-f]+)[ \t]*(?:;[^\n]*)?\r?\n", re.I)
 LINE_SPACE = re.compile(r"[^\S\n]+")
@@ -49,10 +52,61 @@ def parse_headers(block: bytes) -> dict[str, str]:
     return fields
 
 
+def _closing(name: str) -> re.Pattern:
+    return re.compile(rf"</{name}\s*>" if name else "-->", re.I)
+
+
+def _without_hidden(page: str) -> str:
+    """A page with a space for each script, style, comment and the like. One without an end stays. The
+    page is read once: what was found not to end after one place is not looked for after a later one."""
+    parts, start, at, endless = [], 0, 0, set()
+    while opening := HIDDEN.search(page, at):
+        name, at = (opening[1] or "").lower(), opening.end()
+        closing = None if name in endless else _closing(name).search(page, at)
+        if closing:
+            parts += [page[start : opening.start()], " "]
+            start = at = closing.end()
+        else:
+            endless.add(name)
+    return "".join([*parts, page[start:]])
+
+
+def _replace_tags(tags: re.Pattern, by: str, page: str) -> str:
+    """``page`` with ``by`` for all ``tags``. None begins after the last ``>``, so nothing is sought there."""
+    inside, end, rest = page.rpartition(">")
+    return tags.sub(by, inside + end) + rest
+
+
+def _plain(text: str) -> str:
+    return html.unescape(LONG_NUMBER.sub("\ufffd", text))
+
+
 def page_text(page: str) -> str:
     """Text of an HTML page, one line per block; scripts, styles and comments left out."""
-    text = TAG.sub("", BLOCK.sub("\n", HIDDEN.sub(" ", page)))
-    return LINES.sub("\n", LINE_SPACE.sub(" ", html.unescape(text))).strip()
+    text = _replace_tags(TAG, "", _replace_tags(BLOCK, "\n", _without_hidden(page)))
+    return LINES.sub("\n", LINE_SPACE.sub(" ", _plain(text))).strip()
+
+
+def page_title(page: str) -> str | None:
+    """What the first title element holds; None without a whole one."""
+    opening = TITLE.search(page)
+    start = page.find(">", opening.end()) + 1 if opening else 0
+    closing = _closing("title").search(page, start) if start else None
+    return " ".join(_plain(page[start : closing.start()]).split()) if closing else None
+
+
+def page_links(page: str) -> list[str]:
+    """Addresses that the anchors of a page name, each once, in order."""
+    found, at = {}, 0
+    while anchor := ANCHOR.search(page, at):
+        end = page.find(">", anchor.end())
+        at = end if end >= 0 else len(page)  # further anchors before it have no address that this one lacks
+        for name in HREF.finditer(page, anchor.end(), at):
+            if value := HREF_VALUE.match(page, name.end()):
+                found[" ".join(_plain(value[value.lastindex]).split())] = None
+                at = value.end()
+                break
+    return [link for link in found if link]
 
 
 def _join_chunks(body: bytes) -> bytes:
@@ -146,10 +200,10 @@ def derive(response: bytes) -> list[tuple]:
     fields = parse_headers(http)
     payload_digest = source.get("WARC-Payload-Digest") or digest(payload)
     page = _decode(plain_body(payload, fields), next((v for k, v in fields.items() if k.lower() == "content-type"), ""))
-    title, links = TITLE.search(page), dict.fromkeys(" ".join(html.unescape("".join(m)).split()) for m in LINK.findall(page))
-    facts = [("title", " ".join(html.unescape(title[1]).split())) if title else None, ("source-payload-digest", payload_digest)]
+    title = page_title(page)
+    facts = [("title", title) if title is not None else None, ("source-payload-digest", payload_digest)]
     facts += [("source-block-digest", source["WARC-Block-Digest"]) if "WARC-Block-Digest" in source else None]
-    facts += [(f"http-{k.lower()}", v) for k, v in fields.items()] + [("outlink", link) for link in links if link]
+    facts += [(f"http-{k.lower()}", v) for k, v in fields.items()] + [("outlink", link) for link in page_links(page)]
     metadata = "".join(f"{k}: {v}\r\n" for k, v in filter(None, facts))
     return [
         _record("metadata", source, payload_digest, "application/warc-fields", metadata, {}),
