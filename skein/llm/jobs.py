@@ -24,7 +24,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of each document under a suffix tree learnt from six sevenths of them."""
     docs = table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    scored = suffix_tree.score_documents(docs, docs.where(~held_out))
+    scored = suffix_tree.score_documents(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -1,34 +1,42 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The states are contexts of up to ``DEPTH`` preceding words. A longer context becomes a state only
-if the words that follow it diverge enough from those that follow its suffix. A text's score sums,
-word by word, the log-probability that the longest state before the word gives it.
-
-A state lists the next words that were seen ``LEAST`` times or more after it; the rest of its
-probability follows its suffix's distribution. So the log-probability of a word is a sum over the
-n-grams that end at it or just before it, and a text's score is a sum over all its n-grams of a
-value that each has once and for all. The values grow with the corpus and stay a distributed table,
-which the n-grams of the texts are joined with. Only those of n-grams so common that they would
-crowd a task of the join are looked up where the text is read.
+The states are contexts of up to ``depth`` preceding words. What follows a context is smoothed with
+what follows its suffix (a Dirichlet prior of weight ``PRIOR``), down to single words, which leave a
+part of each count to all unseen words together. A context is retained as a state only if it diverges from its suffix: it has to
+foretell the words that follow it in the training text better than the suffix does, each of them
+judged by the counts of all others. A text's score is the log-probability of its words, each after
+the longest state before it.
+
+The counts grow with the corpus, so no task ever holds them all, nor a row for each. Documents are
+packed into chunks, and a chunk asks for the numbers that it needs: it sends its different n-grams as
+sorted runs of hashes, cut by hash range, with their counts in the chunk. One task for each range adds
+them up and answers every run with the sums in the same order. A frequent n-gram is one entry for each
+chunk, so no range is crowded. Contexts are judged by a second exchange of the same kind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.words import WordHasher, chain, small_batches
-from skein.runtime import ensure_checkpoint_dir
+from skein.runtime import ensure_checkpoint_dir, run_folder
 
 DEPTH = 2
-LEAST = 2
-CROWD = 1e-6  # share of all tokens from which an n-gram is looked up without a join
+PRIOR = 5.0  # weight, in words seen, of the suffix's distribution
+DISCOUNT = 0.6  # taken from the count of each word for those not seen
 END = np.uint64(0x656E64)  # the token after a document's last word
-DISCOUNT = 0.6  # taken from each count for what has not been seen
+CHUNK_BYTES = 6 << 20  # text of a chunk
+BUCKET_BYTES = 48 << 20  # text that one task reads
+RANGE_BYTES = 12 << 20  # text whose n-grams of one length make a hash range
+GAIN_UNIT = 256  # gains are summed as whole 256ths, so that their order doesn't matter
+ANSWERS = "n int, part int, chunk long, sums binary, different long, total long"
 
 
 def tokens(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,131 +49,181 @@ def tokens(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return found, text, np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def ngrams(found: np.ndarray, position: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length up to ``DEPTH + 1``, the hashes of the n-grams that end at each token, and the
-    indexes of the tokens before which their text has enough words. An n-gram's hash is made from
-    those of the n-grams without its last and without its first word."""
-    grams = found
-    yield grams, np.arange(len(found))
-    for n in range(1, DEPTH + 1):
-        grams = np.concatenate([grams[:1], chain(grams[:-1], grams[1:])])
-        yield grams, np.flatnonzero(position >= n)
-
-
-def count_ngrams(training: DataFrame) -> DataFrame:
-    """All words and all longer n-grams seen ``LEAST`` times: ``n``, ``gram``, ``context`` (the n-gram
-    without its last word), ``suffix`` (without its first) and ``count``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in small_batches(batches, size=16 << 20):
-            found, _, position = tokens(hasher, batch.column("text"))
-            shorter = None
-            for n, (grams, at) in enumerate(ngrams(found, position), 1):
-                _, first, counts = np.unique(grams[at], return_index=True, return_counts=True)
-                at = at[first]
-                context, suffix = (np.zeros(len(at), np.uint64), grams[at]) if n == 1 else (shorter[at - 1], shorter[at])
-                columns = [pa.array(np.full(len(at), n, np.int32)), pa.array(context.view(np.int64)), pa.array(suffix.view(np.int64)), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["n", "context", "suffix", "count"])
-                shorter = grams
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, context, suffix = (batch.column(c).to_numpy() for c in ("n", "context", "suffix"))
-            gram = np.where(n == 1, suffix.view(np.uint64), chain(context.view(np.uint64), suffix.view(np.uint64)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(gram.view(np.int64))], [*batch.schema.names, "gram"])
-
-    schema = "n int, context long, suffix long, count long"
-    counted = training.select("text").mapInArrow(count, schema).groupBy("n", "context", "suffix").agg(F.sum("count").alias("count"))
-    return counted.where((F.col("n") == 1) | (F.col("count") >= LEAST)).mapInArrow(name, f"{schema}, gram long")
-
-
-def ngram_values(grams: DataFrame, total: int, unseen: float) -> DataFrame:
-    """What each n-gram adds to the score of a text: ``gram``, ``count``, ``value`` (natural
-    logarithm), and for words ``known`` 1 and ``base``, the logarithm of their count and one.
-
-    A context is a state if its own counts explain the words after it better than its suffix's
-    distribution does, by more than the cost of one parameter for each word it lists (the Bayesian
-    information criterion)."""
-    count, whole, lower = F.col("count"), F.col("whole"), F.col("lower")
-    level = grams.where("n = 1").select("gram", "count", F.log((count - DISCOUNT) / F.lit(float(total))).alias("p"))
-    values = level.select("gram", "count", (F.col("p") - F.lit(unseen)).alias("value"), F.lit(1).alias("known"), F.log10(count + F.lit(1.0)).alias("base"))
-    for n in range(2, DEPTH + 2):
-        longer = grams.where(F.col("n") == n).select("gram", "context", "suffix", "count")
-        longer = longer.join(level.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix").drop("suffix").checkpoint()
-        contexts = longer.groupBy("context").agg(
-            F.count("*").alias("entries"),
-            F.sum("count").alias("listed"),
-            F.sum(F.exp("lower")).alias("expected"),
-            F.sum(count * (F.log("count") - lower)).alias("own"),
-        )
-        contexts = contexts.join(level.select(F.col("gram").alias("context"), count.alias("whole")), "context")
-        other, left = whole - F.col("listed"), F.log(F.least(F.greatest(1 - F.col("expected"), F.lit(1e-9)), F.lit(1.0)))
-        gain = F.col("own") - F.col("listed") * F.log("whole") + other * (F.log(F.greatest(other, F.lit(1)) / whole) - left)
-        rest = F.log((other + DISCOUNT * F.col("entries")) / whole) - left  # on the suffix's P for words not listed
-        states = contexts.where(gain > F.col("entries") * F.log("whole") / 2).select("context", "whole", rest.alias("rest")).checkpoint()
-        seen = F.log((count - DISCOUNT) / whole)
-        level = longer.join(states, "context", "left").select(
-            "gram", "count", F.coalesce(seen, "lower").alias("p"), F.coalesce(seen - F.col("rest") - lower, F.lit(0.0)).alias("value")
-        ).checkpoint()
-        none = F.lit(0), F.lit(0.0)
-        values = values.union(level.select("gram", "count", "value", *none)).union(states.select("context", "whole", "rest", *none))
-    return values.groupBy("gram").agg(F.max("count").alias("count"), *[F.sum(c).alias(c) for c in ("value", "known", "base")])
-
-
-def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score every document of ``docs`` with a tree learnt from ``training`` (both ``doc_id``,
-    ``text``): doc_id, n_tokens, n_known (tokens that occur in the training text), train_tokens,
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit integers, small ones in few bytes: signs go to the lowest bit, and equal places of all
+    numbers lie side by side."""
+    numbers = numbers.astype(np.int64)
+    numbers = (numbers << 1) ^ (numbers >> 63)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    numbers = np.ascontiguousarray(places.T).view(np.uint64).ravel()
+    return (numbers >> np.uint64(1)).view(np.int64) ^ -(numbers & np.uint64(1)).view(np.int64)
+
+
+class Chunk:
+    """The tokens of some documents. For each length n from 1, ``keys[n - 1]`` are their different
+    n-grams in order, and ``places[n - 1]`` says which of them ends at each token."""
+
+    def __init__(self, data: bytes, depth: int, bits: int):
+        self.docs = pa.ipc.open_stream(data).read_next_batch()
+        found, self.text, self.position = tokens(WordHasher(), self.docs.column("text"))
+        self.learn = self.docs.column("learn").to_numpy(zero_copy_only=False)[self.text]
+        self.keys, self.places, grams = [], [], found
+        for n in range(1, depth + 2):
+            if n > 1:  # a hash is made from those of the n-grams without the last and without the first word
+                grams = np.concatenate([grams[:1], chain(grams[:-1], grams[1:])])
+            at, place = self.after(n - 1), np.zeros(len(found), np.int64)
+            keys, place[at] = np.unique(grams[at] >> np.uint64(64 - bits if n > 1 else 0), return_inverse=True)
+            self.keys.append(keys)
+            self.places.append(place)
+
+    def after(self, words: int) -> np.ndarray:
+        """Indexes of the tokens with at least so many words before them in their text."""
+        return np.flatnonzero(self.position >= words)
+
+    def likelihoods(self, counts: list[np.ndarray], total: int, different: int, left_out: np.ndarray) -> list[np.ndarray]:
+        """Probability of each token after the 0, 1, 2 ... words before it, with ``left_out`` of its
+        own occurrences not counted. Where fewer words precede it, they are all that is used."""
+        seen = counts[0][self.places[0]] - left_out
+        found = [np.where(seen > 0, seen - DISCOUNT, DISCOUNT * different) / total if total else np.ones(len(seen))]
+        for n in range(1, len(counts)):
+            at, p = self.after(n), found[-1].copy()
+            context = counts[n - 1][self.places[n - 1][at - 1]] - left_out[at]
+            p[at] = (counts[n][self.places[n][at]] - left_out[at] + PRIOR * p[at]) / (context + PRIOR)
+            found.append(p)
+        return found
+
+
+def runs(n: int, keys: np.ndarray, numbers: np.ndarray, bits: int, parts: int) -> Iterator[dict]:
+    """Sorted keys of ``bits`` bits with their numbers, cut into hash ranges."""
+    borders = np.array([(i << bits) // parts for i in range(1, parts)], np.uint64)
+    cuts = [0, *np.searchsorted(keys, borders), len(keys)]
+    for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        if b > a:
+            yield {"n": n, "part": part, "keys": pack(np.diff(keys[a:b], prepend=np.uint64(0))), "numbers": pack(numbers[a:b])}
+
+
+def exchange(asked: DataFrame, answer: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Answer each run (``n``, ``part``, ``chunk``, ``keys``, ``numbers``) with ``answer`` of the
+    sums of its keys over all chunks. One run of each range also carries the range's number of
+    ``different`` keys with a sum above 0 and the ``total`` of all sums."""
+
+    def settle(group: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpack(k.as_py()).view(np.uint64), dtype=np.uint64) for k in group["keys"]]
+        ends = np.cumsum([len(k) for k in keys])
+        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+        numbers = np.concatenate([unpack(v.as_py()) for v in group["numbers"]])
+        sums = np.bincount(place, numbers, len(keys)).astype(np.int64)
+        answers = [pack(part) for part in np.split(answer(sums)[place], ends[:-1])]
+        once = np.arange(len(answers)) == 0
+        columns = [group["n"], group["part"], group["chunk"], answers, once * np.count_nonzero(sums > 0), once * sums.sum()]
+        return pa.table(dict(zip(["n", "part", "chunk", "sums", "different", "total"], columns)))
+
+    return asked.groupBy("n", "part").applyInArrow(settle, ANSWERS)
+
+
+def score_documents(docs: DataFrame, learn: Column, depth: int = DEPTH) -> DataFrame:
+    """Score every row of ``docs`` (``doc_id``, ``text``) with a tree learnt from those where
+    ``learn`` holds: doc_id, n_tokens, n_known (tokens that occur in the training text), train_tokens,
     base_score (words on their own, one added to every count) and ``score``, all unseen words
     counting as one symbol. Scores are log10 probabilities.
 
     Words are compared with A-Z as a-z. A null or empty text is an end alone. Rows that repeat a
-    ``doc_id`` are scored as one document. Without training text every score is 0. Other columns
-    are ignored; an empty table gives an empty result.
+    ``doc_id`` or have none are scored one by one. Where ``learn`` is null the row is not learnt from;
+    without training text every score is 0. Other columns are ignored; an empty table gives an empty
+    result. N-grams of two words and more are told apart by hashes of at least 22 bits more than their
+    number needs, so in a corpus about one in four million shares its count with another.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    grams = count_ngrams(training).checkpoint()
-    total, different = grams.where("n = 1").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    unseen = float(np.log(DISCOUNT * different / total)) if total else 0.0
-    values = ngram_values(grams, max(total, 1), unseen).checkpoint()
-    crowded = F.col("count") >= max(LEAST, int(np.ceil(CROWD * total)))
-    common = values.where(crowded).toPandas().sort_values("gram")  # at most (DEPTH + 1) / CROWD rows
-    shared = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("gram", "value", "known", "base")])
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
+    bits, parts = min(64, size.bit_length() + 22), size // RANGE_BYTES + 1
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(most, max(spark.sparkContext.defaultParallelism, size // BUCKET_BYTES + 1))
+
+    def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in small_batches(batches, size=CHUNK_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch)
+            yield pa.RecordBatch.from_pydict({"chunk": [chunk], "data": [sink.getvalue().to_pybytes()]})
+            chunk += 1
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (keys, *held) = WordHasher(), shared.value
-        for batch in small_batches(batches):
-            found, text, position = tokens(hasher, batch.column("text"))
-            sums, rare, of = np.zeros((3, batch.num_rows)), [], []
-            for grams, at in ngrams(found, position):
-                grams, at = grams[at].view(np.int64), text[at]
-                place = np.searchsorted(keys, grams).clip(max=max(len(keys) - 1, 0))
-                met = keys[place] == grams if len(keys) else np.zeros(len(grams), bool)
-                for own, value in zip(sums, held):
-                    own += np.bincount(at[met], value[place[met]], batch.num_rows)
-                rare.append(grams[~met])
-                of.append(at[~met])
-            of = np.concatenate(of)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=batch.num_rows))]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)[np.argsort(of, kind="stable")]))
-            columns = [batch.column("doc_id"), pa.array(np.bincount(text, minlength=batch.num_rows)), *map(pa.array, sums), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "value", "known", "base", "rare"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            chunk = Chunk(row["data"], depth, bits)
+            for n, (keys, place) in enumerate(zip(chunk.keys, chunk.places), 1):
+                at = chunk.after(n - 1)
+                counts = np.bincount(place[at], chunk.learn[at], len(keys))
+                yield from sent(row, runs(n, keys, counts, bits if n > 1 else 64, parts))
+
+    def sent(row: dict, found: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        found = [{"chunk": row["chunk"], **run} for run in found]
+        if found:
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("n", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("numbers", pa.binary())]))
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Chunk, list[np.ndarray], list[np.ndarray]]]:
+        """Each chunk with the counts of its n-grams and, once known, which of them are states."""
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sums = {}
+            for answer in sorted(row["answers"], key=lambda a: (a["n"], a["part"])):
+                sums.setdefault(answer["n"], []).append(unpack(answer["sums"]))
+            chunk, none = Chunk(row["data"], depth, bits), [np.zeros(0, np.int64)]
+            counts = [np.concatenate(sums.get(n, none)) for n in range(1, depth + 2)]
+            states = [np.zeros(len(c), bool) for c in counts[:-1]]
+            for n, state in enumerate(states, 1):
+                if -n in sums:
+                    state[counts[n - 1] > 1] = np.concatenate(sums[-n])
+            yield row, chunk, counts, states
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, chunk, counts, _ in answered(batches):
+            levels = np.log(chunk.likelihoods(counts, total, different, chunk.learn.astype(np.int64)))
+            for n in range(1, depth + 1):
+                at = chunk.after(n)
+                at = at[chunk.learn[at]]
+                gains = np.rint((levels[n][at] - levels[n - 1][at]) * GAIN_UNIT)
+                gains = np.bincount(chunk.places[n - 1][at - 1], gains, len(counts[n - 1]))
+                often = counts[n - 1] > 1  # a context seen once foretells nothing without itself
+                yield from sent(row, runs(-n, chunk.keys[n - 1][often], gains[often], bits if n > 1 else 64, parts))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_tokens long, value double, known double, base double, rare array<long>")
-    # One row for each n-gram that is not common, and one with the sums over the others. That one has a
-    # key too, so that these rows spread over the tasks of the join.
-    whole = F.struct(F.xxhash64("doc_id").alias("word"), F.struct("n_tokens", "value", "known", "base").alias("sums"))
-    none = F.lit(None).cast("struct<n_tokens:bigint,value:double,known:double,base:double>")
-    rows = parts.select("doc_id", F.inline(F.concat(F.array(whole), F.transform("rare", lambda w: F.struct(w.alias("word"), none.alias("sums"))))))
-    met = rows.join(values.where(~crowded).hint("shuffle_hash"), (F.col("word") == F.col("gram")) & F.col("sums").isNull(), "left")
-
-    def part(name: str) -> Column:
-        return F.coalesce(F.sum(F.coalesce(f"sums.{name}", name)), F.lit(0)).alias(name)
-
-    summed = met.groupBy("doc_id").agg(F.sum("sums.n_tokens").alias("n_tokens"), part("value"), part("known"), part("base"))
-    base = F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(total + different + 1)))
-    whole_score = (F.col("value") + F.col("n_tokens") * F.lit(unseen)) / F.lit(float(np.log(10)))
-    return summed.select(
-        "doc_id", "n_tokens", F.round("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), whole_score.alias("score")
-    )
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, chunk, counts, states in answered(batches):
+            levels = np.log10(chunk.likelihoods(counts, total, different, np.zeros(len(chunk.text), np.int64)))
+            best = levels[0].copy()
+            for n in range(1, depth + 1):
+                at = chunk.after(n)
+                at = at[states[n - 1][chunk.places[n - 1][at - 1]]]
+                best[at] = levels[n][at]
+            seen = counts[0][chunk.places[0]]
+            base = np.log10((seen + 1) / (total + different + 1))
+            sums = [np.bincount(chunk.text, of, chunk.docs.num_rows) for of in (np.ones(len(seen)), seen > 0, base, best)]
+            columns = [chunk.docs.column("doc_id"), *(pa.array(s.astype(np.int64)) for s in sums[:2]), *map(pa.array, sums[2:])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    folder = run_folder(spark, "chunks")
+    name = f"text_{folder.rsplit('-', 1)[1]}"
+    packed = rows.mapInArrow(to_chunks, "chunk long, data binary")
+    packed.write.bucketBy(buckets, "chunk").option("path", folder).saveAsTable(name)
+    try:
+        chunks = spark.table(name)
+
+        def with_answers(answers: DataFrame) -> DataFrame:
+            # Chunks lie in buckets, so only the answers are shuffled.
+            lists = answers.groupBy("chunk").agg(F.collect_list(F.struct("n", "part", "sums")).alias("answers"))
+            return chunks.join(lists.hint("shuffle_hash"), "chunk").select("chunk", "data", "answers")
+
+        run = "n int, part int, chunk long, keys binary, numbers binary"
+        counts = exchange(chunks.mapInArrow(count, run), lambda sums: sums).checkpoint()
+        different, total = counts.where("n = 1").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("different", "total")]).first()
+        states = exchange(with_answers(counts).mapInArrow(judge, run), lambda sums: sums > 0).checkpoint()
+        scored = with_answers(counts.union(states)).mapInArrow(score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+        return scored.withColumn("train_tokens", F.lit(total).cast("long")).checkpoint()
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

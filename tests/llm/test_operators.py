@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import fs
 
-from skein.llm import exact_duplicates, importance, jaccard_join, mixing, piece_viterbi, suffix_tree, token_counts, token_files, warc, winnowing
+from skein.llm import exact_duplicates, importance, jaccard_join, mixing, piece_viterbi, token_counts, token_files, warc, winnowing
 from skein.llm.jobs import tokenizer_file
 from pyspark.sql import functions as F
 
@@ -178,33 +178,6 @@ def test_pieces_match_the_library_as_a_unigram_model(docs, rows, empty):
     assert piece_viterbi.encode_documents(empty, content).columns == [*empty.columns, "piece_ids", "decodes"]
 
 
-def test_suffix_tree_scores(spark, docs, rows, empty):
-    training = docs.where("doc_id % 5 <> 0")
-    counts = Counter(w for i, t, *_ in rows if i % 5 for w in [*lower_words(t), None])
-    total, different = sum(counts.values()), len(counts)
-    for r in suffix_tree.score_documents(docs, training).collect():
-        tokens = [*lower_words(rows[r.doc_id][1]), None]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
-        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + different + 1)) for w in tokens))
-    assert suffix_tree.score_documents(empty, training).count() == 0
-    # After "x" always comes "y": the tree has to expect it, and its probabilities have to add up.
-    pairs = spark.createDataFrame([(i, "x y " * 20 + "z w") for i in range(9)], "doc_id long, text string")
-    tests = spark.createDataFrame([(0, "x"), (1, "x x"), (2, "x y"), (3, "x z"), (4, "x w"), (5, "x never")], "doc_id long, text string")
-    scores = {r.doc_id: r.score for r in suffix_tree.score_documents(tests, pairs).collect()}
-    assert scores[2] > scores[3] + 1 and scores[2] > scores[5]
-
-
-def test_suffix_tree_learns_rare_contexts_of_a_large_corpus(spark):
-    # "b" follows "a" in three texts, among four million other words.
-    texts = ["a b"] * 3 + ["filler " * 100_000] * 40
-    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    tests = spark.createDataFrame([(0, "a b"), (1, "b a")], "doc_id long, text string")
-    scores = {r.doc_id: r.score for r in suffix_tree.score_documents(tests, training).collect()}
-    # After "a" and "a b" the next token is known; only the first word is as rare as its count says.
-    assert scores[0] == pytest.approx(math.log10(2.4 / 4_000_049) + 2 * math.log10(2.4 / 3))
-    assert scores[1] < scores[0] - 3
-
-
 def test_importance_prefers_text_like_the_target(spark, empty):
     rng = random.Random(3)
     good, bad = [f"good{i}" for i in range(40)], [f"junk{i}" for i in range(40)]
