@@ -35,6 +35,7 @@ END = np.uint64(0x656E64)  # the token after a document's last word
 CHUNK_BYTES = 6 << 20  # text of a chunk
 BUCKET_BYTES = 48 << 20  # text that one task reads
 RANGE_BYTES = 12 << 20  # text whose n-grams of one length make a hash range
+SPARE_BITS = 14  # hash bits beyond those that count the text's bytes
 GAIN_UNIT = 256  # gains are summed as whole 256ths, so that their order doesn't matter
 ANSWERS = "n int, part int, chunk long, sums binary, different long, total long"
 
@@ -50,16 +51,20 @@ def tokens(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """64-bit integers, small ones in few bytes: signs go to the lowest bit, and equal places of all
-    numbers lie side by side."""
+    """64-bit integers, small ones in few bytes: signs go to the lowest bit, and each place of all
+    numbers is compressed on its own, as far as any number reaches."""
     numbers = numbers.astype(np.int64)
-    numbers = (numbers << 1) ^ (numbers >> 63)
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    numbers = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
+    places = numbers.view(np.uint8).reshape(-1, 8).T[: max(1, -(-int(numbers.max()).bit_length() // 8))]
+    return len(numbers).to_bytes(8, "little") + b"".join(zstandard.compress(place.tobytes(), 1) for place in places)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    numbers = np.ascontiguousarray(places.T).view(np.uint64).ravel()
+    size = int.from_bytes(data[:8], "little")
+    places = zstandard.ZstdDecompressor().stream_reader(data[8:], read_across_frames=True).readall()
+    numbers = np.zeros((size, 8), np.uint8)
+    numbers[:, : len(places) // size] = np.frombuffer(places, np.uint8).reshape(-1, size).T
+    numbers = numbers.view(np.uint64).ravel()
     return (numbers >> np.uint64(1)).view(np.int64) ^ -(numbers & np.uint64(1)).view(np.int64)
 
 
@@ -134,15 +139,15 @@ def score_documents(docs: DataFrame, learn: Column, depth: int = DEPTH) -> DataF
     Words are compared with A-Z as a-z. A null or empty text is an end alone. Rows that repeat a
     ``doc_id`` or have none are scored one by one. Where ``learn`` is null the row is not learnt from;
     without training text every score is 0. Other columns are ignored; an empty table gives an empty
-    result. N-grams of two words and more are told apart by hashes of at least 22 bits more than their
-    number needs, so in a corpus about one in four million shares its count with another.
+    result. N-grams of two words and more are told apart by hashes with ``SPARE_BITS`` more bits than
+    their number needs, so at any size less than one in 16,000 shares its count with another.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
-    bits, parts = min(64, size.bit_length() + 22), size // RANGE_BYTES + 1
+    bits, parts = min(64, size.bit_length() + SPARE_BITS), size // RANGE_BYTES + 1
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     buckets = min(most, max(spark.sparkContext.defaultParallelism, size // BUCKET_BYTES + 1))
 
@@ -207,23 +212,30 @@ def score_documents(docs: DataFrame, learn: Column, depth: int = DEPTH) -> DataF
             columns = [chunk.docs.column("doc_id"), *(pa.array(s.astype(np.int64)) for s in sums[:2]), *map(pa.array, sums[2:])]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    folder = run_folder(spark, "chunks")
-    name = f"text_{folder.rsplit('-', 1)[1]}"
-    packed = rows.mapInArrow(to_chunks, "chunk long, data binary")
-    packed.write.bucketBy(buckets, "chunk").option("path", folder).saveAsTable(name)
+    made = []
+
+    def in_buckets(frame: DataFrame) -> DataFrame:
+        """Written to a table of this run, where what belongs to a chunk is found without a shuffle."""
+        folder = run_folder(spark, "chunks")
+        made.append(f"chunks_{folder.rsplit('-', 1)[1]}")
+        frame.write.bucketBy(buckets, "chunk").option("path", folder).saveAsTable(made[-1])
+        return spark.table(made[-1])
+
+    def by_chunk(answers: DataFrame) -> DataFrame:
+        first = [F.sum(F.when(F.col("n") == 1, F.col(c))).alias(c) for c in ("different", "total")]
+        return in_buckets(answers.groupBy("chunk").agg(F.collect_list(F.struct("n", "part", "sums")).alias("answers"), *first))
+
+    run = "n int, part int, chunk long, keys binary, numbers binary"
     try:
-        chunks = spark.table(name)
-
-        def with_answers(answers: DataFrame) -> DataFrame:
-            # Chunks lie in buckets, so only the answers are shuffled.
-            lists = answers.groupBy("chunk").agg(F.collect_list(F.struct("n", "part", "sums")).alias("answers"))
-            return chunks.join(lists.hint("shuffle_hash"), "chunk").select("chunk", "data", "answers")
-
-        run = "n int, part int, chunk long, keys binary, numbers binary"
-        counts = exchange(chunks.mapInArrow(count, run), lambda sums: sums).checkpoint()
-        different, total = counts.where("n = 1").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("different", "total")]).first()
-        states = exchange(with_answers(counts).mapInArrow(judge, run), lambda sums: sums > 0).checkpoint()
-        scored = with_answers(counts.union(states)).mapInArrow(score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+        chunks = in_buckets(rows.mapInArrow(to_chunks, "chunk long, data binary"))
+        counts = by_chunk(exchange(chunks.mapInArrow(count, run), lambda sums: sums))
+        different, total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("different", "total")]).first()
+        counted = chunks.join(counts.select("chunk", "answers").hint("shuffle_hash"), "chunk")
+        states = by_chunk(exchange(counted.mapInArrow(judge, run), lambda sums: sums > 0)).select("chunk", F.col("answers").alias("states"))
+        judged = counted.join(states.hint("shuffle_hash"), "chunk", "left")
+        judged = judged.select("data", F.concat("answers", F.coalesce("states", F.array())).alias("answers"))
+        scored = judged.mapInArrow(score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
         return scored.withColumn("train_tokens", F.lit(total).cast("long")).checkpoint()
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        for name in made:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
