@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_KNOWN = 500_000  # pieces that a task remembers besides the proven ones
+MAX_KNOWN_CHARS = 1 << 24  # and their characters: without spaces, a whole paragraph is a piece
 PIECES = re.compile(" *[^ ]+| +")
 SPACE = "▁"
 
@@ -46,16 +47,20 @@ class PieceCounter:
         words = [p[1:].replace(SPACE, " ") for p in vocabulary if p.startswith(SPACE)]
         self.proven = {w: 1 for w, ids in zip(words, self.library.encode(words, num_threads=1)) if len(ids) == 1}
         self.proven[""] = 1 if SPACE in vocabulary else len(SPACE.encode())  # a last space, alone
-        self.known = dict(self.proven)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.chars = dict(self.proven), 0
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
         if not self.splits:
             return [len(ids) for ids in self.library.encode(texts, num_threads=1)]
         split = [pieces(t) for t in texts]
-        if len(self.known) > MAX_KNOWN:
-            self.known = dict(self.proven)
+        if len(self.known) > MAX_KNOWN or self.chars > MAX_KNOWN_CHARS:
+            self._forget()
         new = list(set().union(*split).difference(self.known))
+        self.chars += sum(map(len, new))
         self.known.update(zip(new, map(len, self.library.encode(new, num_threads=1))))
         return [sum(map(self.known.__getitem__, s)) for s in split]
 
