@@ -17,17 +17,23 @@ rows are derived afterwards.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators.lookup import attach_names, attach_names_to_few
 from skein.operators.ranking import add_ordinal, rank_within_groups, top_k
-from skein.runtime import ensure_checkpoint_dir
+from skein.runtime import ensure_checkpoint_dir, run_folder
 from skein.operators.skew import HOT_GROUP_ROWS, PARTS, SALT, hot_groups, salted_join, split_rows
 from skein.sources.versions import latest_version, write_version_tables
 
 CHUNK_ROWS = 4096
+# Pairs that one task sums up.
+PAIRS_PER_TASK = 1 << 21
 PAIR_COLUMNS = ["user_id", "item_a", "item_b", "rating_a", "rating_b"]
+PAIR_SUMS = ("xy", "xx", "yy", "n")
+ENTRY_SUMS = ("rows", "total", "squares")
 BLOCK_LIST = "array<struct<lo:int,hi:int,side:string>>"
 
 
@@ -141,57 +147,100 @@ def co_rated_pairs_symmetric(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -
     return mirror_pairs(co_rated_pairs(ratings, chunk_rows))
 
 
-def _cosine(pairs: DataFrame, keys: list[Column]) -> DataFrame:
-    """Cosine score and number of row pairs per key, from pairs of entries ``x`` and ``y``."""
-    x, y = F.col("x"), F.col("y")
-    sums = pairs.groupBy(*keys).agg(
-        F.sum(x["total"] * y["total"]).alias("_xy"),
-        F.sum(x["squares"] * y["rows"]).alias("_xx"),
-        F.sum(y["squares"] * x["rows"]).alias("_yy"),
-        F.sum(x["rows"] * y["rows"]).alias("n"),
+def _cosine() -> Column:
+    """Cosine score from the sums ``xy``, ``xx`` and ``yy``."""
+    return F.coalesce(F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy")), F.lit(0.0))
+
+
+def _pair_sums() -> list[Column]:
+    """Sums over the row pairs of entries x and y, from the entries' own sums."""
+    return [
+        F.sum(F.col("x_total") * F.col("y_total")).alias("xy"),
+        F.sum(F.col("x_squares") * F.col("y_rows")).alias("xx"),
+        F.sum(F.col("y_squares") * F.col("x_rows")).alias("yy"),
+        F.sum(F.col("x_rows") * F.col("y_rows")).alias("n"),
+    ]
+
+
+def with_raters(entries: DataFrame) -> DataFrame:
+    """``entries`` saved, each with ``raters``, the number of users who rated its item."""
+    spark = entries.sparkSession
+    folder = run_folder(spark, "rating_sums")
+    entries.write.parquet(folder)
+    saved = spark.read.schema(entries.schema).parquet(folder)
+    raters = saved.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
+    return saved.join(raters, "item_id").select("user_id", "raters", *[c for c in entries.columns if c != "user_id"])
+
+
+def summed_pairs(entries: DataFrame, sums: list[Column], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """(item_x, item_y, ...): ``sums`` over the users who rated both items of a pair, from their entries, whose
+    columns begin with ``x_`` and ``y_``. ``entries`` come from :func:`with_raters`. Either item may have the smaller id.
+
+    Every pair belongs to the item with fewer raters. A user's entry for it travels to that item's task once, with
+    the user's entries for more rated items as packed columns, and becomes pairs only there. So
+    pairs are never shuffled, and no item owns more of them than there are entries."""
+    known = [c for c in ("squares", "low", "high") if c in entries.columns]
+    entries = entries.withColumns({c: F.when(F.col("rows") > 1, F.col(c)) for c in known})
+    sizes = entries.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    made = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(made / PAIRS_PER_TASK))
+    fields = [c for c in entries.columns if c != "user_id"]
+    within, a, b = F.col("lo") == F.col("hi"), F.sort_array("a"), F.col("b")
+    sides = F.when(within, F.array(F.struct(a.alias("own"), a.alias("others")))).otherwise(
+        F.array(F.struct(F.col("a").alias("own"), b.alias("others")), F.struct(b.alias("own"), F.col("a").alias("others")))
+    )
+    owned = user_blocks(entries, chunk_rows).select(within.alias("_within"), F.inline(sides)).select("_within", "others", F.posexplode("own").alias("_i", "x"))
+    place = F.struct("x.raters", "x.item_id")
+    more_rated = F.when(F.col("_within"), F.slice("others", F.col("_i") + 2, F.size("others"))).otherwise(
+        F.filter("others", lambda y: F.struct(y["raters"], y["item_id"]) > place)
     )
-    score = F.coalesce(F.try_divide(F.col("_xy"), F.sqrt("_xx") * F.sqrt("_yy")), F.lit(0.0))
-    return sums.withColumn("score", score).drop("_xy", "_xx", "_yy")
+    # What a single rating's value tells need not travel.
+    single = {"squares": lambda total: total * total, "low": lambda total: total, "high": lambda total: total}
+    mine, theirs = [f"x_{c}" for c in fields], [f"y_{c}" for c in fields]
+    packed = owned.select(*[F.col(f"x.{c}").alias(f"x_{c}") for c in fields], more_rated.alias("_y")).where(F.size("_y") > 0)
+    packed = packed.select(*mine, *[F.col(f"_y.{c}").alias(f"y_{c}") for c in fields]).repartition(tasks, "x_item_id")
+    pairs = packed.select(*mine, F.inline(F.arrays_zip(*theirs)))
+    pairs = pairs.withColumns({f"{side}_{c}": F.coalesce(f"{side}_{c}", value(F.col(f"{side}_total"))) for c, value in single.items() if c in fields for side in "xy"})
+    return pairs.groupBy("x_item_id", "y_item_id").agg(*sums).withColumnsRenamed({"x_item_id": "item_x", "y_item_id": "item_y"})
 
 
 def item_similarity(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """(item_a, item_b, score, n) for every co-rated pair with item_a < item_b."""
-    entries = user_item_sums(ratings).drop("low", "high")
-    pairs = entry_pairs(user_blocks(entries, chunk_rows))
-    scored = _cosine(pairs, [F.col("x.item_id").alias("item_a"), F.col("y.item_id").alias("item_b")])
-    return scored.select("item_a", "item_b", "score", "n")
+    entries = with_raters(user_item_sums(ratings).drop("low", "high"))
+    sums = summed_pairs(entries, _pair_sums(), chunk_rows)
+    return sums.select(F.least("item_x", "item_y").alias("item_a"), F.greatest("item_x", "item_y").alias("item_b"), _cosine().alias("score"), "n")
 
 
 def pair_metrics(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """For every co-rated pair with item_a < item_b: ``users`` who rated both, ``pearson``, the
     correlation of their ratings (repeated rows and re-ratings multiplying; NULL when the ratings of
     either item are all equal), and from distinct users ``jaccard``, ``b_given_a``, ``a_given_b``."""
-    entries = user_item_sums(ratings)
-    x, y = F.col("x"), F.col("y")
-    sums = entry_pairs(user_blocks(entries, chunk_rows)).groupBy(x["item_id"].alias("item_a"), y["item_id"].alias("item_b")).agg(
-        F.count(F.lit(1)).alias("users"),
-        F.sum(x["rows"] * y["rows"]).alias("_n"),
-        F.sum(x["total"] * y["rows"]).alias("_x"),
-        F.sum(y["total"] * x["rows"]).alias("_y"),
-        F.sum(x["total"] * y["total"]).alias("_xy"),
-        F.sum(x["squares"] * y["rows"]).alias("_xx"),
-        F.sum(y["squares"] * x["rows"]).alias("_yy"),
-        ((F.min(x["low"]) < F.max(x["high"])) & (F.min(y["low"]) < F.max(y["high"]))).alias("_varies"),
+    sums = summed_pairs(
+        with_raters(user_item_sums(ratings)),
+        [
+            *_pair_sums(),
+            F.count(F.lit(1)).alias("users"),
+            F.sum(F.col("x_total") * F.col("y_rows")).alias("_x"),
+            F.sum(F.col("y_total") * F.col("x_rows")).alias("_y"),
+            F.max(F.col("x_raters")).alias("raters_x"),
+            F.max(F.col("y_raters")).alias("raters_y"),
+            ((F.min(F.col("x_low")) < F.max(F.col("x_high"))) & (F.min(F.col("y_low")) < F.max(F.col("y_high")))).alias("_varies"),
+        ],
+        chunk_rows,
     )
-    n = F.col("_n")
-    spread = F.sqrt(n * F.col("_xx") - F.col("_x") * F.col("_x")) * F.sqrt(n * F.col("_yy") - F.col("_y") * F.col("_y"))
-    pearson = F.try_divide(n * F.col("_xy") - F.col("_x") * F.col("_y"), spread)
-    raters = entries.groupBy("item_id").agg(F.count(F.lit(1)).alias("_users"))
-    counted = sums.join(raters.toDF("item_a", "_a"), "item_a").join(raters.toDF("item_b", "_b"), "item_b")
-    users = F.col("users")
-    return counted.select(
-        "item_a",
-        "item_b",
+    n, users, first = F.col("n"), F.col("users"), F.col("item_x") < F.col("item_y")
+    spread = F.sqrt(n * F.col("xx") - F.col("_x") * F.col("_x")) * F.sqrt(n * F.col("yy") - F.col("_y") * F.col("_y"))
+    pearson = F.try_divide(n * F.col("xy") - F.col("_x") * F.col("_y"), spread)
+    in_a = F.when(first, F.col("raters_x")).otherwise(F.col("raters_y"))
+    in_b = F.when(first, F.col("raters_y")).otherwise(F.col("raters_x"))
+    return sums.select(
+        F.least("item_x", "item_y").alias("item_a"),
+        F.greatest("item_x", "item_y").alias("item_b"),
         "users",
         F.when(F.col("_varies"), F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)), 9)).alias("pearson"),
-        (users / (F.col("_a") + F.col("_b") - users)).alias("jaccard"),
-        (users / F.col("_a")).alias("b_given_a"),
-        (users / F.col("_b")).alias("a_given_b"),
+        (users / (in_a + in_b - users)).alias("jaccard"),
+        (users / in_a).alias("b_given_a"),
+        (users / in_b).alias("a_given_b"),
     )
 
 
@@ -208,11 +257,10 @@ def neighbours_of(
     split across tasks, and are summed per partner item."""
     raters = rated(ratings).where(F.col("item_id") == F.lit(item_id)).select("user_id").distinct()
     theirs = user_item_sums(ratings.join(raters, "user_id", "left_semi"))
-    entries = theirs.select("user_id", "item_id", F.struct("rows", "total", "squares").alias("y"))
-    anchor = entries.where(F.col("item_id") == F.lit(item_id)).select("user_id", F.col("y").alias("x"))
-    others = entries.where(F.col("item_id") != F.lit(item_id))
+    anchor = theirs.where(F.col("item_id") == F.lit(item_id)).select("user_id", *[F.col(c).alias(f"x_{c}") for c in ENTRY_SUMS])
+    others = theirs.where(F.col("item_id") != F.lit(item_id)).select("user_id", "item_id", *[F.col(c).alias(f"y_{c}") for c in ENTRY_SUMS])
     pairs = salted_join(others, anchor, ["user_id"], ["item_id"], max_rows)
-    return _cosine(pairs, [F.col("item_id")]).select("item_id", "score", "n")
+    return pairs.groupBy("item_id").agg(*_pair_sums()).select("item_id", _cosine().alias("score"), "n")
 
 
 def top_similar_items(
@@ -353,8 +401,6 @@ def similar_by_title(report: DataFrame, title: DataFrame, min_n: int = 500) -> D
     )
 
 
-PAIR_SUMS = ("xy", "xx", "yy", "n")
-ENTRY_SUMS = ("rows", "total", "squares")
 
 
 def pairs_with_new_rows(entries: DataFrame, max_rows: int = HOT_GROUP_ROWS) -> DataFrame:
@@ -404,5 +450,4 @@ def saved_similarity(spark: SparkSession, state_dir: str) -> DataFrame:
     """(item_a, item_b, score, n, n_added) from the newest state of :func:`extend_similarity`: the same scores as
     :func:`item_similarity` over all loads. ``n_added`` counts the row pairs that the last load brought."""
     pairs = spark.read.parquet(f"{latest_version(spark, state_dir)[1]}/pairs")
-    score = F.coalesce(F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy")), F.lit(0.0))
-    return pairs.select("item_a", "item_b", score.alias("score"), "n", F.col("n_added").cast("bigint").alias("n_added"))
+    return pairs.select("item_a", "item_b", _cosine().alias("score"), "n", F.col("n_added").cast("bigint").alias("n_added"))

@@ -353,3 +353,15 @@ def test_unnamed_vertices_lose_the_by_name_rule(spark):
     by_id = graph.most_connected_vertex(parse_adjacency(lines), names, tie="id").first()
     assert (by_name.id, by_name.name, by_name.degree) == (6, "ZED ", 2)
     assert (by_id.id, by_id.name, by_id.degree) == (9, None, 3)
+
+
+@pytest.mark.parametrize("scores", [similarity.item_similarity, similarity.pair_metrics])
+def test_pairs_are_summed_where_they_are_made(spark, monkeypatch, scores):
+    rows = [(u, i, float(i % 5), 0) for u in range(20) for i in range(u % 3, 30)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
+    plan = scores(df)._jdf.queryExecution().executedPlan().toString()
+    # From the top down: the only shuffles lie below the step that makes the pairs.
+    assert "inline(arrays_zip" in plan[: plan.index("Exchange")]
+    pairs = sum(n * (n - 1) // 2 for n in (30 - u % 3 for u in range(20)))
+    assert f"hashpartitioning(x_item_id" in plan and f", {-(-pairs // 100)}), REPARTITION_BY_NUM" in plan
