@@ -22,6 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.operators.best_sums import best_sums
 from skein.operators.lookup import attach_names, attach_names_to_few
 from skein.operators.ranking import add_ordinal, rank_within_groups, top_k
 from skein.runtime import ensure_checkpoint_dir, run_folder
@@ -332,15 +333,12 @@ def recommend_similar(
     or more): user_id, rank, item_id, title, ``strength`` (sum of the similarities, to six decimals) and
     ``support`` (number of liked items similar to it). Ties go to the smaller item id.
 
-    Users who like one popular item are split over several tasks where they meet its similar items."""
+    Candidates are added up where a user's likes meet the similar items, and only the best leave that task."""
     ensure_checkpoint_dir(ratings.sparkSession)
-    near = both_directions(strong_pairs(item_similarity(ratings), min_score, min_n)).select("item_id", "similar_item_id", "score")
-    liked = rated(ratings).groupBy("user_id", "item_id").agg(F.avg("rating").alias("_mean")).where(F.col("_mean") >= liked_from).drop("_mean")
-    found = salted_join(liked, near, ["item_id"], ["user_id"], max_group_rows).groupBy("user_id", F.col("similar_item_id").alias("item_id"))
-    found = found.agg(F.round(F.sum("score"), 6).alias("strength"), F.count(F.lit(1)).alias("support"))
-    unrated = found.join(ratings.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti").checkpoint()
-    order = [F.col("strength").desc(), F.col("item_id").asc()]
-    best = rank_within_groups(unrated, ["user_id"], order, k, name="rank", max_group_rows=max_group_rows).where("rank IS NOT NULL")
+    near = both_directions(strong_pairs(item_similarity(ratings), min_score, min_n)).select("item_id", "similar_item_id", "score").checkpoint()
+    liked = F.coalesce(F.avg("rating") >= liked_from, F.lit(False)).alias("liked")
+    tastes = ratings.groupBy("user_id", "item_id").agg(liked).checkpoint()
+    best = best_sums(tastes, near, k, max_group_rows).checkpoint()
     return attach_names(best, titles, "item_id", "title").select("user_id", "rank", "item_id", "title", "strength", "support")
 
 

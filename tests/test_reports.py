@@ -1,5 +1,6 @@
 """Forecasts, rating checks, recommendations and daily traffic on small made-up rows."""
 
+import math
 import random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from skein.operators import chapters, ratings, similarity, traffic
+from skein.operators.best_sums import best_sums
 from skein.plans import flights, ratings as rating_jobs
 
 FLIGHTS = "carrier string, flight_num int, origin string, dest string, year int, month int, dep_delay int, arr_delay int, distance int"
@@ -104,3 +106,22 @@ def test_chapters_go_by_line_order(spark):
     random.Random(2).shuffle(rows)
     found = chapters.with_chapters(spark.createDataFrame(rows, "line_id long, value string")).orderBy("line_id").collect()
     assert [(r.line_id, r.chapter) for r in found] == [(0, 0), (2, 1), (4, 2), (5, 2), (7, 3), (8, 3)]
+
+
+def test_best_sums_match_brute_force(spark):
+    rng = random.Random(3)
+    tastes = [(u, i, rng.random() < 0.6) for u in range(30) for i in range(40) if rng.random() < 0.3]
+    near = [(i, j, rng.choice([0.96, 0.975, 0.9765625, 1.0])) for i in range(40) for j in range(45) if i != j and rng.random() < 0.3]
+    sums = {}
+    for user, item, liked in tastes:
+        for i, j, score in near if liked else ():
+            if i == item and (user, j) not in {t[:2] for t in tastes}:
+                strength, support = sums.get((user, j), (0.0, 0))
+                sums[user, j] = (strength + score, support + 1)
+    want = []
+    for user in range(30):
+        own = sorted((-math.floor(s * 1e6 + 0.5) / 1e6, j, n) for (u, j), (s, n) in sums.items() if u == user)
+        want += [(user, j, -s, n, rank) for rank, (s, j, n) in enumerate(own[:4], 1)]
+    frames = spark.createDataFrame(tastes, "user_id long, item_id long, liked boolean"), spark.createDataFrame(near, "item_id long, similar_item_id long, score double")
+    for rows in (1 << 20, 100):
+        assert sorted(map(tuple, best_sums(*frames, k=4, max_rows=rows).collect())) == sorted(want)
