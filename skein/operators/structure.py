@@ -50,7 +50,8 @@ def vertex_rank(vertices: DataFrame, edges: DataFrame, work_dir: str, tolerance:
     ``DAMPING`` and else goes to any vertex, as it does where no edge leaves. A repeated edge counts once.
 
     It ends when no rank changes by more than ``tolerance`` of itself in a step. What the vertices without edges
-    give away is summed while a step is written, and goes to all vertices in the next."""
+    give away is summed while a step is written, and goes to all vertices in the next. Ranks are merged where
+    they lie: to broadcast them would take them through the driver in every step."""
     edges = edges.select("src", "dst").distinct()
     leaving = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("leaving"))
     state, facts = _written(vertices.select("id").distinct().join(leaving, "id", "left"), work_dir, stuck=F.count_if(F.col("leaving").isNull()))
@@ -59,9 +60,9 @@ def vertex_rank(vertices: DataFrame, edges: DataFrame, work_dir: str, tolerance:
     with prepare_edges(edges, work_dir) as bucketed:
         while change > tolerance:
             given = state.where("leaving > 0").select(F.col("id").alias("src"), (F.col("rank") / F.col("leaving")).alias("share"))
-            received = bucketed.expand(given).groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("received"))
+            received = bucketed.expand(given.hint("merge")).groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("received"))
             rank = F.lit((1 - DAMPING + DAMPING * stuck) / n) + F.coalesce("received", F.lit(0.0)) * DAMPING
-            moved = state.join(received, "id", "left").select("id", "leaving", rank.alias("rank"), F.col("rank").alias("before"))
+            moved = state.join(received.hint("merge"), "id", "left").select("id", "leaving", rank.alias("rank"), F.col("rank").alias("before"))
             state, facts = _written(
                 moved, work_dir, stuck=F.sum(F.when(F.col("leaving").isNull(), F.col("rank"))), change=F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))
             )

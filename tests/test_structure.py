@@ -90,3 +90,17 @@ def test_empty_graph(spark, scratch):
     vertices, edges = spark.createDataFrame([], "id long"), spark.createDataFrame([], "src long, dst long")
     for operator in (structure.vertex_rank, structure.triangle_counts, structure.vertex_cores, structure.strong_components):
         assert operator(vertices, edges, f"{scratch}/{operator.__name__}").count() == 0
+
+
+def test_ranks_do_not_pass_through_the_driver(spark, scratch, monkeypatch):
+    plans, written = [], structure._written
+
+    def noted(df, *args, **facts):
+        if "before" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, *args, **facts)
+
+    monkeypatch.setattr(structure, "_written", noted)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
+    structure.vertex_rank(spark.range(1, 5), edges, scratch, tolerance=0.1)
+    assert plans and not [p for p in plans if "Broadcast" in p]
