@@ -18,6 +18,10 @@ from skein.operators.graph import prepare_edges
 from skein.operators.skew import HOT_GROUP_ROWS, salted_join
 
 DAMPING = 0.85
+# While more than one vertex in so many changes in a step, all are worked out anew.
+MANY_CHANGED = 10
+# Up to so many rows are sent to every task, so that the edges they meet need no sorting.
+FEW_ROWS = 100_000
 
 
 def _written(df: DataFrame, work_dir: str, **facts: Column) -> tuple[DataFrame, dict]:
@@ -27,6 +31,11 @@ def _written(df: DataFrame, work_dir: str, **facts: Column) -> tuple[DataFrame,
     return df.sparkSession.read.schema(df.schema).parquet(path), seen.get
 
 
+def _few(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, known to have so many ``rows``, for a join with edges."""
+    return F.broadcast(df) if rows <= FEW_ROWS else df
+
+
 def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], work_dir: str) -> DataFrame:
     """Repeat ``step`` until none of its rows is ``fresh``, that is, changed by it."""
     changed = True
@@ -89,28 +98,54 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame, work_dir: str) -> Dat
     return counted.select("id", F.coalesce("links", zero).alias("links"), F.coalesce("triangles", zero).alias("triangles"))
 
 
+def _agreed(counted: DataFrame) -> DataFrame:
+    """(id, _core, _support) from the numbers ``_n`` of each vertex's neighbours by their ``value``: the greatest k
+    that at least k of them reach, and how many reach it."""
+    same = Window.partitionBy("id")
+    reached = counted.withColumn("_reach", F.least("value", F.sum("_n").over(same.orderBy(F.col("value").desc()))))
+    known = reached.withColumn("_core", F.max("_reach").over(same))
+    return known.groupBy("id").agg(F.max("_core").cast("int").alias("_core"), F.sum(F.when(F.col("value") >= F.col("_core"), F.col("_n"))).alias("_support"))
+
+
 def vertex_cores(vertices: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """(id, core): the greatest k for which the vertex belongs to a set whose members all have k links or more
     within it.
 
     Every vertex starts with its number of links. In each step it takes the greatest k that at least k of its
     neighbours still reach, until nothing changes; that is its core number. Neighbours are counted by value, so a
-    hub's are summed before they meet."""
+    hub's are summed before they meet.
+
+    After a few steps hardly any vertex changes, but one change leads to the next for many steps. From then on
+    each vertex keeps its ``support``, the number of neighbours that reach its own value. Only vertices that fell
+    tell their neighbours, and only those left with too little support count theirs again."""
     links, _ = _written(distinct_links(edges), work_dir)
     both = _both_ways(links)
-    state = both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("core"))
-    from_top = Window.partitionBy("id").orderBy(F.col("value").desc())
+    state, facts = _written(both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("core")), work_dir)
+    every = changed = facts.get("rows", 0)
+    fell = F.col("core") < F.col("before")
     with prepare_edges(both, work_dir) as bucketed:
-
-        def step(state: DataFrame) -> DataFrame:
+        while changed * MANY_CHANGED > every:
             values = bucketed.expand(state.select(F.col("id").alias("src"), F.col("core").alias("value")))
-            counted = values.groupBy(F.col("dst").alias("id"), "value").agg(F.count(F.lit(1)).alias("_n"))
-            reached = counted.withColumn("_reach", F.least("value", F.sum("_n").over(from_top)))
-            agreed = reached.groupBy("id").agg(F.max("_reach").cast("int").alias("_core"))
-            return state.join(agreed, "id").select("id", F.least("core", "_core").alias("core"), (F.col("_core") < F.col("core")).alias("fresh"))
-
-        cores = _settle(_written(state, work_dir)[0], step, work_dir)
-    return vertices.select("id").distinct().join(cores, "id", "left").select("id", F.coalesce("core", F.lit(0)).alias("core"))
+            agreed = _agreed(values.groupBy(F.col("dst").alias("id"), "value").agg(F.count(F.lit(1)).alias("_n")))
+            moved = state.join(agreed, "id").select("id", F.col("core").alias("before"), F.col("_core").alias("core"), F.col("_support").alias("support"))
+            state, facts = _written(moved, work_dir, changed=F.count_if(fell))
+            changed = facts.get("changed", 0)
+        while changed:
+            told = bucketed.expand(_few(state.where(fell).select(F.col("id").alias("src"), F.col("before").alias("_from"), F.col("core").alias("_to")), changed))
+            told = told.groupBy(F.col("dst").alias("id"), "_from", "_to").agg(F.count(F.lit(1)).alias("_n"))
+            missed = told.join(state, "id").where("_from >= core AND _to < core").groupBy("id").agg(F.sum("_n").alias("_lost"))
+            weak = state.join(missed, "id").select("id", "core", (F.col("support") - F.col("_lost")).alias("left"))
+            weak, facts = _written(weak, work_dir, weak=F.count_if(F.col("left") < F.col("core")))
+            if not facts.get("weak"):
+                break
+            asked = _few(weak.where("left < core").select(F.col("id").alias("src"), F.col("core").alias("_own")), facts["weak"])
+            met = bucketed.expand(asked).join(state.select(F.col("id").alias("dst"), F.col("core").alias("_theirs")), "dst")
+            values = met.groupBy(F.col("src").alias("id"), F.least("_own", "_theirs").alias("value")).agg(F.count(F.lit(1)).alias("_n"))
+            moved = state.join(weak.select("id", "left"), "id", "left").join(_agreed(values), "id", "left")
+            moved = moved.select("id", F.col("core").alias("before"), F.coalesce("_core", "core").alias("core"), F.coalesce("_support", "left", "support").alias("support"))
+            state, facts = _written(moved, work_dir, changed=F.count_if(fell))
+            changed = facts.get("changed", 0)
+    return vertices.select("id").distinct().join(state.select("id", "core"), "id", "left").select("id", F.coalesce("core", F.lit(0)).alias("core"))
 
 
 def _without_loose_ends(vertices: DataFrame, edges: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -6,8 +6,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skein.operators import structure
+from skein.operators.graph import SearchEdges
 
 
 def random_graph(seed, n, m):
@@ -70,6 +72,16 @@ def test_cores(graph, scratch):
     assert {r.id: r.core for r in structure.vertex_cores(vertices, edges, scratch).collect()} == expected
 
 
+def test_cores_follow_changes_only(spark, scratch, monkeypatch):
+    asked, expand = [], SearchEdges.expand
+    monkeypatch.setattr(SearchEdges, "expand", lambda self, frontier: asked.append(frontier.count()) or expand(self, frontier))
+    # Along a path only the two vertices next to those that fell before can fall in a step.
+    path = spark.range(21).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    cores = structure.vertex_cores(spark.range(22), path, scratch).collect()
+    assert [r.core for r in cores] == [1] * 22
+    assert asked[0] == 22 and max(asked[1:]) == 2
+
+
 @pytest.mark.parametrize("max_group_rows", [1 << 20, 2])
 def test_strong_components(graph, scratch, max_group_rows):
     vertices, edges, pairs, ids = graph
