@@ -142,10 +142,10 @@ def run_similar_items_with_saved_scores(
     min_n: int = 1000,
     k: int = 10,
 ) -> DataFrame:
-    """Score every co-rated pair, save all scores as text in ``out_dir``, and list the items most
+    """Score every co-rated pair, save all scores as gzipped text in ``out_dir``, and list the items most
     similar to ``item_id``. One item's list needs only its own co-raters, which is less to read
     than all saved scores."""
-    write_text(ops.item_similarity(ratings), out_dir)
+    write_text(ops.item_similarity(ratings), out_dir, compression="gzip")
     return ops.top_similar_items(ratings, titles, item_id, min_score, min_n, k)
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_text(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Save rows as headerless delimited text part files in a new folder."""
-    df.write.mode("errorifexists").option("sep", sep).option("header", False).csv(path)
+def write_text(df: DataFrame, path: str, sep: str = ",", compression: str = "none") -> None:
+    """Save rows as headerless delimited text part files in a new folder. Spark reads them back the same way with
+    any ``compression``, such as ``gzip``."""
+    df.write.mode("errorifexists").option("sep", sep).option("header", False).option("compression", compression).csv(path)
 
 
 def json_scalar(col: Column | str) -> Column:

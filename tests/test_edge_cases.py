@@ -255,6 +255,15 @@ def test_saved_scores_list_one_items_neighbours(spark, data_root, scratch):
     assert found and [(r.item_id, r.n) for r in found] == [(r.item_id, r.n) for r in again]
 
 
+def test_saved_scores_are_compressed(spark, scratch):
+    ratings = spark.createDataFrame([(u, i, float(i)) for u in range(3) for i in range(1, 5)], "user_id long, item_id long, rating double")
+    titles = spark.createDataFrame([(1, "a")], "item_id long, title string")
+    similarity_jobs.run_similar_items_with_saved_scores(spark, ratings, titles, f"{scratch}/scores")
+    saved = spark.read.schema("item_a long, item_b long, score double, n long").csv(f"{scratch}/scores")
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, similarity.item_similarity(ratings).collect()))
+    assert all(name.endswith(".gz") for name in saved.inputFiles())
+
+
 def test_shortest_path_takes_the_smaller_id(spark, scratch):
     # 1 -> 9 -> 2 -> 7 and 1 -> 3 -> 8 -> 7 are as short; 1 -> 2 leads nowhere in time.
     pairs = [(1, 9), (9, 5), (5, 7), (1, 3), (3, 8), (8, 7), (3, 6), (1, 2), (1, 3), (7, 1)]
