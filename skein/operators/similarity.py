@@ -30,8 +30,9 @@ from skein.operators.skew import HOT_GROUP_ROWS, PARTS, SALT, hot_groups, salted
 from skein.sources.versions import latest_version, write_version_tables
 
 CHUNK_ROWS = 4096
-# Pairs that one task sums up.
+# Pairs that one task makes or sums up, and entries that one task looks up raters for.
 PAIRS_PER_TASK = 1 << 21
+ENTRIES_PER_TASK = 1 << 19
 PAIR_COLUMNS = ["user_id", "item_a", "item_b", "rating_a", "rating_b"]
 PAIR_SUMS = ("xy", "xx", "yy", "n")
 ENTRY_SUMS = ("rows", "total", "squares")
@@ -56,14 +57,17 @@ def user_item_sums(ratings: DataFrame) -> DataFrame:
     )
 
 
-def user_blocks(entries: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def user_blocks(entries: DataFrame, chunk_rows: int = CHUNK_ROWS, tasks: int | None = None) -> DataFrame:
     """Per-user lists in bounded blocks: (user_id, lo, hi, a, b), from ``entries`` (``user_id``,
     ``item_id`` and what else an entry carries), which must be distinct.
 
     A user with at most ``chunk_rows`` entries is one block (0, 0) whose list ``a`` holds all of
     them. A larger user's entries are hashed into chunks; block (c, c) holds chunk c in ``a``, and
     block (lo, hi) with lo < hi holds chunk lo in ``a`` and chunk hi in ``b``. The table of larger
-    users is joined without a hint: Spark broadcasts it only while its measured size allows."""
+    users is joined without a hint: Spark broadcasts it only while its measured size allows.
+
+    Lists are far smaller than the pairs they make, so their size is no guide to how many of them one task can
+    take. With ``tasks``, they are dealt to so many."""
     fields = [c for c in entries.columns if c != "user_id"]
     large = hot_groups(entries, ["user_id"], chunk_rows)
     chunked = split_rows(entries.join(large, "user_id", "left"), fields)
@@ -84,10 +88,12 @@ def user_blocks(entries: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
             F.when(c > 0, as_upper).otherwise(F.array().cast(BLOCK_LIST)),
         )
     )
-    keyed = chunked.select("user_id", F.struct(*fields).alias("_e"), F.explode(blocks).alias("_k"))
-    return keyed.groupBy("user_id", F.col("_k.lo").alias("lo"), F.col("_k.hi").alias("hi")).agg(
-        F.collect_list(F.when(F.col("_k.side") == "a", F.col("_e"))).alias("a"),
-        F.collect_list(F.when(F.col("_k.side") == "b", F.col("_e"))).alias("b"),
+    keyed = chunked.select("user_id", F.struct(*fields).alias("_e"), F.inline(blocks))
+    if tasks:
+        keyed = keyed.repartition(tasks, "user_id", "lo", "hi")
+    return keyed.groupBy("user_id", "lo", "hi").agg(
+        F.collect_list(F.when(F.col("side") == "a", F.col("_e"))).alias("a"),
+        F.collect_list(F.when(F.col("side") == "b", F.col("_e"))).alias("b"),
     )
 
 
@@ -169,37 +175,46 @@ def with_raters(entries: DataFrame) -> DataFrame:
     folder = run_folder(spark, "rating_sums")
     entries.write.parquet(folder)
     saved = spark.read.schema(entries.schema).parquet(folder)
-    raters = saved.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
-    return saved.join(raters, "item_id").select("user_id", "raters", *[c for c in entries.columns if c != "user_id"])
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(saved.count() / ENTRIES_PER_TASK))
+    placed = saved.repartition(parts, "item_id")
+    raters = placed.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
+    return placed.join(raters, "item_id").select("user_id", "raters", *[c for c in entries.columns if c != "user_id"])
+
+
+def pair_tasks(spark: SparkSession, pairs: float | None) -> int:
+    """Number of tasks for so many pairs."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil((pairs or 0) / PAIRS_PER_TASK))
 
 
-def summed_pairs(entries: DataFrame, sums: list[Column], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def summed_pairs(entries: DataFrame, sums: list[Column], chunk_rows: int = CHUNK_ROWS, raters: bool = False) -> DataFrame:
     """(item_x, item_y, ...): ``sums`` over the users who rated both items of a pair, from their entries, whose
-    columns begin with ``x_`` and ``y_``. ``entries`` come from :func:`with_raters`. Either item may have the smaller id.
+    columns begin with ``x_`` and ``y_``. ``entries`` come from :func:`with_raters`; ``raters`` tells whether ``sums`` read
+    that column. Either item may have the smaller id.
 
     Every pair belongs to the item with fewer raters. A user's entry for it travels to that item's task once, with
     the user's entries for more rated items as packed columns, and becomes pairs only there. So
-    pairs are never shuffled, and no item owns more of them than there are entries."""
+    pairs are never shuffled, and no item owns more of them than there are entries. The number of tasks on both
+    sides follows the number of pairs, so none holds more of them as the ratings grow."""
     known = [c for c in ("squares", "low", "high") if c in entries.columns]
     entries = entries.withColumns({c: F.when(F.col("rows") > 1, F.col(c)) for c in known})
     sizes = entries.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    made = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
-    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(made / PAIRS_PER_TASK))
+    tasks = pair_tasks(entries.sparkSession, sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0])
     fields = [c for c in entries.columns if c != "user_id"]
     within, a, b = F.col("lo") == F.col("hi"), F.sort_array("a"), F.col("b")
     sides = F.when(within, F.array(F.struct(a.alias("own"), a.alias("others")))).otherwise(
         F.array(F.struct(F.col("a").alias("own"), b.alias("others")), F.struct(b.alias("own"), F.col("a").alias("others")))
     )
-    owned = user_blocks(entries, chunk_rows).select(within.alias("_within"), F.inline(sides)).select("_within", "others", F.posexplode("own").alias("_i", "x"))
+    owned = user_blocks(entries, chunk_rows, tasks).select(within.alias("_within"), F.inline(sides)).select("_within", "others", F.posexplode("own").alias("_i", "x"))
     place = F.struct("x.raters", "x.item_id")
     more_rated = F.when(F.col("_within"), F.slice("others", F.col("_i") + 2, F.size("others"))).otherwise(
         F.filter("others", lambda y: F.struct(y["raters"], y["item_id"]) > place)
     )
     # What a single rating's value tells need not travel.
     single = {"squares": lambda total: total * total, "low": lambda total: total, "high": lambda total: total}
-    mine, theirs = [f"x_{c}" for c in fields], [f"y_{c}" for c in fields]
-    packed = owned.select(*[F.col(f"x.{c}").alias(f"x_{c}") for c in fields], more_rated.alias("_y")).where(F.size("_y") > 0)
-    packed = packed.select(*mine, *[F.col(f"_y.{c}").alias(f"y_{c}") for c in fields]).repartition(tasks, "x_item_id")
+    travel = [c for c in fields if raters or c != "raters"]
+    mine, theirs = [f"x_{c}" for c in travel], [f"y_{c}" for c in travel]
+    packed = owned.select(*[F.col(f"x.{c}").alias(f"x_{c}") for c in travel], more_rated.alias("_y")).where(F.size("_y") > 0)
+    packed = packed.select(*mine, *[F.col(f"_y.{c}").alias(f"y_{c}") for c in travel]).repartition(tasks, "x_item_id")
     pairs = packed.select(*mine, F.inline(F.arrays_zip(*theirs)))
     pairs = pairs.withColumns({f"{side}_{c}": F.coalesce(f"{side}_{c}", value(F.col(f"{side}_total"))) for c, value in single.items() if c in fields for side in "xy"})
     return pairs.groupBy("x_item_id", "y_item_id").agg(*sums).withColumnsRenamed({"x_item_id": "item_x", "y_item_id": "item_y"})
@@ -228,6 +243,7 @@ def pair_metrics(ratings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
             ((F.min(F.col("x_low")) < F.max(F.col("x_high"))) & (F.min(F.col("y_low")) < F.max(F.col("y_high")))).alias("_varies"),
         ],
         chunk_rows,
+        raters=True,
     )
     n, users, first = F.col("n"), F.col("users"), F.col("item_x") < F.col("item_y")
     spread = F.sqrt(n * F.col("xx") - F.col("_x") * F.col("_x")) * F.sqrt(n * F.col("yy") - F.col("_y") * F.col("_y"))

@@ -374,3 +374,11 @@ def test_pairs_are_summed_where_they_are_made(spark, monkeypatch, scores):
     assert "inline(arrays_zip" in plan[: plan.index("Exchange")]
     pairs = sum(n * (n - 1) // 2 for n in (30 - u % 3 for u in range(20)))
     assert f"hashpartitioning(x_item_id" in plan and f", {-(-pairs // 100)}), REPARTITION_BY_NUM" in plan
+
+
+def test_lists_are_dealt_out_by_the_pairs_that_they_make(spark, monkeypatch):
+    df = spark.createDataFrame([(u, i, float(i % 5), 0) for u in range(20) for i in range(30)], "user_id long, item_id long, rating double, ts long")
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
+    plan = similarity.item_similarity(df)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(user_id" in line and "lo#" in line and "hi#" in line]
+    assert dealt and all(", 87), REPARTITION_BY_NUM" in line for line in dealt)  # 20 * 435 pairs
