@@ -427,7 +427,9 @@ def pairs_with_new_rows(entries: DataFrame, max_rows: int = HOT_GROUP_ROWS) -> D
     own = F.struct(*[(F.col(f"every.{c}") - F.col(f"known.{c}")).alias(c) for c in ENTRY_SUMS])
     added = entries.where("every.rows > known.rows").select("user_id", F.col("item_id").alias("_item"), own.alias("own"))
     touched = entries.join(added.select("user_id").distinct(), "user_id", "left_semi")
-    met = salted_join(touched, added, ["user_id"], ["item_id"], max_rows).where(F.col("item_id") != F.col("_item"))
+    counts = entries.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"), F.count_if(F.col("every.rows") > F.col("known.rows")).alias("_new"))
+    tasks = pair_tasks(entries.sparkSession, counts.agg(F.sum(F.col("n") * F.col("_new"))).first()[0])
+    met = salted_join(touched, added, ["user_id"], ["item_id"], max_rows, tasks).where(F.col("item_id") != F.col("_item"))
     first = F.col("_item") < F.col("item_id")
     met = met.select("_item", "item_id", first.alias("_first"), "own", F.when(first, F.col("every")).otherwise(F.col("known")).alias("other")).where("other.rows > 0")
     own, other = F.col("own"), F.col("other")
@@ -440,6 +442,19 @@ def pairs_with_new_rows(entries: DataFrame, max_rows: int = HOT_GROUP_ROWS) -> D
     )
 
 
+def first_pairs(entries: DataFrame) -> DataFrame:
+    """The same for ``entries`` (``user_id``, ``item_id`` and ``ENTRY_SUMS``) of which all rows are new."""
+    sums, first = summed_pairs(with_raters(entries), _pair_sums()), F.col("item_x") < F.col("item_y")
+    return sums.select(
+        F.least("item_x", "item_y").alias("item_a"),
+        F.greatest("item_x", "item_y").alias("item_b"),
+        "xy",
+        F.when(first, F.col("xx")).otherwise(F.col("yy")).alias("xx"),
+        F.when(first, F.col("yy")).otherwise(F.col("xx")).alias("yy"),
+        "n",
+    )
+
+
 def extend_similarity(ratings: DataFrame, state_dir: str, max_rows: int = HOT_GROUP_ROWS) -> None:
     """Add a load of new ``ratings`` to the item similarities saved under ``state_dir``, which may be empty.
 
@@ -453,11 +468,17 @@ def extend_similarity(ratings: DataFrame, state_dir: str, max_rows: int = HOT_GR
         new = new.unionByName(spark.read.parquet(f"{state[1]}/entries").withColumn("_old", F.lit(1)))
     sums = {name: F.struct(*[F.sum(F.col(c) * factor).alias(c) for c in ENTRY_SUMS]) for name, factor in (("known", F.col("_old")), ("every", F.lit(1)))}
     entries = new.groupBy("user_id", "item_id").agg(*[column.alias(name) for name, column in sums.items()]).checkpoint()
-    pairs = pairs_with_new_rows(entries, max_rows).withColumn("n_added", F.col("n"))
+    every = entries.select("user_id", "item_id", "every.*")
     if state:
         saved = spark.read.parquet(f"{state[1]}/pairs").withColumn("n_added", F.lit(0))
-        pairs = saved.unionByName(pairs).groupBy("item_a", "item_b").agg(*[F.sum(c).alias(c) for c in (*PAIR_SUMS, "n_added")])
-    write_version_tables({"entries": entries.select("user_id", "item_id", "every.*"), "pairs": pairs}, state_dir, state[0] + 1 if state else 0)
+        added = pairs_with_new_rows(entries, max_rows).withColumn("n_added", F.col("n"))
+        # An item has no more pairs than there are items, so they may share a task.
+        placed = saved.unionByName(added).repartition(pair_tasks(spark, saved.count()), "item_a")
+        pairs = placed.groupBy("item_a", "item_b").agg(*[F.sum(c).alias(c) for c in (*PAIR_SUMS, "n_added")])
+    else:
+        pairs = first_pairs(every).withColumn("n_added", F.col("n"))
+    # In order, neighbouring rows are alike and take less space, here and when the next load moves them.
+    write_version_tables({"entries": every, "pairs": pairs.sortWithinPartitions("item_a", "item_b")}, state_dir, state[0] + 1 if state else 0, compression="zstd")
 
 
 def saved_similarity(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -59,10 +59,15 @@ def salted_join(
     keys: Sequence[str],
     spread_cols: Sequence[str],
     max_rows: int = HOT_GROUP_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``keys`` where hot keys of ``big`` are split across tasks and
-    the matching rows of ``small`` are copied to each part. Same rows as a plain join."""
+    the matching rows of ``small`` are copied to each part. Same rows as a plain join.
+
+    A join that makes far more rows than it reads may be given its number of ``tasks``."""
     hot = hot_groups(big, keys, max_rows)
     left = split_rows(with_parts(big, keys, hot), spread_cols).drop(PARTS)
     right = replicate_rows(with_parts(small, keys, hot)).drop(PARTS)
+    if tasks:
+        left, right = (side.repartition(tasks, *keys, SALT) for side in (left, right))
     return left.join(right, [*keys, SALT]).drop(SALT)

@@ -24,11 +24,11 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return _commit(df.sparkSession, root, version, path)
 
 
-def write_version_tables(tables: dict[str, DataFrame], root: str, version: int) -> str:
+def write_version_tables(tables: dict[str, DataFrame], root: str, version: int, compression: str = "snappy") -> str:
     """Write several tables as one version, each in a folder of its name, and commit them together."""
     path = f"{root}/version={version}/attempt={uuid.uuid4().hex}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        df.write.mode("errorifexists").parquet(f"{path}/{name}", compression=compression)
     return _commit(df.sparkSession, root, version, path)
 
 

@@ -88,6 +88,15 @@ def test_similarity_load_by_load_equals_that_of_the_whole(spark, scratch, max_ro
     assert 0 < changed[0] < changed[1] and last.where("n_added > 0").count() == 0
 
 
+def test_pairs_of_a_first_load_are_saved_where_they_are_made(spark, scratch, monkeypatch):
+    table = spark.createDataFrame([(u, i, 3.0, 0) for u in range(9) for i in range(60)], "user_id long, item_id long, rating double, ts long")
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
+    similarity.extend_similarity(table, f"{scratch}/state")
+    saved = spark.read.parquet(f"{committed_versions(spark, f'{scratch}/state')[0]}/pairs")
+    # 160 tasks make the pairs of 59 items; a shuffle of the pairs would leave no more files than it has partitions.
+    assert saved.count() == 60 * 59 // 2 and len(saved.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_history_of_an_item_that_spans_several_tasks(spark):
     rng = random.Random(7)
     rows = [(i, rng.choice([1, 1, 1, 1, 2, 3]), rng.choice([None, 1.0, 2.0, 5.0]), rng.randrange(300)) for i in range(900)]
