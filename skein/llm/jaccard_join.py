@@ -9,12 +9,13 @@ estimated cost.
 
 Elements are ordered by how common they are, so widely shared passages come last and make no
 long lists. Documents with equal sets are one node. In each list the smallest document is
-compared with the others first; afterwards only pairs that are not yet connected need comparing,
-which keeps a group of thousands of near copies from being compared pair by pair.
+compared with the others first; afterwards only pairs that are not yet connected need comparing.
 
-Documents just short of being alike to a large group would still meet all of it. But what a document shares
-with any other is at most what it doesn't have alone, and that bounds the size of a partner. Most such
-documents have too much of their own for any partner in their lists and leave them unpaired.
+In a large group of near copies, many are just short of being alike to the first, and would still meet all of it.
+So in long lists all are compared with a second document too, the one with the fewest rare shingles, which
+is closest to what the group has in common. Of those left, two that are similar either share a rare shingle,
+and meet in its short list, or share only frequent ones. Documents with many rare shingles have too few
+frequent ones for that and leave the long lists.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.llm.components import connected_components
@@ -40,7 +41,6 @@ MAX_SIZE = 4096  # larger sets share the last bin of the size histogram
 PROFILE = 128  # buckets in which a set's elements are counted, to rule out pairs cheaply
 BROADCAST_ROWS = 1_000_000
 LONG_LIST = 32  # documents; in longer lists not every two are paired
-ROUNDS = 2  # of dropping documents that no other in their lists can be similar to
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -200,41 +200,71 @@ def _open(lists: DataFrame) -> DataFrame:
     return lists.join(shared.where("_low <> _high").select("entry", "least", "length"), "entry")
 
 
-def without_loners(docs: DataFrame, lists: DataFrame) -> DataFrame:
-    """Inverted ``lists`` (``entry``, ``node``, ``n``, ``component``) without documents that no other in them can be similar to;
-    ``most`` is the size up to which a set can be similar to that of the row.
+def _placed(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """``lists`` with the ``component`` of each node, itself if it is linked with none."""
+    return lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    Similar sets of n and m elements share at least 4/9 of n + m of them (for 80 %). A document shares no more
-    elements than those that it doesn't have alone among all documents listed, which bounds m. What others
-    had in common with a dropped document alone is then theirs alone, so this is done ``ROUNDS`` times."""
+
+def _sizes_fit(n: Column, m: Column) -> Column:
+    return (n * 100 >= m * MIN_PERCENT) & (m * 100 >= n * MIN_PERCENT)
+
+
+def split_long_lists(docs: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two kinds of lists in which all similar documents of the long inverted ``lists`` still meet.
+
+    The first (``entry``, ``node``, ``n``) has a list for each shingle that at most ``LONG_LIST`` of the documents hold. Documents
+    that meet in none of them share only frequent shingles. Similar sets of n and m elements share at least 4/9 of n + m
+    of them (for 80 %), so the frequent shingles of a document bound the size of such a partner: ``most``. The second kind
+    is ``lists`` without documents that are too large or small for any such partner, with ``most`` and ``rare``, the number of
+    a document's other shingles."""
     sets = shingle_sets(docs, lists.select(F.col("node").alias("doc_id")).distinct()).distinct().checkpoint()
-    sets = sets.select(F.col("doc_id").alias("node"), "shingles")
-    for _ in range(ROUNDS):
-        elements = sets.select("node", F.explode("shingles").alias("shingle"))
-        alone = elements.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("_last")).where("node = _last")
-        alone = alone.groupBy("node").agg(F.count("*").alias("alone"))
-        common = F.col("n") - F.coalesce("alone", F.lit(0))
-        most = F.floor(common * (100 + MIN_PERCENT) / MIN_PERCENT) - F.col("n")
-        bounded = lists.join(alone, "node", "left").select("entry", "node", "n", "component", most.alias("most"))
-        smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * MIN_PERCENT / 100))
-        left = _open(bounded).where(F.col("most") >= smallest).drop("least", "length")
-        lists = _open(left).select("entry", "node", "n", "component", "most").checkpoint()
-        sets = sets.join(lists.select("node").distinct(), "node", "left_semi")
-    return lists
-
-
-def unconnected_pairs(docs: DataFrame, lists: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of documents in one of the ``lists`` (``entry``, ``node``, ``n``, ``component``) that belong to
-    different components and may yet be similar. Lists of more than ``LONG_LIST`` documents lose those of
-    :func:`without_loners` first; in shorter ones every two meet."""
-    listed = _open(lists).checkpoint()
-    long = without_loners(docs, listed.where(F.col("length") > LONG_LIST).drop("least", "length"))
-    short = listed.where(F.col("length") <= LONG_LIST).select("entry", "node", "n", "component", F.lit(MOST).cast("long").alias("most"))
-    left = short.unionByName(long)
-    right = left.select("entry", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("_other"), F.col("most").alias("_most"))
-    fits = (F.col("n") * 100 >= F.col("m") * MIN_PERCENT) & (F.col("m") * 100 >= F.col("n") * MIN_PERCENT) & (F.col("m") <= F.col("most")) & (F.col("n") <= F.col("_most"))
-    met = left.join(right, "entry").where((F.col("component") < F.col("_other")) & fits)
-    return met.select(F.col("node").alias("a"), "b").distinct()
+    elements = sets.select(F.col("doc_id").alias("node"), F.explode("shingles").alias("entry"))
+    frequent = elements.groupBy("entry").agg(F.count("*").alias("_held")).where(F.col("_held") > LONG_LIST).select("entry").checkpoint()
+    few = elements.join(_small(frequent), "entry", "left_anti").checkpoint()
+    counted = lists.join(few.groupBy("node").agg(F.count("*").alias("rare")), "node", "left").withColumn("rare", F.coalesce("rare", F.lit(0)))
+    bounded = counted.withColumn("most", F.floor((F.col("n") - F.col("rare")) * (100 + MIN_PERCENT) / MIN_PERCENT) - F.col("n"))
+    smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * MIN_PERCENT / 100))
+    # Of the rare shingles, rarest first, similar sets share one among the first few too.
+    shared = F.greatest(F.lit(1), F.ceil(F.col("n") * MIN_PERCENT / 100) - (F.col("n") - F.col("rare")))
+    firsts = counted.select("node", "n", (F.col("rare") - shared + 1).alias("_firsts")).distinct()
+    ranked = few.join(few.groupBy("entry").agg(F.count("*").alias("_held")), "entry")
+    ranked = ranked.withColumn("_rank", F.row_number().over(Window.partitionBy("node").orderBy("_held", "entry")))
+    few = ranked.join(firsts, "node").where("_rank <= _firsts AND _held > 1").select("entry", "node", "n")
+    return few, bounded.where(F.col("most") >= smallest).select("entry", "node", "n", "rare", "most").checkpoint()
+
+
+def _centred(lists: DataFrame) -> DataFrame:
+    """``lists`` with the ``centre`` of each, the document with the fewest rare shingles, and its component, ``main``."""
+    centre = F.min(F.struct("rare", "node", "component")).alias("_centre")
+    return lists.join(lists.groupBy("entry").agg(centre), "entry").withColumns({"centre": F.col("_centre.node"), "main": F.col("_centre.component")}).drop("_centre")
+
+
+def _pairs_of_short_lists(lists: DataFrame) -> DataFrame:
+    """Every two documents of different components and fitting sizes in one of the short ``lists``. Lists of the same documents
+    count once, as near copies meet in many."""
+    members = F.sort_array(F.collect_set(F.struct("component", "node", "n"))).alias("members")
+    groups = lists.groupBy("entry").agg(members).where(F.col("members")[0]["component"] < F.element_at("members", -1)["component"])
+    one = groups.select("members").distinct().select("members", F.explode("members").alias("one"))
+    others = F.filter("members", lambda x: (x["component"] > F.col("one.component")) & _sizes_fit(x["n"], F.col("one.n")))
+    return one.select(F.col("one.node").alias("a"), F.explode(others).alias("_other")).select("a", F.col("_other.node").alias("b"))
+
+
+def _pairs_of_long_lists(lists: DataFrame) -> DataFrame:
+    """Every two documents of different components in one of the ``lists`` of frequent shingles that may be similar by
+    ``most``. One of them is always outside the component of the list's centre, which in a group of near copies is nearly all."""
+    lists = _centred(_open(lists))
+    right = lists.select("entry", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("_other"), F.col("most").alias("_most"))
+    once = (F.col("_other") == F.col("main")) | (F.col("component") < F.col("_other"))
+    fits = _sizes_fit(F.col("n"), F.col("m")) & (F.col("m") <= F.col("most")) & (F.col("n") <= F.col("_most"))
+    met = lists.where("component <> main").join(right, "entry").where((F.col("component") != F.col("_other")) & once & fits)
+    return met.select(F.col("node").alias("a"), "b")
+
+
+def unconnected_pairs(short: DataFrame, long: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs (``a`` < ``b``) of documents in one of the ``short`` lists (``entry``, ``node``, ``n``) or of the ``long`` ones of
+    :func:`split_long_lists` that belong to different ``components`` and may yet be similar."""
+    met = _pairs_of_short_lists(_placed(short, components)).union(_pairs_of_long_lists(_placed(long, components)))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -257,10 +287,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = listed.groupBy("entry").agg(F.min("node").alias("head"), F.max("node").alias("_last")).where("head <> _last").drop("_last")
     lists = listed.join(shared, "entry").checkpoint()  # only entries that several documents have
 
-    links = similar_pairs(docs, signed, lists.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().checkpoint()).checkpoint()
+    compared = lists.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
+    links = similar_pairs(docs, signed, compared).checkpoint()
+    linked = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))  # enough to leave out many connected pairs
+    listed = _open(_placed(lists.select("entry", "node", "n"), linked)).checkpoint()
+    few, long = split_long_lists(docs, listed.where(F.col("length") > LONG_LIST))
+    central = _centred(_open(_placed(long, linked))).where("component <> main")
+    central = central.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
+    if not central.isEmpty():
+        compared, links = compared.union(central), links.union(similar_pairs(docs, signed, central)).checkpoint()
     components = connected_components(links)
-    placed = lists.join(components, "node", "left").select("entry", "node", "n", F.coalesce("component", "node").alias("component"))
-    rest = unconnected_pairs(docs, placed).join(links, ["a", "b"], "left_anti").checkpoint()
+
+    short = listed.where(F.col("length") <= LONG_LIST).select("entry", "node", "n").union(few)
+    rest = unconnected_pairs(short, long, components).join(compared, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         components = connected_components(links.union(similar_pairs(docs, signed, rest)))
 

@@ -274,3 +274,27 @@ def test_documents_just_short_of_being_alike_are_not_paired(spark, monkeypatch):
     for i in rng.sample(range(300, 2300), 40):
         linked = any(100 * len(own[i] & own[j]) >= 80 * len(own[i] | own[j]) for j in own if j != i)
         assert linked == (found[i] != i)
+
+
+def test_near_copies_meet_few_others_when_the_first_is_far_off(spark, monkeypatch):
+    """800 made-up edits of one text, which stands among them: many pairs are alike, as many just not."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(800):
+        words = list(base)
+        for place in rng.sample(range(4, 146, 5), {0: 4, 500: 0}.get(i, rng.choice([1, 2, 3, 4, 6]))):
+            words[place] = f"own{i}-{place}"
+        texts.append(" ".join(words))
+    pairs, made = jaccard_join.unconnected_pairs, []
+    monkeypatch.setattr(jaccard_join, "unconnected_pairs", lambda *a: made.append(pairs(*a).checkpoint()) or made[-1])
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert made[0].count() < 800
+    own = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    expected = list(range(800))
+    for i in range(800):
+        for j in range(i):
+            if expected[i] != expected[j] and 100 * len(own[i] & own[j]) >= 80 * len(own[i] | own[j]):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    assert [found[i] for i in range(800)] == expected
